@@ -2,12 +2,12 @@
 WITH d AS (
   SELECT video_id, CAST(day AS DATE) AS activity_date, CAST(views AS INTEGER) AS views
   FROM (SELECT *, row_number() OVER (PARTITION BY video_id, day
-          ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC) AS rn
+          ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC, views DESC NULLS LAST, engagedViews DESC NULLS LAST, estimatedMinutesWatched DESC NULLS LAST, estimatedRevenue DESC NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST, shares DESC NULLS LAST, subscribersGained DESC NULLS LAST, subscribersLost DESC NULLS LAST) AS rn
         FROM video_daily_raw) WHERE rn = 1
 ), v AS (
   SELECT video_id, CAST(day AS DATE) AS activity_date, CAST(views AS INTEGER) AS views
   FROM (SELECT *, row_number() OVER (PARTITION BY video_id, day, deviceType
-          ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC) AS rn
+          ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC, deviceType DESC NULLS LAST, views DESC NULLS LAST, engagedViews DESC NULLS LAST, estimatedMinutesWatched DESC NULLS LAST) AS rn
         FROM video_device_raw) WHERE rn = 1
 ), dd AS (
   SELECT * FROM d WHERE video_id IS NOT NULL AND activity_date IS NOT NULL

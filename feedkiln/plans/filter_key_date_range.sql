@@ -2,7 +2,7 @@
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY video_id, day
-    ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC) AS rn
+    ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC, views DESC NULLS LAST, engagedViews DESC NULLS LAST, estimatedMinutesWatched DESC NULLS LAST, estimatedRevenue DESC NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST, shares DESC NULLS LAST, subscribersGained DESC NULLS LAST, subscribersLost DESC NULLS LAST) AS rn
   FROM video_daily_raw
 ), staged AS (
   SELECT CAST(day AS DATE) AS activity_date, video_id,

@@ -4,11 +4,11 @@ WITH r AS (
 ), firsts AS (
   SELECT video_id, day, views AS first_views FROM (
     SELECT *, row_number() OVER (PARTITION BY video_id, day
-      ORDER BY s3_run_ts ASC, wh_loaded_at DESC) AS rn FROM r) WHERE rn = 1
+      ORDER BY s3_run_ts ASC, wh_loaded_at DESC, views DESC NULLS LAST) AS rn FROM r) WHERE rn = 1
 ), lasts AS (
   SELECT video_id, day, views AS last_views FROM (
     SELECT *, row_number() OVER (PARTITION BY video_id, day
-      ORDER BY s3_run_ts DESC, wh_loaded_at DESC) AS rn FROM r) WHERE rn = 1
+      ORDER BY s3_run_ts DESC, wh_loaded_at DESC, views DESC NULLS LAST) AS rn FROM r) WHERE rn = 1
 ), agg AS (
   SELECT video_id, day, CAST(COUNT(DISTINCT s3_run_ts) AS BIGINT) AS n_runs,
          MIN(s3_run_ts) AS first_run, MAX(s3_run_ts) AS last_run,

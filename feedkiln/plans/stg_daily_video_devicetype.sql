@@ -2,7 +2,7 @@
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY video_id, day, deviceType
-    ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC) AS rn
+    ORDER BY s3_run_ts DESC NULLS FIRST, wh_loaded_at DESC, deviceType DESC NULLS LAST, views DESC NULLS LAST, engagedViews DESC NULLS LAST, estimatedMinutesWatched DESC NULLS LAST) AS rn
   FROM video_device_raw
 )
 SELECT CAST(day AS DATE) AS activity_date, video_id, deviceType AS device_type,

@@ -53,14 +53,23 @@ RANGE_START = "2024-02-01"
 RANGE_END = "2024-02-29"
 
 
+def _tiebreak(spec: list[ColumnSpec]) -> list[str]:
+    """Load time first; rows tied on stamp and load time then order by their text,
+    so the kept row is deterministic even where such rows are not exact copies."""
+    return TIEBREAK + [c.source for c in spec if c.kind != "keep" and c.source != "day"
+                       and c.source != "video_id"]
+
+
 def stage_daily_video(raw: DataFrame) -> DataFrame:
     """Latest row per (video_id, day) of the time-based raw table, cast and renamed."""
-    return cast_and_rename(latest_per_key(raw, DAILY_KEYS, VERSION, TIEBREAK), DAILY_SPEC)
+    latest = latest_per_key(raw, DAILY_KEYS, VERSION, _tiebreak(DAILY_SPEC))
+    return cast_and_rename(latest, DAILY_SPEC)
 
 
 def stage_daily_video_devicetype(raw: DataFrame) -> DataFrame:
     """Latest row per (video_id, day, deviceType) of the device raw table, cast and renamed."""
-    return cast_and_rename(latest_per_key(raw, DEVICE_KEYS, VERSION, TIEBREAK), DEVICE_SPEC)
+    latest = latest_per_key(raw, DEVICE_KEYS, VERSION, _tiebreak(DEVICE_SPEC))
+    return cast_and_rename(latest, DEVICE_SPEC)
 
 
 def stg_daily_video(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,13 +145,14 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_table(spark, tables_dir, "video_daily_raw").where(
         F.col("video_id").isNotNull() & F.col("s3_run_ts").isNotNull())
-    newest_load_first = F.struct(F.col("s3_run_ts"), -F.unix_micros("wh_loaded_at"))
-    newest = F.struct(F.col("s3_run_ts"), F.unix_micros("wh_loaded_at"))
+    # Oldest run first (newest load, then greater text, among its rows); newest run last.
+    oldest = F.struct(-F.unix_micros("s3_run_ts"), F.unix_micros("wh_loaded_at"), "views")
+    newest = F.struct(F.unix_micros("s3_run_ts"), F.unix_micros("wh_loaded_at"), "views")
     return raw.groupBy("video_id", "day").agg(
         F.size(F.collect_set("s3_run_ts")).cast("bigint").alias("n_runs"),
         F.min("s3_run_ts").alias("first_run"),
         F.max("s3_run_ts").alias("last_run"),
-        F.min_by("views", newest_load_first).alias("first_views"),
+        F.max_by("views", oldest).alias("first_views"),
         F.max_by("views", newest).alias("last_views"),
         F.size(F.collect_set("views")).cast("bigint").alias("n_view_texts"),
     )

@@ -53,3 +53,19 @@ def test_top1_is_planned_as_group_limit(spark):
     df = vs.stg_daily_video(spark, tables_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "Window" in plan
+
+
+# In the odd tables some kept rows hold counts written as floats ("173.0"); the strict
+# staging casts must fail the job on them rather than coerce them.
+STRICT_FAILURES = {"stg_daily_video", "stg_daily_video_devicetype", "stg_daily_video_asof",
+                   "filter_key_date_range", "device_daily_reconciliation"}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_odd_tables(spark, name):
+    df = QUERIES[name](spark, tables_dir("odd"))
+    if name in STRICT_FAILURES:
+        with pytest.raises(Exception, match="not a 32-bit integer"):
+            df.collect()
+    else:
+        assert_matches_sql(df, reference_sql(name), tables_dir("odd"))
