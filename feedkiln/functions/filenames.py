@@ -34,7 +34,7 @@ def parse_report_filename(name: Column | str) -> Column:
     y, m, d = (part[i].try_cast("int") for i in (3, 4, 5))
     in_range = (y.between(1, 9999) & m.between(1, 12) & d.between(1, 31))
     refresh = F.when(in_range, F.try_to_date(
-        F.format_string("%04d-%02d-%02d", y, m, d), F.lit("yyyy-MM-dd")))
+        F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd"))
     reason = (F.when(~is_csv_name(name), F.lit("suffix"))
               .when(F.size(parts) != 6, F.lit("part_count"))
               .when(~ints_ok, F.lit("not_integer"))

@@ -78,10 +78,10 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day).isoformat(sep=" ")
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 6)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
