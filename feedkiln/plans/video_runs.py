@@ -135,7 +135,8 @@ def plan_run_loads(responses: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, DataFrame],
-                warehouse_root: str, loaded_at: dt.datetime) -> DataFrame:
+                warehouse_root: str, loaded_at: dt.datetime,
+                reports: list[str] | None = None) -> DataFrame:
     """Append every fetched run whose stamp the raw tables do not hold; return the report.
 
     ``bases`` maps each raw table name to its existing rows; appended runs live in the
@@ -146,13 +147,16 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
     wh = Warehouse(spark, warehouse_root, RUN_LEDGER)
     load_id = new_load_id(loaded_at)
     report_path = os.path.join(warehouse_root, "_reports", f"load_id={load_id}")
+    reports = list(reports or TARGETS)
+    responses = responses.where(F.col("report").isin(*reports))
     plan = plan_run_loads(responses, loaded_stamps(bases, wh.ledger()))
     plan.withColumn("load_id", F.lit(load_id)).write.parquet(report_path)
     report = read_or_empty(spark, report_path, RUN_REPORT)
     loaded = report.where(F.col("status") == "loaded").select(
         "report", F.col("run_stamp").alias("run_ts"), F.col("run_ts").alias("s3_run_ts"))
     rows = {}
-    for report_name, target in TARGETS.items():
+    for report_name in reports:
+        target = TARGETS[report_name]
         cols = VIDEO_REPORT_COLUMNS[report_name]
         payload_cols = [c for c in cols if c != "video_id"]
         wanted = responses.where(F.col("report") == report_name).join(

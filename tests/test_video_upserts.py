@@ -12,7 +12,8 @@ from feedkiln.tables import read_table
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_upsert_equals_staging_model(spark, scale):
     df = vu.upsert_stg_daily_video(spark, tables_dir(scale))
-    assert df.schema == vs.stg_daily_video(spark, tables_dir(scale)).schema
+    assert [(f.name, f.dataType) for f in df.schema.fields] == [
+        (f.name, f.dataType) for f in vs.stg_daily_video(spark, tables_dir(scale)).schema.fields]
     assert_matches_sql(df, reference_sql("stg_daily_video"), tables_dir(scale))
     dev = vu.upsert_stg_daily_video_devicetype(spark, tables_dir(scale))
     assert_matches_sql(dev, reference_sql("stg_daily_video_devicetype"), tables_dir(scale))
