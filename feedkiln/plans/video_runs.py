@@ -254,3 +254,30 @@ def land_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_reports(spark, _responses(spark, tables_dir),
                         read_table(spark, tables_dir, "channel_videos"),
                         new_work_dir(spark, "landing"))
+
+
+def write_run_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every fetched report's rows into the run layout and describe what was written:
+    one row per run folder with its files, rows and the columns its files hold."""
+    root = new_work_dir(spark, "runs")
+    responses = _responses(spark, tables_dir)
+    for report_name in TARGETS:
+        cols = [c for c in VIDEO_REPORT_COLUMNS[report_name] if c != "video_id"]
+        rows = pl.payload_rows(responses.where(F.col("report") == report_name), cols,
+                               ("run_ts", "video_id"))
+        landing.write_run_partition(rows, root, VIDEO_SOURCE, report_name)
+    parts = []
+    for report_name in TARGETS:
+        df = spark.read.parquet(landing.report_root(root, VIDEO_SOURCE, report_name))
+        business = sorted(c for c in df.columns if c != "run_ts")
+        parts.append(df.select(
+            F.lit(VIDEO_SOURCE).alias("source"), F.lit(report_name).alias("report"),
+            F.col("run_ts").cast("string").alias("run_stamp"),
+            F.col("_metadata.file_path").alias("file_path"))
+            .groupBy("source", "report", "run_stamp")
+            .agg(F.count_distinct("file_path").alias("n_files"),
+                 F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("columns", F.array(*[F.lit(c) for c in business])))
+    out = parts[0].unionByName(parts[1])
+    return out.select("source", "report", stamp_to_ts(F.lpad("run_stamp", 14, "0"))
+                      .alias("run_ts"), "n_files", "n_rows", "columns")

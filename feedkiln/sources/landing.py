@@ -10,6 +10,7 @@ it is complete.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from feedkiln.registry import VIDEO_REPORTS, VIDEO_SOURCE
 from feedkiln.sources.warehouse import read_or_empty
 
 RUN_OBJECT = (r"^raw/source=([^/]+)/report=([^/]+)/run_ts=([^/]*)/([^/]+)$")
+# URI scheme and authority, e.g. "file:", "file://", "s3a://bucket".
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def source_folder(source: str, version: str | None = None) -> str:
@@ -65,10 +68,10 @@ def read_runs(spark: SparkSession, root: str, source: str, report: str,
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every file under ``root`` as (object_key, size_bytes, last_modified),
     keys relative to ``root`` and prefixed ``raw/``. File contents are not read."""
-    base = os.path.abspath(root).rstrip("/") + "/"
+    base = re.sub(SCHEME, "", root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length", "modificationTime"))
-    key = F.regexp_replace(F.url_decode(F.col("path")), r"^file:(//)?", "")
+    key = F.regexp_replace(F.url_decode(F.col("path")), SCHEME, "")
     relative = F.substring(key, len(base) + 1, 1 << 20)
     return files.select(
         F.concat(F.lit("raw/"), relative).alias("object_key"),
@@ -91,3 +94,26 @@ def list_runs(objects: DataFrame, source: str = VIDEO_SOURCE,
     return kept.groupBy(part[1].alias("report"), run_ts.alias("run_ts")).agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").cast("bigint")
         .alias("total_bytes"))
+
+
+def scan_parquet_runs(spark: SparkSession, root: str, runs: DataFrame,
+                      source: str = VIDEO_SOURCE) -> DataFrame:
+    """Read the landed files of ``runs`` (report, run_ts stamp), each run with its own
+    inferred schema, as text columns plus report and run_ts.
+
+    Types are inferred per run, so a column can be integer in one run and floating point
+    in the next; casting each run to text before the union keeps both. ``runs`` is a
+    manifest of run folders (a handful per load), collected to the driver.
+    """
+    parts = []
+    for r in runs.select("report", "run_ts").distinct().orderBy("report", "run_ts").collect():
+        df = spark.read.parquet(run_folder(root, source, r["report"], r["run_ts"]))
+        parts.append(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+                     .withColumn("report", F.lit(r["report"]))
+                     .withColumn("run_ts", F.lit(r["run_ts"])))
+    if not parts:
+        return spark.createDataFrame([], "report string, run_ts string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

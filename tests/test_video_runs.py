@@ -79,3 +79,15 @@ def test_landing_is_immutable(spark):
     first = vr.land_reports(spark, responses, seeds, root).count()
     second = vr.land_reports(spark, responses, seeds, root).count()
     assert first == second
+
+
+def test_write_run_partition_layout(spark):
+    df = vr.write_run_partition(spark, tables_dir("sf0.001"))
+    assert ddl(df) == ("source string, report string, run_ts timestamp, n_files bigint, "
+                       "n_rows bigint, columns array<string>")
+    rows = {(r["report"], r["run_ts"].strftime("%Y%m%d%H%M%S")): r for r in df.collect()}
+    decoded = vr.decode_report_payload(spark, tables_dir("sf0.001"))
+    for r in decoded.groupBy("report", "run_ts").count().collect():
+        assert rows[(r["report"], r["run_ts"])]["n_rows"] == r["count"]
+    for (report, _), r in rows.items():
+        assert r["columns"] == sorted(r["columns"])
