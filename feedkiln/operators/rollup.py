@@ -1,9 +1,12 @@
 """Rollups of viewer events into the analytics reports.
 
 Events are redelivered now and then as exact copies, so each ``event_id`` is counted
-once. Metrics are kept as additive partial sums (counts and exact decimal sums) until
-the final projection; the same partials serve the batch rollup and the streaming one,
-which merges them batch by batch, so both produce identical numbers.
+once. Deduplication is a hash aggregation on (report keys, event id) over fixed-width
+coded columns (event-type code, engaged flag, exact decimal amounts): it spreads even a
+video holding a third of all events over every task, combines copies map-side, and
+avoids the sort that a ``first()`` over text would force. Metrics are then additive
+partial sums (counts and exact decimal sums) aggregated map-side per report key; the
+same partials serve the batch and the streaming rollups, so both give identical numbers.
 """
 
 from __future__ import annotations
@@ -23,31 +26,57 @@ COUNTED_EVENTS = {
     "like": "likes", "dislike": "dislikes", "share": "shares", "comment": "comments",
     "subscribe": "subscribers_gained", "unsubscribe": "subscribers_lost",
 }
+# Small integer codes of the event types (0 for any other type).
+TYPE_CODES = {"view": 1, **{t: i + 2 for i, t in enumerate(COUNTED_EVENTS)}}
 
 
-def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id; copies are identical, so any one of them is kept.
+def dedupe_events(events: DataFrame) -> DataFrame:
+    """One row per event: copies share every column, so distinct rows are distinct events.
 
-    Shuffles on the event id, which spreads even a video holding a third of all events.
-    """
-    return events.dropDuplicates([key])
+    Planned as a hash aggregation keyed on the row, spread evenly over tasks."""
+    return events.distinct()
 
 
 def with_report_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", report_day("event_ts"))
 
 
-def daily_partials(events: DataFrame, keys: Sequence[str] = ("video_id", "day")) -> DataFrame:
-    """Additive partial metrics of deduplicated events per ``keys``."""
-    is_view = F.col("event_type") == "view"
+def type_code(event_type: Column) -> Column:
+    code = F.lit(0)
+    for name, value in reversed(list(TYPE_CODES.items())):
+        code = F.when(event_type == name, F.lit(value)).otherwise(code)
+    return code
+
+
+def daily_events(events: DataFrame) -> DataFrame:
+    """Coded events with a video, one column per fact the time-based report needs."""
+    rows = events.where(F.col("video_id").isNotNull())
+    return with_report_day(rows).select(
+        "video_id", "day", "event_id",
+        type_code(F.col("event_type")).alias("type_code"),
+        F.col("engaged").cast("int").alias("engaged"),
+        F.col("watch_seconds").cast(AMOUNT).alias("watch"),
+        F.col("revenue_usd").cast(AMOUNT).alias("revenue"))
+
+
+def once_per_event(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse copies: group by report keys and event id (copies agree on every value)."""
+    facts = [c for c in coded.columns if c not in (*keys, "event_id")]
+    return coded.groupBy(*keys, "event_id").agg(*[F.max(c).alias(c) for c in facts])
+
+
+def daily_partials(once: DataFrame, keys: Sequence[str] = ("video_id", "day")) -> DataFrame:
+    """Additive partial metrics of deduplicated coded events per ``keys``."""
+    is_view = F.col("type_code") == TYPE_CODES["view"]
     aggs = [
         F.count_if(is_view).alias("views"),
-        F.count_if(is_view & F.col("engaged")).alias("engaged_views"),
-        F.sum(F.when(is_view, F.col("watch_seconds").cast(AMOUNT))).alias("watch_sum"),
-        F.sum(F.when(is_view, F.col("revenue_usd").cast(AMOUNT))).alias("revenue_sum"),
+        F.count_if(is_view & (F.col("engaged") == 1)).alias("engaged_views"),
+        F.sum(F.when(is_view, F.col("watch"))).alias("watch_sum"),
+        F.sum(F.when(is_view, F.col("revenue"))).alias("revenue_sum"),
     ]
-    aggs += [F.count_if(F.col("event_type") == t).alias(m) for t, m in COUNTED_EVENTS.items()]
-    return events.groupBy(*keys).agg(*aggs)
+    aggs += [F.count_if(F.col("type_code") == TYPE_CODES[t]).alias(m)
+             for t, m in COUNTED_EVENTS.items()]
+    return once.groupBy(*keys).agg(*aggs)
 
 
 def minutes_from_seconds(total: Column) -> Column:
@@ -65,32 +94,36 @@ def finish_daily(partials: DataFrame) -> DataFrame:
 
 def report_daily(events: DataFrame) -> DataFrame:
     """Ten metrics per video and Pacific day from raw viewer events."""
-    once = dedupe_events(events.where(F.col("video_id").isNotNull()).select(
-        "event_id", "video_id", "event_type", "event_ts", "engaged", "watch_seconds",
-        "revenue_usd"))
-    return finish_daily(daily_partials(with_report_day(once)))
+    keys = ["video_id", "day"]
+    return finish_daily(daily_partials(once_per_event(daily_events(events), keys), keys))
+
+
+DEVICE_KEYS = ["video_id", "day", "device_type"]
+
 
+def device_events(events: DataFrame) -> DataFrame:
+    """Coded view events with a video, keyed by Pacific day and normalised device.
 
-def device_view_rows(events: DataFrame) -> DataFrame:
-    """View events with a video, projected for the device report (filter reaches the scan)."""
-    return (events.where((F.col("event_type") == "view") & F.col("video_id").isNotNull())
-                  .select("event_id", "video_id", "event_ts", "device_type", "engaged",
-                          "watch_seconds"))
+    The view filter and the projection reach the Parquet scan."""
+    views = events.where((F.col("event_type") == "view") & F.col("video_id").isNotNull())
+    return with_report_day(views).select(
+        "video_id", "day", normalize_device("device_type").alias("device_type"), "event_id",
+        F.col("engaged").cast("int").alias("engaged"),
+        F.col("watch_seconds").cast(AMOUNT).alias("watch"))
 
 
-def device_partials(views: DataFrame) -> DataFrame:
-    keyed = with_report_day(views).withColumn("device_type", normalize_device("device_type"))
-    return keyed.groupBy("video_id", "day", "device_type").agg(
+def device_partials(once: DataFrame) -> DataFrame:
+    return once.groupBy(*DEVICE_KEYS).agg(
         F.count(F.lit(1)).alias("views"),
-        F.count_if(F.col("engaged")).alias("engaged_views"),
-        F.sum(F.col("watch_seconds").cast(AMOUNT)).alias("watch_sum"))
+        F.count_if(F.col("engaged") == 1).alias("engaged_views"),
+        F.sum("watch").alias("watch_sum"))
 
 
 def finish_device(partials: DataFrame) -> DataFrame:
-    return partials.select("video_id", "day", "device_type", "views", "engaged_views",
+    return partials.select(*DEVICE_KEYS, "views", "engaged_views",
                            minutes_from_seconds(F.col("watch_sum")).alias("minutes_watched"))
 
 
 def report_daily_device(events: DataFrame) -> DataFrame:
     """Views, engaged views and minutes per video, Pacific day and normalised device."""
-    return finish_device(device_partials(dedupe_events(device_view_rows(events))))
+    return finish_device(device_partials(once_per_event(device_events(events), DEVICE_KEYS)))

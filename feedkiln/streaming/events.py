@@ -26,28 +26,20 @@ DEVICE_COLUMNS = ["video_id", "day", "device_type", "views", "engaged_views",
                   "minutes_watched"]
 
 
-def _daily_events(batch: DataFrame) -> DataFrame:
-    return rollup.with_report_day(batch.where(F.col("video_id").isNotNull()).select(
-        "event_id", "video_id", "event_type", "event_ts", "engaged", "watch_seconds",
-        "revenue_usd"))
+def _daily_report(coded: DataFrame) -> DataFrame:
+    keys = ["video_id", "day"]
+    return rollup.finish_daily(rollup.daily_partials(rollup.once_per_event(coded, keys), keys))
 
 
-def _daily_report(events: DataFrame) -> DataFrame:
-    once = rollup.dedupe_events(events)
-    return rollup.finish_daily(rollup.daily_partials(once))
-
-
-def _device_events(batch: DataFrame) -> DataFrame:
-    return rollup.with_report_day(rollup.device_view_rows(batch))
-
-
-def _device_report(events: DataFrame) -> DataFrame:
-    return rollup.finish_device(rollup.device_partials(rollup.dedupe_events(events).drop("day")))
+def _device_report(coded: DataFrame) -> DataFrame:
+    once = rollup.once_per_event(coded, rollup.DEVICE_KEYS)
+    return rollup.finish_device(rollup.device_partials(once))
 
 
+# Kind -> (coded events to store, report from stored events, report columns).
 KINDS = {
-    "daily": (_daily_events, _daily_report, DAILY_COLUMNS),
-    "device": (_device_events, _device_report, DEVICE_COLUMNS),
+    "daily": (rollup.daily_events, _daily_report, DAILY_COLUMNS),
+    "device": (rollup.device_events, _device_report, DEVICE_COLUMNS),
 }
 
 
