@@ -29,9 +29,13 @@ def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*columns).parquet(path))
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are clustered by the partition columns first, so each partition is written by
+    few tasks as few files instead of every task writing a small file into every one.
+    """
+    (df.repartition(*columns).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 def utc_now() -> dt.datetime:
