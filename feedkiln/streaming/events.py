@@ -1,11 +1,16 @@
-"""Continuous daily reports from the viewer event stream, restating days as events land.
-
-Every micro-batch appends its events to an event store partitioned by Pacific day and
-batch id, then recomputes the report rows of exactly the days the batch touched from
-all stored events of those days, deduplicated by event id. Late events therefore restate
-their day however late they arrive, a redelivered copy counts once (copies share their
-day), and replaying a batch rewrites the same partitions with the same values. The
-report table is partitioned by day and only touched days are rewritten.
+"""Continuous daily reports from the viewer event stream.
+
+The stream of events, in arrival (``received_ts``) order, is deduplicated by event id
+with a watermark on arrival time: redelivered copies are identical, arrival stamp
+included, so the dedup state only needs to remember an id for ``dedup_window`` after it
+arrived. The coded events then feed a stateful aggregation of additive partials per
+report key in update mode; there is no watermark on the event's own day, so an event
+however late updates its day. Each micro-batch's updated keys carry their new totals,
+which ``foreachBatch`` upserts into the report table partitioned by day: only touched
+day partitions are rewritten, and replaying a batch writes the same totals again.
+
+State lives in the RocksDB state store under the query's checkpoint, so it is off-heap
+and survives restarts; the aggregation state holds one entry per report row.
 """
 
 from __future__ import annotations
@@ -16,56 +21,62 @@ from pyspark.sql import functions as F
 from feedkiln.operators import rollup
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import (child, file_stream, overwrite_partitions,
-                                       run_until_caught_up)
+from feedkiln.streaming.common import child, file_stream, overwrite_partitions
 
+DAILY_KEYS = ["video_id", "day"]
 DAILY_COLUMNS = ["video_id", "day", "views", "engaged_views", "minutes_watched", "revenue_usd",
                  "likes", "dislikes", "shares", "comments", "subscribers_gained",
                  "subscribers_lost"]
 DEVICE_COLUMNS = ["video_id", "day", "device_type", "views", "engaged_views",
                   "minutes_watched"]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _daily_report(coded: DataFrame) -> DataFrame:
-    keys = ["video_id", "day"]
-    return rollup.finish_daily(rollup.daily_partials(rollup.once_per_event(coded, keys), keys))
+def _daily(coded: DataFrame) -> DataFrame:
+    return rollup.daily_partials(coded, DAILY_KEYS)
 
 
-def _device_report(coded: DataFrame) -> DataFrame:
-    once = rollup.once_per_event(coded, rollup.DEVICE_KEYS)
-    return rollup.finish_device(rollup.device_partials(once))
-
-
-# Kind -> (coded events to store, report from stored events, report columns).
+# Kind -> (coded events, partials per key, final columns from partials, keys, columns).
 KINDS = {
-    "daily": (rollup.daily_events, _daily_report, DAILY_COLUMNS),
-    "device": (rollup.device_events, _device_report, DEVICE_COLUMNS),
+    "daily": (rollup.daily_events, _daily, rollup.finish_daily, DAILY_KEYS, DAILY_COLUMNS),
+    "device": (rollup.device_events, rollup.device_partials, rollup.finish_device,
+               rollup.DEVICE_KEYS, DEVICE_COLUMNS),
 }
 
 
 def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
                   file_glob: str = "view_events.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  dedup_window: str = "1 day") -> DataFrame:
     """Run the ``kind`` ('daily' or 'device') report stream until caught up; return the
     report table."""
-    prepare, report, columns = KINDS[kind]
-    schema = spark.read.parquet(source_dir).schema if file_glob is None else (
-        spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema)
-    store, table = child(state_root, "events"), child(state_root, "report")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        events = prepare(batch).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(events, store, ["day", "batch_id"])
-        days = [r["day"] for r in events.select("day").distinct().collect()]
+    code, partials, finish, keys, columns = KINDS[kind]
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    table, staging = child(state_root, "report"), child(state_root, "staging")
+    report_schema = finish(partials(code(spark.createDataFrame([], schema)))).schema
+
+    def upsert(updated: DataFrame, batch_id: int) -> None:
+        rows = finish(updated)
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
         if not days:
             return
-        touched = spark.read.parquet(store).where(F.col("day").isin(days)).drop("batch_id")
-        overwrite_partitions(report(touched), table, ["day"])
-
-    stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
-    run_until_caught_up(stream, apply, child(state_root, "checkpoint"))
-    empty = spark.createDataFrame([], report(prepare(spark.createDataFrame([], schema))).schema)
-    return read_or_empty(spark, table, empty.schema).select(*columns)
+        current = read_or_empty(spark, table, report_schema).where(F.col("day").isin(days))
+        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        # Stage the merged partitions first: a table cannot be overwritten while read.
+        step = child(staging, f"batch_id={batch_id}")
+        merged.write.mode("overwrite").parquet(step)
+        overwrite_partitions(spark.read.parquet(step), table, ["day"])
+
+    events = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    once = (events.withWatermark("received_ts", dedup_window)
+                  .dropDuplicatesWithinWatermark(["event_id"]))
+    totals = partials(code(once))
+    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", child(state_root, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_or_empty(spark, table, report_schema).select(*columns)
 
 
 def stream_report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
