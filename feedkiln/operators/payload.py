@@ -58,6 +58,12 @@ def payload_rows(responses: DataFrame, columns: Sequence[str] = API_COLUMNS,
     return exploded.select(*carry, F.col("row_index").cast("int"), *values)
 
 
+def row_count(payload: Column | str) -> Column:
+    """Number of elements of ``rows`` in a payload (0 when absent), without exploding."""
+    rows = F.from_json(payload, "struct<rows: array<string>>")["rows"]
+    return F.coalesce(F.size(rows), F.lit(0)).cast("bigint")
+
+
 def decode_report_payload(responses: DataFrame) -> DataFrame:
     """Decoded report rows with typed columns, tagged with the request they answer."""
     rows = payload_rows(responses)

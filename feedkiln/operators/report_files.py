@@ -41,10 +41,6 @@ def comma_count(line: Column) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, ",", ""))
 
 
-def _field(line: Column, position: int) -> Column:
-    return F.get(F.split(line, ",", -1), position)
-
-
 def _date_year(text: Column, allows_time: bool) -> Column:
     """Year of a YYYY-MM-DD date, optionally followed by a time, else NULL."""
     pattern = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
@@ -62,6 +58,8 @@ def line_profile(lines: DataFrame) -> DataFrame:
     groups by a window to count ragged lines.
     """
     line, no = F.col("line"), F.col("line_no")
+    fields = F.col("fields")
+    commas = F.size(fields) - 1
     is_data = no >= 2
     blank = is_data & (line == "")
     aggs = [
@@ -71,14 +69,16 @@ def line_profile(lines: DataFrame) -> DataFrame:
         F.max(F.when(no == 1, line)).alias("header_line"),
     ]
     for r in FILE_REPORTS.values():
-        year = _date_year(_field(line, r.date_position), r.date_allows_time)
-        misshapen = is_data & (blank | (comma_count(line) != len(r.columns) - 1))
+        year = _date_year(F.get(fields, r.date_position), r.date_allows_time)
+        misshapen = is_data & (blank | (commas != len(r.columns) - 1))
         unfit = misshapen | (is_data & year.isNull())
         aggs += [F.count_if(misshapen).alias(f"misshapen_{r.target_table}"),
                  F.count_if(unfit).alias(f"unfit_{r.target_table}"),
                  F.min(F.when(is_data, year)).alias(f"ymin_{r.target_table}"),
                  F.max(F.when(is_data, year)).alias(f"ymax_{r.target_table}")]
-    data_commas = F.when(is_data & (line != ""), comma_count(line))
+    lines = lines.select("file_path", "line_no", "line",
+                         F.split("line", ",", -1).alias("fields"))
+    data_commas = F.when(is_data & (line != ""), commas)
     stage = lines.groupBy("file_path", data_commas.alias("data_commas")).agg(*aggs)
     per_file = Window.partitionBy("file_path")
     stage = stage.withColumn("header_line", F.max("header_line").over(per_file))

@@ -117,9 +117,9 @@ def plan_run_loads(responses: DataFrame, held: DataFrame) -> DataFrame:
                                          F.col("column_name")))
            .select("report", F.col("run_ts").alias("run_stamp")).distinct()
            .withColumn("rejected", F.lit(True)))
-    n_rows = (pl.payload_rows(responses, [], ("report", "run_ts"))
-              .groupBy("report", F.col("run_ts").alias("run_stamp"))
-              .agg(F.count(F.lit(1)).alias("n_rows")))
+    n_rows = (responses.select("report", F.col("run_ts").alias("run_stamp"),
+                               pl.row_count("payload").alias("n"))
+              .groupBy("report", "run_stamp").agg(F.sum("n").alias("n_rows")))
     seen = held.withColumn("in_target", F.lit(True))
     planned = (runs.join(seen, (runs.target_table == seen.target_table) &
                          (runs.run_ts == seen.s3_run_ts), "left")

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -49,15 +50,26 @@ def write_run_partition(df: DataFrame, root: str, source: str, report: str,
     rerun of the landing job adds only new runs.
     """
     target = report_root(root, source, report)
-    existing = read_or_empty(df.sparkSession, target,
-                             StructType([StructField(stamp_col, StringType())]))
-    landed = existing.select(stamp_col).distinct()
+    landed = landed_stamps(df.sparkSession, target, stamp_col)
     fresh = df.join(landed, stamp_col, "left_anti")
     columns = sorted(c for c in df.columns if c != stamp_col)
     (fresh.select(*columns, stamp_col).sortWithinPartitions(stamp_col)
           .write.mode("append").partitionBy(stamp_col).parquet(target))
 
 
+def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
+    """Stamps of the run folders under ``folder``, from the file listing (no data is read)."""
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(folder).select("path"))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], StructType([StructField(stamp_col, StringType())]))
+        raise
+    stamp = F.regexp_extract("path", f"/{stamp_col}=([^/]+)/[^/]+$", 1)
+    return files.select(stamp.alias(stamp_col)).where(F.col(stamp_col) != "").distinct()
+
+
 def read_runs(spark: SparkSession, root: str, source: str, report: str,
               schema: StructType) -> DataFrame:
     """All landed runs of one report with the given business schema, plus ``run_ts`` text."""
