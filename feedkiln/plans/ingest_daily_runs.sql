@@ -1,6 +1,6 @@
 -- Rows the run loader appends to the time-based raw table on a first run.
 WITH runs AS (
-  SELECT report, run_ts AS run_stamp, CAST(strptime(run_ts, '%Y%m%d%H%M%S') AS TIMESTAMPTZ) AS run_time,
+  SELECT report, run_ts AS run_stamp, (strptime(run_ts, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC') AS run_time,
          CASE report WHEN 'report-timebased' THEN 'video_daily_raw' ELSE 'video_device_raw' END AS target_table,
          CAST(COUNT(*) AS BIGINT) AS n_requests
   FROM api_responses GROUP BY report, run_ts
@@ -79,6 +79,6 @@ SELECT CASE WHEN f.int_comments OR json_type(c.j_comments) IN ('DOUBLE', 'NULL',
   c.video_id,
   CASE WHEN f.int_views OR json_type(c.j_views) IN ('DOUBLE', 'NULL', 'VARCHAR') OR c.j_views IS NULL THEN CASE WHEN json_type(c.j_views) = 'NULL' THEN NULL ELSE json_extract_string(c.j_views, '$') END
        ELSE CASE WHEN json_type(c.j_views) = 'NULL' THEN NULL ELSE json_extract_string(c.j_views, '$') END || '.0' END AS views,
-  CAST(strptime(c.run_ts, '%Y%m%d%H%M%S') AS TIMESTAMPTZ) AS s3_run_ts,
+  (strptime(c.run_ts, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC') AS s3_run_ts,
   TIMESTAMPTZ '2024-04-02 00:00:00+00' AS wh_loaded_at
 FROM cells c JOIN flags f ON f.run_ts = c.run_ts

@@ -1,6 +1,6 @@
 -- Outcome of each fetched run for the run loader on a first run.
 WITH runs AS (
-  SELECT report, run_ts AS run_stamp, CAST(strptime(run_ts, '%Y%m%d%H%M%S') AS TIMESTAMPTZ) AS run_time,
+  SELECT report, run_ts AS run_stamp, (strptime(run_ts, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC') AS run_time,
          CASE report WHEN 'report-timebased' THEN 'video_daily_raw' ELSE 'video_device_raw' END AS target_table,
          CAST(COUNT(*) AS BIGINT) AS n_requests
   FROM api_responses GROUP BY report, run_ts

@@ -5,7 +5,7 @@ WITH k AS (
   FROM run_objects
   WHERE regexp_full_match(object_key, 'raw/source=[^/]+/report=[^/]+/run_ts=[^/]*/[^/]+')
 )
-SELECT m.rep AS report, CAST(strptime(m.stamp, '%Y%m%d%H%M%S') AS TIMESTAMPTZ) AS run_ts,
+SELECT m.rep AS report, (strptime(m.stamp, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC') AS run_ts,
        CAST(COUNT(*) AS BIGINT) AS n_objects, CAST(SUM(size_bytes) AS BIGINT) AS total_bytes
 FROM k
 WHERE m.src = 'youtubeanalytics_v2' AND m.rep IN ('report-timebased', 'report-devicetype')

@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, Strin
 
 from feedkiln.functions.casts import leading_date
 from feedkiln.operators import report_files as rf
+from feedkiln.operators.lineage import stamp_file_lineage
 from feedkiln.registry import FILE_REPORTS, REPORT_BY_TABLE
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import Warehouse, new_load_id, read_or_empty
@@ -149,9 +150,8 @@ def ingest_report_files(spark: SparkSession, listing: DataFrame, lines: DataFram
     for r in FILE_REPORTS.values():
         files = loaded.where(F.col("target_table") == r.target_table)
         bound = rf.bind_by_header(lines, files, r, keep=("folder", "file_name", "refresh_date"))
-        rows[r.target_table] = bound.select(
-            "folder", *r.columns, F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"),
-            F.col("file_name").alias("source_csv"), "refresh_date")
+        rows[r.target_table] = stamp_file_lineage(bound, loaded_at).select(
+            "folder", *r.columns, "wh_loaded_at", "source_csv", "refresh_date")
     records = loaded.select("target_table", "folder", "file_name", "file_path", "data_year",
                             "refresh_date", F.col("rows_loaded").alias("n_rows"),
                             F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
 
 from feedkiln.functions.stamps import stamp_to_ts
 from feedkiln.operators import payload as pl
+from feedkiln.operators.lineage import stamp_run_lineage, union_reports
 from feedkiln.registry import VIDEO_REPORT_COLUMNS, VIDEO_REPORTS, VIDEO_SOURCE
 from feedkiln.session import new_work_dir
 from feedkiln.sources import landing
@@ -164,9 +165,8 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
         decoded = pl.payload_rows(wanted, payload_cols, ("report", "run_ts", "video_id"))
         numbers = [c for c in payload_cols if c not in ("day", "deviceType")]
         text = pl.to_raw_text(decoded, numbers, ("report", "run_ts"))
-        rows[target] = text.select(
-            *cols, stamp_to_ts("run_ts").alias("s3_run_ts"),
-            F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"))
+        rows[target] = stamp_run_lineage(text, loaded_at).select(
+            *cols, "s3_run_ts", "wh_loaded_at")
     records = report.where(F.col("status") == "loaded").select(
         "target_table", "report", F.col("run_ts").alias("s3_run_ts"),
         F.col("rows_loaded").alias("n_rows"),
@@ -243,7 +243,7 @@ def read_landed(spark: SparkSession, root: str, source: str = VIDEO_SOURCE) -> D
         schema = StructType([LANDED[c] for c in cols])
         parts.append(landing.read_runs(spark, root, source, report_name, schema)
                      .withColumn("report", F.lit(report_name)))
-    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    both = union_reports(parts)
     return both.select(stamp_to_ts("run_ts").alias("run_ts"), "report", "video_id", "day",
                        "deviceType", "views", "engagedViews", "estimatedMinutesWatched",
                        "estimatedRevenue", "likes", "dislikes", "shares", "comments",

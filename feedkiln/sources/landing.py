@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedkiln.functions.stamps import parse_run_key, stamp_to_ts
+from feedkiln.operators.lineage import tag_and_order_columns, union_reports
 from feedkiln.registry import VIDEO_REPORTS, VIDEO_SOURCE
 from feedkiln.sources.warehouse import read_or_empty
 
@@ -52,8 +53,7 @@ def write_run_partition(df: DataFrame, root: str, source: str, report: str,
     target = report_root(root, source, report)
     landed = landed_stamps(df.sparkSession, target, stamp_col)
     fresh = df.join(landed, stamp_col, "left_anti")
-    columns = sorted(c for c in df.columns if c != stamp_col)
-    (fresh.select(*columns, stamp_col).sortWithinPartitions(stamp_col)
+    (tag_and_order_columns(fresh, stamp_col).sortWithinPartitions(stamp_col)
           .write.mode("append").partitionBy(stamp_col).parquet(target))
 
 
@@ -125,7 +125,4 @@ def scan_parquet_runs(spark: SparkSession, root: str, runs: DataFrame,
                      .withColumn("run_ts", F.lit(r["run_ts"])))
     if not parts:
         return spark.createDataFrame([], "report string, run_ts string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_reports(parts)
