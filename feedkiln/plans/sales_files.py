@@ -131,23 +131,30 @@ def plan_file_loads(summary: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def ingest_report_files(spark: SparkSession, listing: DataFrame, lines: DataFrame,
-                        warehouse_root: str, loaded_at: dt.datetime) -> DataFrame:
+                        warehouse_root: str, loaded_at: dt.datetime,
+                        targets: list[str] | None = None) -> DataFrame:
     """Append every acceptable file not yet in its folder's ledger; return the load report.
 
     The outcome of every file is decided first and persisted as the load's report, which
     fixes the plan even though the ledger changes when the load commits. The rows of all
     loaded files are then written, and the ledger records, written last, commit them.
-    Rejected files leave no record and are tried again by the next run.
+    Rejected files leave no record and are tried again by the next run. With ``targets``,
+    only files whose name routes them to those tables are considered.
     """
     wh = Warehouse(spark, warehouse_root, FILE_LEDGER)
     load_id = new_load_id(loaded_at)
     report_path = os.path.join(warehouse_root, "_reports", f"load_id={load_id}")
-    plan = plan_file_loads(rf.file_summary(listing, lines), wh.ledger())
+    summary = rf.file_summary(listing, lines)
+    if targets is not None:
+        summary = summary.where(F.col("target_table").isin(*targets))
+    plan = plan_file_loads(summary, wh.ledger())
     plan.withColumn("load_id", F.lit(load_id)).write.parquet(report_path)
     report = read_or_empty(spark, report_path, LOAD_REPORT)
     loaded = report.where(F.col("status") == "loaded")
     rows = {}
     for r in FILE_REPORTS.values():
+        if targets is not None and r.target_table not in targets:
+            continue
         files = loaded.where(F.col("target_table") == r.target_table)
         bound = rf.bind_by_header(lines, files, r, keep=("folder", "file_name", "refresh_date"))
         rows[r.target_table] = stamp_file_lineage(bound, loaded_at).select(
@@ -165,10 +172,11 @@ def read_raw_sales(spark: SparkSession, warehouse_root: str, target_table: str)
                                                               raw_schema(target_table))
 
 
-def _first_load(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _first_load(spark: SparkSession, tables_dir: str,
+                targets: list[str] | None = None) -> tuple[str, DataFrame]:
     listing, lines = _inputs(spark, tables_dir)
     root = new_work_dir(spark, "sales-raw")
-    report = ingest_report_files(spark, listing, lines, root, LOADED_AT)
+    report = ingest_report_files(spark, listing, lines, root, LOADED_AT, targets)
     return root, report
 
 
@@ -178,7 +186,7 @@ def ingest_report_files_status(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _ingested(spark: SparkSession, tables_dir: str, target_table: str) -> DataFrame:
-    root, _ = _first_load(spark, tables_dir)
+    root, _ = _first_load(spark, tables_dir, [target_table])
     return read_raw_sales(spark, root, target_table)
 
 
@@ -214,7 +222,7 @@ def newest_loaded_files(ledger: DataFrame) -> DataFrame:
 def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of the append-only commissions table: the newest loaded refresh of each
     account and data year, rows kept whole."""
-    root, _ = _first_load(spark, tables_dir)
+    root, _ = _first_load(spark, tables_dir, ["commissions"])
     wh = Warehouse(spark, root, FILE_LEDGER)
     winners = newest_loaded_files(wh.ledger().where(F.col("target_table") == "commissions"))
     rows = wh.read("commissions", raw_schema("commissions"))
@@ -224,7 +232,7 @@ def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def commission_freshness_by_account(spark: SparkSession, tables_dir: str,
                                     as_of: dt.date = COMMISSION_AS_OF) -> DataFrame:
-    root, _ = _first_load(spark, tables_dir)
+    root, _ = _first_load(spark, tables_dir, ["commissions"])
     loaded = Warehouse(spark, root, FILE_LEDGER).ledger().where(
         F.col("target_table") == "commissions")
     latest = loaded.groupBy("folder").agg(F.max("refresh_date").alias("latest_refresh_date"))

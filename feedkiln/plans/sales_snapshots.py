@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedkiln.functions.casts import text_to_year
 from feedkiln.operators import report_files as rf
 from feedkiln.operators.snapshot import apply_snapshot_loads
 from feedkiln.registry import FILE_REPORTS, FileReport
@@ -62,20 +61,25 @@ def write_snapshot(df: DataFrame, path: str, report: FileReport) -> DataFrame:
     return spark.read.parquet(path).select(*snapshot_columns(report))
 
 
-def backfill_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame,
-                      report: FileReport, path: str,
-                      loaded_at: dt.datetime = ETL_LOADED_AT) -> DataFrame:
-    """Build a snapshot table from every landed file at once.
+def snapshot_winners(listing: DataFrame, lines: DataFrame, report: FileReport) -> DataFrame:
+    """Per (account, year) the file a replace-by-year backfill keeps.
 
     Applying the files of a year in refresh order with the replace rule leaves the file
     with the greatest refresh date (the first of equal dates, taken by file name), so the
-    winner per (account, year) is chosen directly on the small per-file table and only
-    its lines are read and bound. An empty winner leaves its year empty.
+    winner is chosen directly on the small per-file table.
     """
     files = eligible_files(listing, lines, report)
     w = Window.partitionBy(*GROUP).orderBy(F.col("refresh_date").desc(),
                                            F.col("file_name").asc())
-    winners = files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
+    return files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def backfill_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame,
+                      report: FileReport, path: str,
+                      loaded_at: dt.datetime = ETL_LOADED_AT) -> DataFrame:
+    """Build a snapshot table from every landed file at once: only the winners' lines are
+    read and bound. An empty winner leaves its year empty."""
+    winners = snapshot_winners(listing, lines, report)
     return write_snapshot(snapshot_rows(lines, winners, report, loaded_at), path, report)
 
 
@@ -99,20 +103,22 @@ def backfill_click_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and latest refresh per snapshot table and event year, ordered by year."""
+    """Rows and latest refresh per snapshot table and event year, ordered by year.
+
+    Every row of an eligible file is dated in the file's data year, so each snapshot's
+    per-year summary follows from its winning files' line counts and refresh dates; the
+    lines are aggregated once for all three reports and never bound.
+    """
+    listing, lines = _inputs(spark, tables_dir)
     parts = []
-    for report_name, builder in (("Fee-Earnings", backfill_commission_snapshot),
-                                 ("Fee-Orders", backfill_order_snapshot),
-                                 ("Fee-DailyTrends", backfill_click_snapshot)):
-        report = FILE_REPORTS[report_name]
-        table = builder(spark, tables_dir)
-        parts.append(table.groupBy(text_to_year(report.date_column).alias("event_year")).agg(
-            F.count(F.lit(1)).alias("n_rows"),
+    for report in FILE_REPORTS.values():
+        winners = snapshot_winners(listing, lines, report)
+        parts.append(winners.where(F.col("n_rows") > 0).groupBy("event_year").agg(
+            F.sum("n_rows").cast("bigint").alias("n_rows"),
             F.max("refresh_date").alias("latest_refresh_date"))
             .withColumn("table_name", F.lit(report.target_table)))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (out.where(F.col("event_year").isNotNull())
-               .select("table_name", "event_year", "n_rows", "latest_refresh_date")
+    return (out.select("table_name", "event_year", "n_rows", "latest_refresh_date")
                .orderBy("event_year", "table_name"))
 
 

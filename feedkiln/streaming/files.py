@@ -37,7 +37,8 @@ def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
         retry = earlier.where(F.col("batch_id") == last).drop("batch_id")
         commission = parse_report_filename("file_name")["report_name"] == REPORT
         candidates = batch.where(commission).unionByName(retry).dropDuplicates(["file_path"])
-        report = sf.ingest_report_files(spark, candidates, lines, warehouse, utc_now())
+        report = sf.ingest_report_files(spark, candidates, lines, warehouse, utc_now(),
+                                        ["commissions"])
         rejected = candidates.join(report.where(F.col("status") == "rejected")
                                    .select("file_path"), "file_path", "left_semi")
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("long")).write
