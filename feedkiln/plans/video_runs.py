@@ -163,6 +163,10 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
         wanted = responses.where(F.col("report") == report_name).join(
             loaded, ["report", "run_ts"], "left_semi")
         decoded = pl.payload_rows(wanted, payload_cols, ("report", "run_ts", "video_id"))
+        # Parse each payload once: the decoded rows are staged and read twice below.
+        staged = os.path.join(warehouse_root, "_decoded", f"load_id={load_id}", target)
+        decoded.write.mode("overwrite").parquet(staged)
+        decoded = spark.read.parquet(staged)
         numbers = [c for c in payload_cols if c not in ("day", "deviceType")]
         text = pl.to_raw_text(decoded, numbers, ("report", "run_ts"))
         rows[target] = stamp_run_lineage(text, loaded_at).select(
