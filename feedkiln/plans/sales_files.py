@@ -245,3 +245,12 @@ def commission_freshness_by_account(spark: SparkSession, tables_dir: str,
     return (folders.join(latest, "folder", "left")
             .withColumn("age_days", age.cast("int"))
             .withColumn("status", status))
+
+
+def loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales load ledger after a load: which files each raw table holds, per account,
+    with data year, refresh date, rows and load time (header-only files included)."""
+    root, _ = _first_load(spark, tables_dir)
+    return Warehouse(spark, root, FILE_LEDGER).ledger().select(
+        "target_table", "folder", "file_name", "data_year", "refresh_date", "n_rows",
+        "wh_loaded_at")

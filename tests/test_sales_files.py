@@ -24,6 +24,7 @@ QUERIES = {
     "appended_refresh_by_year": sf.appended_refresh_by_year,
     "resolve_appended_commissions": sf.resolve_appended_commissions,
     "commission_freshness_by_account": sf.commission_freshness_by_account,
+    "loaded_files": sf.loaded_files,
 }
 SCHEMAS = {
     "list_report_files": "file_path string, folder string, file_name string, size_bytes bigint,"
@@ -41,6 +42,8 @@ SCHEMAS = {
     "n_refreshes bigint, latest_refresh_date date",
     "commission_freshness_by_account": "folder string, latest_refresh_date date, age_days int,"
     " status string",
+    "loaded_files": "target_table string, folder string, file_name string, data_year int, "
+    "refresh_date date, n_rows bigint, wh_loaded_at timestamp",
 }
 
 
