@@ -90,13 +90,14 @@ def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) ->
 
     If every value of a column within the unit (a run) is written without point or
     exponent, its digits are kept; otherwise every value becomes ``plain_decimal`` of its
-    double, so one run never mixes ``12`` and ``12.0``. The per-unit flags are one small
-    aggregate joined back to the rows.
+    double, so one run never mixes ``12`` and ``12.0``. The per-unit flags hold one row
+    per load unit (a handful of runs per load), so they are broadcast: shuffling the rows
+    by unit instead would put each whole run into a single task.
     """
     flags = rows.groupBy(*unit).agg(*[
         F.bool_and(F.col(c).isNull() | F.col(c).rlike(INTEGER_TEXT)).alias(f"_int_{c}")
         for c in columns])
-    joined = rows.join(flags, list(unit))
+    joined = rows.join(F.broadcast(flags), list(unit))
     out = []
     for c in rows.columns:
         if c in columns:
