@@ -179,6 +179,11 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
     return report.drop("load_id")
 
 
+def run_ledger(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Committed run records of a run warehouse: one row per appended run."""
+    return Warehouse(spark, warehouse_root, RUN_LEDGER).ledger()
+
+
 def read_appended_runs(spark: SparkSession, warehouse_root: str, target: str) -> DataFrame:
     return Warehouse(spark, warehouse_root, RUN_LEDGER).read(target, raw_video_schema(target))
 

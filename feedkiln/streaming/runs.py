@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkiln.functions.stamps import stamp_to_ts
 from feedkiln.plans import video_runs as vr
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
@@ -49,7 +50,13 @@ def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, st
     def load_complete(exhausted: bool) -> None:
         buffer = read_or_empty(spark, buffer_path, schema).drop("batch_id")
         complete = _complete_runs(buffer, quiet_for, exhausted)
-        ready = buffer.join(complete, "run_ts", "left_semi")
+        held = vr.loaded_stamps({TARGET: base}, vr.run_ledger(spark, warehouse))
+        # Only complete runs not yet held are read back; run_ts partitions prune the buffer.
+        todo = complete.join(held, stamp_to_ts(F.col("run_ts")) == F.col("s3_run_ts"),
+                             "left_anti")
+        if todo.isEmpty():
+            return
+        ready = buffer.join(todo, "run_ts", "left_semi")
         vr.ingest_runs(spark, ready, {TARGET: base}, warehouse, utc_now(),
                        reports=[REPORT])
 
