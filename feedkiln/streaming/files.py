@@ -37,7 +37,9 @@ def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
         retry = earlier.where(F.col("batch_id") == last).drop("batch_id")
         commission = parse_report_filename("file_name")["report_name"] == REPORT
         candidates = batch.where(commission).unionByName(retry).dropDuplicates(["file_path"])
-        report = sf.ingest_report_files(spark, candidates, lines, warehouse, utc_now(),
+        # Only the candidates' lines are profiled and bound, not every landed line.
+        their_lines = lines.join(candidates.select("file_path"), "file_path", "left_semi")
+        report = sf.ingest_report_files(spark, candidates, their_lines, warehouse, utc_now(),
                                         ["commissions"])
         rejected = candidates.join(report.where(F.col("status") == "rejected")
                                    .select("file_path"), "file_path", "left_semi")
