@@ -1,6 +1,6 @@
 import duckdb
 import pytest
-from conftest import assert_matches_sql, reference_sql, tables_dir
+from sqlcheck import assert_matches_sql, reference_sql, tables_dir
 
 from feedkiln.plans import events as ev
 

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
-from conftest import spark_rows, tables_dir
+from sqlcheck import spark_rows, tables_dir
 from pyspark.sql import functions as F
 
 from feedkiln.plans import events, sales_files, video_quality, video_staging

@@ -2,7 +2,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-from conftest import assert_matches_sql, duck, reference_sql, tables_dir
+from sqlcheck import assert_matches_sql, duck, reference_sql, tables_dir
 from pyspark.sql import functions as F
 
 from feedkiln.operators import snapshot as snap

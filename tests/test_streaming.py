@@ -2,7 +2,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_matches_sql, reference_sql, spark_rows, tables_dir
+from sqlcheck import assert_matches_sql, reference_sql, spark_rows, tables_dir
 from pyspark.sql import functions as F
 
 from feedkiln.plans import events as ev

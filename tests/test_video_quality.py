@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql, reference_sql, tables_dir
+from sqlcheck import assert_matches_sql, reference_sql, tables_dir
 
 from feedkiln.plans import video_quality as vq
 
