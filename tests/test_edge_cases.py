@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedkiln.functions import casts, filenames
 from feedkiln.operators import quality, snapshot

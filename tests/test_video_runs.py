@@ -3,7 +3,6 @@ import tempfile
 
 import pytest
 from sqlcheck import assert_matches_sql, reference_sql, tables_dir
-from pyspark.sql import functions as F
 
 from feedkiln.plans import video_runs as vr
 from feedkiln.tables import read_table

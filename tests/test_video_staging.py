@@ -1,6 +1,5 @@
 import pytest
 from sqlcheck import assert_matches_sql, reference_sql, tables_dir
-from pyspark.sql import functions as F
 
 from feedkiln.plans import video_staging as vs
 
