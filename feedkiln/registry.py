@@ -1,4 +1,4 @@
-"""The report registry: which reports exist, where they load, and their column contracts.
+"""The report registry: which reports exist, where they load, and their allowed columns.
 
 Values here must match the producers' report formats exactly.
 """

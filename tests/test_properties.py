@@ -1,4 +1,4 @@
-"""Property tests against plain-Python reference implementations on random inputs."""
+"""Property tests against plain-Python models of the same rules on random inputs."""
 
 import datetime as dt
 import re
@@ -14,7 +14,7 @@ REPORTS = {"Fee-Earnings": "commissions", "Fee-Orders": "orders",
 
 
 def python_parse(name):
-    """Reference: the checks in order, first failure wins."""
+    """Python model: the checks in order, first failure wins."""
     if not name.endswith(".csv"):
         return None, "suffix"
     parts = name[:-4].split("-")
@@ -45,7 +45,7 @@ names = st.builds(lambda ts, sep, suffix: sep.join(ts) + suffix,
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.too_slow,
                                                                  HealthCheck.function_scoped_fixture])
 @given(st.lists(names, min_size=1, max_size=40))
-def test_file_name_parser_matches_reference(spark, batch):
+def test_file_name_parser_matches_python_model(spark, batch):
     df = spark.createDataFrame([(n,) for n in batch], "n string")
     got = [r["p"] for r in df.select(parse_report_filename("n").alias("p")).collect()]
     for name, row in zip(batch, got):
@@ -64,7 +64,7 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["d
 
 
 def python_latest(data):
-    """Reference: per key, max by (NULL stamp first, stamp, load, value text)."""
+    """Python model: per key, max by (NULL stamp first, stamp, load, value text)."""
     best = {}
     for key_a, key_b, stamp, load, value in data:
         rank = (stamp is None, stamp or dt.datetime.min, load, value is not None, value or "")
@@ -77,7 +77,7 @@ def python_latest(data):
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.too_slow,
                                                                  HealthCheck.function_scoped_fixture])
 @given(rows)
-def test_latest_per_key_matches_reference(spark, data):
+def test_latest_per_key_matches_python_model(spark, data):
     df = spark.createDataFrame(data, "a string, b string, s3_run_ts timestamp, "
                                      "wh_loaded_at timestamp, v string")
     got = latest_per_key(df, ["a", "b"], "s3_run_ts", ["wh_loaded_at", "v"]).collect()
