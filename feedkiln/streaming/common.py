@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -19,13 +20,21 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: Struct
     return reader.parquet(folder)
 
 
-def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str) -> None:
+def start(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None,
+          output_mode: str = "append") -> StreamingQuery:
+    """Start the stream through ``batch_fn``: with ``every`` (e.g. "5 minutes") it keeps
+    running on that interval; without, it processes what is available now and stops."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str,
+                        output_mode: str = "append") -> None:
     """Process everything available now, then stop; a later call resumes from the
     checkpoint with the files that arrived since."""
-    query = (stream.writeStream.foreachBatch(batch_fn)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start(stream, batch_fn, checkpoint, None, output_mode).awaitTermination()
 
 
 def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:

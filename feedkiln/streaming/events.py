@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedkiln.operators import rollup
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import child, file_stream, overwrite_partitions
+from feedkiln.streaming.common import child, file_stream, overwrite_partitions, start
 
 DAILY_KEYS = ["video_id", "day"]
 DAILY_COLUMNS = ["video_id", "day", "views", "engaged_views", "minutes_watched", "revenue_usd",
@@ -44,12 +45,9 @@ KINDS = {
 }
 
 
-def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
-                  file_glob: str = "view_events.parquet",
-                  max_files_per_trigger: int | None = None,
-                  dedup_window: str = "1 day") -> DataFrame:
-    """Run the ``kind`` ('daily' or 'device') report stream until caught up; return the
-    report table."""
+def _report_query(spark: SparkSession, source_dir: str, state_root: str, kind: str,
+                  file_glob: str, max_files_per_trigger: int | None, dedup_window: str,
+                  every: str | None):
     code, partials, finish, keys, columns = KINDS[kind]
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
@@ -71,10 +69,30 @@ def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: s
     events = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
     once = (events.withWatermark("received_ts", dedup_window)
                   .dropDuplicatesWithinWatermark(["event_id"]))
-    totals = partials(code(once))
-    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", child(state_root, "checkpoint"))
-             .trigger(availableNow=True).start())
+    query = start(partials(code(once)), upsert, child(state_root, "checkpoint"), every,
+                  output_mode="update")
+    return query, table, report_schema, columns
+
+
+def start_report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
+                        every: str = "5 minutes", file_glob: str = "view_events.parquet",
+                        max_files_per_trigger: int | None = None,
+                        dedup_window: str = "1 day") -> StreamingQuery:
+    """Keep the ``kind`` report current, processing new files every ``every``."""
+    query, _, _, _ = _report_query(spark, source_dir, state_root, kind, file_glob,
+                                   max_files_per_trigger, dedup_window, every)
+    return query
+
+
+def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
+                  file_glob: str = "view_events.parquet",
+                  max_files_per_trigger: int | None = None,
+                  dedup_window: str = "1 day") -> DataFrame:
+    """Run the ``kind`` ('daily' or 'device') report stream until caught up; return the
+    report table."""
+    query, table, report_schema, columns = _report_query(
+        spark, source_dir, state_root, kind, file_glob, max_files_per_trigger, dedup_window,
+        None)
     query.awaitTermination()
     return read_or_empty(spark, table, report_schema).select(*columns)
 

@@ -78,3 +78,15 @@ def test_report_files_stream_equals_batch_loader(spark):
     streamed = sfs.stream_report_files(spark, folder).drop("wh_loaded_at")
     batch = sf.ingest_commission_files(spark, folder).drop("wh_loaded_at")
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_continuous_report_stream(spark):
+    folder = tables_dir("sf0.001")
+    state = tempfile.mkdtemp(prefix="state-")
+    query = se.start_report_stream(spark, folder, state, "device", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    report = spark.read.parquet(os.path.join(state, "report")).select(*se.DEVICE_COLUMNS)
+    assert_matches_sql(report, reference_sql("report_daily_device"), folder)
