@@ -143,7 +143,7 @@ def replay_loads(spark: SparkSession, listing: DataFrame, lines: DataFrame, repo
     files = spark.read.parquet(files_path)
     n_waves = files.agg(F.max("wave")).first()[0] or 0
     columns = snapshot_columns(report)
-    held = spark.createDataFrame([], snapshot_rows(lines, files.limit(0), report,
+    held = spark.createDataFrame([], snapshot_rows(lines, files, report,
                                                    loaded_at).schema).select(*columns)
     decisions = []
     for k in range(1, n_waves + 1):
