@@ -183,3 +183,29 @@ def bind_by_position(lines: DataFrame, files: DataFrame, report: FileReport,
     out = [F.nullif(F.get("fields", i), F.lit("")).alias(name)
            for i, name in enumerate(report.columns)]
     return joined.select("file_path", *keep, "line_no", *out)
+
+
+def lines_of_files(lines: DataFrame, files: DataFrame, reports,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data lines of ``files`` (any report) split into fields, with each file's header
+    positions for every report in ``reports`` resolved once per file.
+
+    One join serves every report: ``bound_columns`` then picks one report's columns.
+    """
+    positions = [F.when(F.col("report_name") == r.report_name,
+                        F.array_position("header_names", h)).alias(f"pos_{r.target_table}_{i}")
+                 for r in reports for i, h in enumerate(r.headers)]
+    per_file = files.select("file_path", "report_name", *keep, *positions)
+    data = lines.where(F.col("line_no") >= 2).select(
+        "file_path", "line_no", F.split("line", ",", -1).alias("fields"))
+    return data.join(per_file, "file_path")
+
+
+def bound_columns(joined: DataFrame, report: FileReport, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The lines of ``report``'s files from ``lines_of_files``, bound by header name."""
+    out = []
+    for i, name in enumerate(report.columns):
+        pos = F.col(f"pos_{report.target_table}_{i}")
+        out.append(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))).alias(name))
+    return (joined.where(F.col("report_name") == report.report_name)
+                  .select("file_path", *keep, "line_no", *out))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, StringType,
@@ -31,6 +32,11 @@ COMMISSION_WARN_DAYS = 7
 COMMISSION_ERROR_DAYS = 30
 COMMISSION_AS_OF = dt.date(2025, 9, 20)
 
+def _report_of_table():
+    return F.create_map(*[x for r in FILE_REPORTS.values()
+                          for x in (F.lit(r.target_table), F.lit(r.report_name))])
+
+
 FILE_LEDGER = StructType([
     StructField("target_table", StringType()), StructField("folder", StringType()),
     StructField("file_name", StringType()), StructField("file_path", StringType()),
@@ -150,19 +156,27 @@ def ingest_report_files(spark: SparkSession, listing: DataFrame, lines: DataFram
     plan = plan_file_loads(summary, wh.ledger())
     plan.withColumn("load_id", F.lit(load_id)).write.parquet(report_path)
     report = read_or_empty(spark, report_path, LOAD_REPORT)
-    loaded = report.where(F.col("status") == "loaded")
-    rows = {}
-    for r in FILE_REPORTS.values():
-        if targets is not None and r.target_table not in targets:
-            continue
-        files = loaded.where(F.col("target_table") == r.target_table)
-        bound = rf.bind_by_header(lines, files, r, keep=("folder", "file_name", "refresh_date"))
-        rows[r.target_table] = stamp_file_lineage(bound, loaded_at).select(
-            "folder", *r.columns, "wh_loaded_at", "source_csv", "refresh_date")
-    records = loaded.select("target_table", "folder", "file_name", "file_path", "data_year",
-                            "refresh_date", F.col("rows_loaded").alias("n_rows"),
-                            F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"))
-    wh.append(rows, records, load_id)
+    loaded = report.where(F.col("status") == "loaded").withColumn(
+        "report_name", F.element_at(_report_of_table(), F.col("target_table")))
+    reports = [r for r in FILE_REPORTS.values()
+               if targets is None or r.target_table in targets]
+    keep = ("folder", "file_name", "refresh_date")
+    # The lines are scanned and joined once for all tables; each table's write reads the
+    # persisted result (recomputed from its lineage if an executor is lost).
+    joined = rf.lines_of_files(lines, loaded, reports, keep).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = {r.target_table: stamp_file_lineage(rf.bound_columns(joined, r, keep),
+                                                   loaded_at)
+                .select("folder", *r.columns, "wh_loaded_at", "source_csv", "refresh_date")
+                for r in reports}
+        records = loaded.select("target_table", "folder", "file_name", "file_path",
+                                "data_year", "refresh_date",
+                                F.col("rows_loaded").alias("n_rows"),
+                                F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"))
+        wh.append(rows, records, load_id)
+    finally:
+        joined.unpersist()
     return report.drop("header_names", "load_id")
 
 
