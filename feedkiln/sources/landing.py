@@ -66,7 +66,7 @@ def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], StructType([StructField(stamp_col, StringType())]))
         raise
-    stamp = F.regexp_extract("path", f"/{stamp_col}=([^/]+)/[^/]+$", 1)
+    stamp = F.regexp_extract("path", f"/{stamp_col}=([^/]+)/", 1)
     return files.select(stamp.alias(stamp_col)).where(F.col(stamp_col) != "").distinct()
 
 

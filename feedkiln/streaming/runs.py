@@ -1,7 +1,8 @@
 """Continuous loading of fetched time-based runs into the raw table as responses arrive.
 
-Responses are buffered per run and micro-batch. A run is complete once a response of a
-later run has arrived, once it has been quiet for ``quiet_for`` of stream time, or when
+Responses are buffered per run and micro-batch. The open runs (buffered, not yet held) are
+a manifest from the buffer's folder listing, bounded by the runs in flight. A run is
+complete once a response of a later run has arrived, once it has been quiet for ``quiet_for`` of stream time, or when
 the input is exhausted; complete runs are handed to the run loader, which appends each
 run wholly or not at all and skips runs the raw table already holds, so no run is ever
 appended twice, across replays and restarts alike.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from feedkiln.functions.stamps import stamp_to_ts
 from feedkiln.plans import video_runs as vr
 from feedkiln.session import new_work_dir
+from feedkiln.sources import landing
 from feedkiln.sources.warehouse import read_or_empty
 from feedkiln.streaming.common import (child, file_stream, overwrite_partitions,
                                        run_until_caught_up, utc_now)
@@ -26,15 +28,13 @@ REPORT = "report-timebased"
 TARGET = "video_daily_raw"
 
 
-def _complete_runs(buffer: DataFrame, quiet_for: dt.timedelta, exhausted: bool) -> DataFrame:
+def _complete_runs(buffer: DataFrame, newest_run: str, quiet_for: dt.timedelta,
+                   exhausted: bool) -> DataFrame:
     runs = buffer.groupBy("run_ts").agg(F.max("fetched_at").alias("last_fetch"))
     if exhausted:
         return runs.select("run_ts")
-    bounds = buffer.agg(F.max("run_ts").alias("newest_run"),
-                        F.max("fetched_at").alias("newest_fetch"))
-    newest_run = bounds.select("newest_run").scalar()
-    newest_fetch = bounds.select("newest_fetch").scalar()
-    return runs.where((F.col("run_ts") < newest_run) |
+    newest_fetch = buffer.select(F.max("fetched_at")).scalar()
+    return runs.where((F.col("run_ts") < F.lit(newest_run)) |
                       (F.col("last_fetch") < newest_fetch - F.lit(quiet_for))).select("run_ts")
 
 
@@ -48,15 +48,19 @@ def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, st
     buffer_path, warehouse = child(state_root, "responses"), child(state_root, "warehouse")
 
     def load_complete(exhausted: bool) -> None:
-        buffer = read_or_empty(spark, buffer_path, schema).drop("batch_id")
-        complete = _complete_runs(buffer, quiet_for, exhausted)
+        # Buffered runs come from the folder listing; only those not yet held are read,
+        # through partition pruning, so the work per batch does not grow with the buffer.
+        buffered = landing.landed_stamps(spark, buffer_path, "run_ts")
         held = vr.loaded_stamps({TARGET: base}, vr.run_ledger(spark, warehouse))
-        # Only complete runs not yet held are read back; run_ts partitions prune the buffer.
-        todo = complete.join(held, stamp_to_ts(F.col("run_ts")) == F.col("s3_run_ts"),
-                             "left_anti")
-        if todo.isEmpty():
+        open_runs = sorted(r["run_ts"] for r in buffered.join(
+            held, stamp_to_ts(F.col("run_ts")) == F.col("s3_run_ts"), "left_anti").collect())
+        if not open_runs:
             return
-        ready = buffer.join(todo, "run_ts", "left_semi")
+        newest_run = buffered.select(F.max("run_ts")).first()[0]
+        buffer = (read_or_empty(spark, buffer_path, schema)
+                  .where(F.col("run_ts").isin(open_runs)).drop("batch_id"))
+        complete = _complete_runs(buffer, newest_run, quiet_for, exhausted)
+        ready = buffer.join(complete, "run_ts", "left_semi")
         vr.ingest_runs(spark, ready, {TARGET: base}, warehouse, utc_now(),
                        reports=[REPORT])
 
