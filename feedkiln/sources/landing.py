@@ -33,8 +33,8 @@ def source_folder(source: str, version: str | None = None) -> str:
     return f"source={source}_{version}" if isinstance(version, str) else f"source={source}"
 
 
-def report_root(root: str, source: str, report: str) -> str:
-    return os.path.join(root, source_folder(source), f"report={report}")
+def report_root(root: str, source: str, report: str, version: str | None = None) -> str:
+    return os.path.join(root, source_folder(source, version), f"report={report}")
 
 
 def run_folder(root: str, source: str, report: str, stamp: str,
@@ -44,13 +44,14 @@ def run_folder(root: str, source: str, report: str, stamp: str,
 
 
 def write_run_partition(df: DataFrame, root: str, source: str, report: str,
-                        stamp_col: str = "run_ts") -> None:
+                        stamp_col: str = "run_ts", version: str | None = None) -> None:
     """Write a report's rows as one partition per run stamp, columns ordered by name.
 
     Runs whose folder already exists are left as they are (runs are immutable), so a
-    rerun of the landing job adds only new runs.
+    rerun of the landing job adds only new runs. A string ``version`` is appended to the
+    source folder name (``source=<source>_<version>``); any other value is left out.
     """
-    target = report_root(root, source, report)
+    target = report_root(root, source, report, version)
     landed = landed_stamps(df.sparkSession, target, stamp_col)
     fresh = df.join(landed, stamp_col, "left_anti")
     (tag_and_order_columns(fresh, stamp_col).sortWithinPartitions(stamp_col)

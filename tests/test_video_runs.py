@@ -90,3 +90,11 @@ def test_write_run_partition_layout(spark):
         assert rows[(r["report"], r["run_ts"])]["n_rows"] == r["count"]
     for (report, _), r in rows.items():
         assert r["columns"] == sorted(r["columns"])
+
+
+def test_source_folder_versions():
+    from feedkiln.sources import landing
+    assert landing.run_folder("/r", "api", "report-x", "20240101000000", "v2") == \
+        "/r/source=api_v2/report=report-x/run_ts=20240101000000"
+    assert landing.run_folder("/r", "api", "report-x", "20240101000000", 2) == \
+        "/r/source=api/report=report-x/run_ts=20240101000000"
