@@ -186,7 +186,7 @@ def read_raw_sales(spark: SparkSession, warehouse_root: str, target_table: str)
                                                               raw_schema(target_table))
 
 
-def _first_load(spark: SparkSession, tables_dir: str,
+def first_load(spark: SparkSession, tables_dir: str,
                 targets: list[str] | None = None) -> tuple[str, DataFrame]:
     listing, lines = _inputs(spark, tables_dir)
     root = new_work_dir(spark, "sales-raw")
@@ -195,12 +195,12 @@ def _first_load(spark: SparkSession, tables_dir: str,
 
 
 def ingest_report_files_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, report = _first_load(spark, tables_dir)
+    _, report = first_load(spark, tables_dir)
     return report.select("file_path", "target_table", "status", "reason", "rows_loaded")
 
 
 def _ingested(spark: SparkSession, tables_dir: str, target_table: str) -> DataFrame:
-    root, _ = _first_load(spark, tables_dir, [target_table])
+    root, _ = first_load(spark, tables_dir, [target_table])
     return read_raw_sales(spark, root, target_table)
 
 
@@ -236,7 +236,7 @@ def newest_loaded_files(ledger: DataFrame) -> DataFrame:
 def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of the append-only commissions table: the newest loaded refresh of each
     account and data year, rows kept whole."""
-    root, _ = _first_load(spark, tables_dir, ["commissions"])
+    root, _ = first_load(spark, tables_dir, ["commissions"])
     wh = Warehouse(spark, root, FILE_LEDGER)
     winners = newest_loaded_files(wh.ledger().where(F.col("target_table") == "commissions"))
     rows = wh.read("commissions", raw_schema("commissions"))
@@ -246,7 +246,7 @@ def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def commission_freshness_by_account(spark: SparkSession, tables_dir: str,
                                     as_of: dt.date = COMMISSION_AS_OF) -> DataFrame:
-    root, _ = _first_load(spark, tables_dir, ["commissions"])
+    root, _ = first_load(spark, tables_dir, ["commissions"])
     loaded = Warehouse(spark, root, FILE_LEDGER).ledger().where(
         F.col("target_table") == "commissions")
     latest = loaded.groupBy("folder").agg(F.max("refresh_date").alias("latest_refresh_date"))
@@ -264,7 +264,7 @@ def commission_freshness_by_account(spark: SparkSession, tables_dir: str,
 def loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales load ledger after a load: which files each raw table holds, per account,
     with data year, refresh date, rows and load time (header-only files included)."""
-    root, _ = _first_load(spark, tables_dir)
+    root, _ = first_load(spark, tables_dir)
     return Warehouse(spark, root, FILE_LEDGER).ledger().select(
         "target_table", "folder", "file_name", "data_year", "refresh_date", "n_rows",
         "wh_loaded_at")

@@ -175,3 +175,36 @@ def snapshot_load_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 new_work_dir(spark, "replay-commissions"))
     return decisions.select("folder", "file_path", "arrival_rank", "event_year",
                             "refresh_date", "decision", "rows_after")
+
+
+def load_mode_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and data year, the commissions each load mode ends with.
+
+    The snapshot keeps the newest refresh whose every line is well formed and dated in its
+    year; the append-only table, resolved to its newest loaded refresh, keeps files that
+    pass the header checks whatever their dates. Years where the two disagree point at
+    files one loader accepts and the other rejects. Both sides are aggregated to one row
+    per (account, year) before the full outer join.
+    """
+    from feedkiln.plans import sales_files
+
+    listing, lines = _inputs(spark, tables_dir)
+    report = FILE_REPORTS["Fee-Earnings"]
+    snap = (snapshot_winners(listing, lines, report)
+            .select("folder", F.col("event_year").alias("data_year"),
+                    F.col("n_rows").alias("snapshot_rows"),
+                    F.col("refresh_date").alias("snapshot_refresh")))
+    root, _ = sales_files.first_load(spark, tables_dir, ["commissions"])
+    ledger = sales_files.Warehouse(spark, root, sales_files.FILE_LEDGER).ledger().where(
+        F.col("target_table") == "commissions")
+    appended = (sales_files.newest_loaded_files(ledger)
+                .select("folder", "data_year", F.col("n_rows").alias("appended_rows"),
+                        F.col("refresh_date").alias("appended_refresh")))
+    both = snap.join(appended, ["folder", "data_year"], "full_outer")
+    rows_s = F.coalesce(F.col("snapshot_rows"), F.lit(0)).cast("bigint")
+    rows_a = F.coalesce(F.col("appended_rows"), F.lit(0)).cast("bigint")
+    return both.select(
+        "folder", "data_year", rows_s.alias("snapshot_rows"), "snapshot_refresh",
+        rows_a.alias("appended_rows"), "appended_refresh",
+        ((rows_s == rows_a) & F.col("snapshot_refresh").eqNullSafe(F.col("appended_refresh")))
+        .alias("agree"))

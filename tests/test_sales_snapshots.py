@@ -115,3 +115,26 @@ def test_single_load_replace_rule(spark):
                for r in snap.latest_refresh_by_year(target, "date_shipped").collect()}
     assert by_year == {2023: dt.date(2025, 9, 2), 2024: dt.date(2025, 9, 2),
                        None: dt.date(2025, 9, 1)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_load_mode_reconciliation_matches_both_tables(spark, scale):
+    folder = tables_dir(scale)
+    rec = {(r["folder"], r["data_year"]): r for r in
+           ss.load_mode_reconciliation(spark, folder).collect()}
+    snap = ss.backfill_commission_snapshot(spark, folder).groupBy("folder", "event_year").agg(
+        F.count("*").alias("n"), F.max("refresh_date").alias("r")).collect()
+    for row in snap:
+        got = rec[(row["folder"], row["event_year"])]
+        assert (got["snapshot_rows"], got["snapshot_refresh"]) == (row["n"], row["r"])
+    from feedkiln.plans import sales_files as sf
+    from feedkiln.functions.filenames import parse_report_filename
+    resolved = sf.resolve_appended_commissions(spark, folder).withColumn(
+        "y", parse_report_filename("source_csv")["data_year"]).groupBy("folder", "y").agg(
+        F.count("*").alias("n"), F.max("refresh_date").alias("r")).collect()
+    for row in resolved:
+        got = rec[(row["folder"], row["y"])]
+        assert (got["appended_rows"], got["appended_refresh"]) == (row["n"], row["r"])
+    for r in rec.values():
+        assert r["agree"] == ((r["snapshot_rows"] == r["appended_rows"]) and
+                              r["snapshot_refresh"] == r["appended_refresh"])
