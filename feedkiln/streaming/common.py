@@ -30,13 +30,6 @@ def start(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None
     return writer.start()
 
 
-def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str,
-                        output_mode: str = "append") -> None:
-    """Process everything available now, then stop; a later call resumes from the
-    checkpoint with the files that arrived since."""
-    start(stream, batch_fn, checkpoint, None, output_mode).awaitTermination()
-
-
 def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
 

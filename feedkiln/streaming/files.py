@@ -10,22 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedkiln.functions.filenames import parse_report_filename
 from feedkiln.plans import sales_files as sf
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import child, file_stream, run_until_caught_up, utc_now
+from feedkiln.streaming.common import child, file_stream, start, utc_now
 from feedkiln.tables import read_table
 
 REPORT = "Fee-Earnings"
 
 
-def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
-                        state_root: str, file_glob: str = "report_files.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run until caught up; return the rows appended to the raw commissions table."""
+def _report_files_query(spark: SparkSession, source_dir: str, lines: DataFrame,
+                        state_root: str, file_glob: str, max_files_per_trigger: int | None,
+                        every: str | None):
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     retry_path, warehouse = child(state_root, "retry"), child(state_root, "warehouse")
     retry_schema = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
@@ -47,7 +47,26 @@ def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
          .mode("overwrite").parquet(child(retry_path, f"batch_id={batch_id}")))
 
     stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
-    run_until_caught_up(stream, apply, child(state_root, "checkpoint"))
+    return start(stream, apply, child(state_root, "checkpoint"), every), warehouse
+
+
+def start_report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
+                              state_root: str, every: str = "5 minutes",
+                              file_glob: str = "report_files.parquet",
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep loading commission files as they are listed, checking every ``every``."""
+    query, _ = _report_files_query(spark, source_dir, lines, state_root, file_glob,
+                                   max_files_per_trigger, every)
+    return query
+
+
+def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
+                        state_root: str, file_glob: str = "report_files.parquet",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run until caught up; return the rows appended to the raw commissions table."""
+    query, warehouse = _report_files_query(spark, source_dir, lines, state_root, file_glob,
+                                           max_files_per_trigger, None)
+    query.awaitTermination()
     return sf.read_raw_sales(spark, warehouse, "commissions")
 
 

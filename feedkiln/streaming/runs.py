@@ -14,14 +14,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedkiln.functions.stamps import stamp_to_ts
 from feedkiln.plans import video_runs as vr
 from feedkiln.session import new_work_dir
 from feedkiln.sources import landing
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import (child, file_stream, overwrite_partitions,
-                                       run_until_caught_up, utc_now)
+from feedkiln.streaming.common import child, file_stream, overwrite_partitions, start, utc_now
 from feedkiln.tables import read_table
 
 REPORT = "report-timebased"
@@ -38,12 +38,9 @@ def _complete_runs(buffer: DataFrame, newest_run: str, quiet_for: dt.timedelta,
                       (F.col("last_fetch") < newest_fetch - F.lit(quiet_for))).select("run_ts")
 
 
-def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, state_root: str,
-                       file_glob: str = "api_responses.parquet",
-                       quiet_for: dt.timedelta = dt.timedelta(hours=1),
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run until caught up, flush the runs left open by the end of input, and return the
-    rows appended to the raw table."""
+def _landed_runs_query(spark: SparkSession, source_dir: str, base: DataFrame, state_root: str,
+                       file_glob: str, quiet_for: dt.timedelta,
+                       max_files_per_trigger: int | None, every: str | None):
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     buffer_path, warehouse = child(state_root, "responses"), child(state_root, "warehouse")
 
@@ -71,7 +68,30 @@ def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, st
         load_complete(exhausted=False)
 
     stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
-    run_until_caught_up(stream, apply, child(state_root, "checkpoint"))
+    query = start(stream, apply, child(state_root, "checkpoint"), every)
+    return query, load_complete, warehouse
+
+
+def start_landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame,
+                             state_root: str, every: str = "5 minutes",
+                             file_glob: str = "api_responses.parquet",
+                             quiet_for: dt.timedelta = dt.timedelta(hours=1),
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep loading complete runs as responses arrive, checking every ``every``."""
+    query, _, _ = _landed_runs_query(spark, source_dir, base, state_root, file_glob,
+                                     quiet_for, max_files_per_trigger, every)
+    return query
+
+
+def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, state_root: str,
+                       file_glob: str = "api_responses.parquet",
+                       quiet_for: dt.timedelta = dt.timedelta(hours=1),
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run until caught up, flush the runs left open by the end of input, and return the
+    rows appended to the raw table."""
+    query, load_complete, warehouse = _landed_runs_query(
+        spark, source_dir, base, state_root, file_glob, quiet_for, max_files_per_trigger, None)
+    query.awaitTermination()
     load_complete(exhausted=True)
     return vr.read_appended_runs(spark, warehouse, TARGET)
 
