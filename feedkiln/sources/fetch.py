@@ -46,20 +46,31 @@ def fetch_reports(requests: DataFrame, fetcher: Callable[[dict], str], partition
     """One response per request row: ``fetcher(row)`` returns the payload text.
 
     ``requests`` needs video_id, report, start_date and end_date; any further columns
-    are passed to the fetcher as context.
+    are passed to the fetcher as context. The task function is a closure over plain
+    values and standard modules only, so executors need nothing but pandas to run it.
     """
+    waits = tuple(waits)
+    columns = ["video_id", "report", "start_date", "end_date", "payload", "attempts",
+               "fetched_at"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                payload, used = with_retries(lambda: fetcher(row), attempts, waits)
+                for attempt in range(1, attempts + 1):
+                    try:
+                        payload = fetcher(row)
+                        break
+                    except Exception:
+                        if attempt == attempts:
+                            raise
+                        time.sleep(waits[min(attempt - 1, len(waits) - 1)])
                 out.append({"video_id": row["video_id"], "report": row["report"],
                             "start_date": row["start_date"], "end_date": row["end_date"],
-                            "payload": payload, "attempts": used,
+                            "payload": payload, "attempts": attempt,
                             "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)})
                 if max_pause > 0:
                     time.sleep(random.uniform(0, max_pause))
-            yield pd.DataFrame(out, columns=["video_id", "report", "start_date", "end_date",
-                                             "payload", "attempts", "fetched_at"])
+            yield pd.DataFrame(out, columns=columns)
 
     return requests.repartition(partitions).mapInPandas(run, FETCHED)
