@@ -36,3 +36,9 @@ def test_restart_resumes_and_rerun_changes_nothing(spark):
     from feedkiln.operators.latest import latest_per_key
     full = latest_per_key(raw, vs.DAILY_KEYS, vs.VERSION, vs._tiebreak(vs.DAILY_SPEC))
     assert full.exceptAll(resumed).count() == 0 and resumed.exceptAll(full).count() == 0
+
+
+def test_upsert_casts_strictly_like_the_staging_model(spark):
+    # Kept rows of the odd tables hold counts written as floats ("173.0").
+    with pytest.raises(Exception, match="32-bit"):
+        vu.upsert_stg_daily_video(spark, tables_dir("odd")).collect()
