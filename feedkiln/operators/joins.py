@@ -1,0 +1,22 @@
+"""Joins of a large table with a small derived table of unknown size."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-file or per-group table broadcast to every task (one row each, ~200 bytes).
+MAX_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Tables derived from aggregations (per file, per account and year) have no size the
+    planner can see before running, so the large side could be shuffled first. The table
+    is persisted, counted, and then broadcast only under the bound; above it the join is
+    left to the planner, which shuffles both sides and splits skewed partitions.
+    """
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -19,6 +19,7 @@ from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, Strin
 
 from feedkiln.functions.casts import leading_date
 from feedkiln.operators import report_files as rf
+from feedkiln.operators.joins import checked_broadcast
 from feedkiln.operators.lineage import stamp_file_lineage
 from feedkiln.registry import FILE_REPORTS, REPORT_BY_TABLE
 from feedkiln.session import new_work_dir
@@ -105,7 +106,7 @@ def scan_csv_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = FILE_REPORTS["Fee-Earnings"]
     files = rf.file_summary(listing, lines).where(
         F.col("accepted") & (F.col("report_name") == report.report_name))
-    return rf.bind_by_header(lines, files, report)
+    return rf.bind_by_header(lines, checked_broadcast(files), report)
 
 
 def scan_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def scan_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = FILE_REPORTS["Fee-Orders"]
     files = rf.file_summary(listing, lines).where(
         F.col("positional_ok") & (F.col("report_name") == report.report_name))
-    return rf.bind_by_position(lines, files, report)
+    return rf.bind_by_position(lines, checked_broadcast(files), report)
 
 
 def plan_file_loads(summary: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkiln.operators import report_files as rf
+from feedkiln.operators.joins import checked_broadcast
 from feedkiln.operators.snapshot import apply_snapshot_loads
 from feedkiln.registry import FILE_REPORTS, FileReport
 from feedkiln.session import new_work_dir
@@ -79,7 +80,7 @@ def backfill_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame,
                       loaded_at: dt.datetime = ETL_LOADED_AT) -> DataFrame:
     """Build a snapshot table from every landed file at once: only the winners' lines are
     read and bound. An empty winner leaves its year empty."""
-    winners = snapshot_winners(listing, lines, report)
+    winners = checked_broadcast(snapshot_winners(listing, lines, report))
     return write_snapshot(snapshot_rows(lines, winners, report, loaded_at), path, report)
 
 
