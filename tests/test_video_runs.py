@@ -98,3 +98,27 @@ def test_source_folder_versions():
         "/r/source=api_v2/report=report-x/run_ts=20240101000000"
     assert landing.run_folder("/r", "api", "report-x", "20240101000000", 2) == \
         "/r/source=api/report=report-x/run_ts=20240101000000"
+
+
+def test_run_with_unknown_header_is_rejected_whole(spark):
+    # Made-up responses: run A is clean, run B has one payload naming an unknown column.
+    good = '{"columnHeaders": [{"name": "day"}, {"name": "views"}], "rows": [["2024-01-01", 3]]}'
+    bogus = '{"columnHeaders": [{"name": "day"}, {"name": "bogus"}], "rows": [["2024-01-01", 1]]}'
+    responses = spark.createDataFrame([
+        ("20240401060004", "report-timebased", "v1", "2024-01-01", "2024-01-31", good,
+         dt.datetime(2024, 4, 1, 6)),
+        ("20240408060004", "report-timebased", "v1", "2024-01-01", "2024-01-31", good,
+         dt.datetime(2024, 4, 8, 6)),
+        ("20240408060004", "report-timebased", "v2", "2024-01-01", "2024-01-31", bogus,
+         dt.datetime(2024, 4, 8, 6)),
+    ], "run_ts string, report string, video_id string, start_date string, end_date string, "
+       "payload string, fetched_at timestamp")
+    empty = spark.createDataFrame([], vr.raw_video_schema("video_daily_raw"))
+    root = tempfile.mkdtemp(prefix="runs-")
+    report = {r["run_stamp"]: (r["status"], r["rows_loaded"]) for r in
+              vr.ingest_runs(spark, responses, {"video_daily_raw": empty}, root,
+                             dt.datetime(2024, 4, 9), reports=["report-timebased"]).collect()}
+    assert report == {"20240401060004": ("loaded", 1), "20240408060004": ("rejected", 0)}
+    rows = vr.read_appended_runs(spark, root, "video_daily_raw").collect()
+    assert [(r["video_id"], r["views"], r["s3_run_ts"]) for r in rows] == [
+        ("v1", "3", dt.datetime(2024, 4, 1, 6, 0, 4))]
