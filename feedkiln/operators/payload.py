@@ -80,9 +80,19 @@ def header_names(responses: DataFrame, carry: Sequence[str] = ("run_ts", "report
 
 def plain_decimal(value: Column) -> Column:
     """Shortest decimal text of a double, without exponent and with at least one digit
-    after the point (12.0, 0.0189, 0.00001)."""
-    text = value.cast("decimal(38,18)").cast("string")
-    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
+    after the point (12.0, 0.0189, 0.00001); zero of either sign is 0.0.
+
+    The double's shortest digits are placed at a scale that holds all of them: 37 decimal
+    places below 1 (down to 1e-20), 18 places otherwise (below 1e20). Magnitudes outside
+    that range, far beyond any report metric, keep the double's own text with exponent.
+    """
+    below_one = value.cast("decimal(38,37)").cast("string")
+    other = value.cast("decimal(38,18)").cast("string")
+    size = F.abs(value)
+    text = F.when(size < 1, below_one).otherwise(other)
+    plain = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
+    in_range = (size == 0) | ((size >= 1e-20) & (size < 1e20))
+    return F.when(in_range, plain).otherwise(value.cast("string"))
 
 
 def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) -> DataFrame:

@@ -82,3 +82,39 @@ def test_latest_per_key_matches_python_model(spark, data):
                                      "wh_loaded_at timestamp, v string")
     got = latest_per_key(df, ["a", "b"], "s3_run_ts", ["wh_loaded_at", "v"]).collect()
     assert sorted((tuple(r) for r in got), key=repr) == python_latest(data)
+
+
+def python_plain(x):
+    """Python model: shortest round-trip digits, written without exponent, at least one
+    digit after the point; zero of either sign is 0.0."""
+    import decimal
+    if x == 0:
+        return "0.0"
+    text = format(decimal.Decimal(repr(x)), "f")
+    if "." not in text:
+        text += ".0"
+    text = text.rstrip("0")
+    return text + "0" if text.endswith(".") else text
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.too_slow,
+                                                                 HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.floats(min_value=1e-15, max_value=1e15),
+                          st.floats(min_value=-1e6, max_value=1e6).filter(
+                              lambda v: v == 0 or abs(v) >= 1e-20),
+                          st.integers(min_value=0, max_value=10**9).map(float)),
+                min_size=1, max_size=200))
+def test_plain_decimal_is_shortest_round_trip(spark, values):
+    from pyspark.sql import functions as F
+    from feedkiln.operators.payload import plain_decimal
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
+    assert got == [python_plain(v) for v in values]
+
+
+def test_plain_decimal_keeps_extreme_magnitudes_exact(spark):
+    from pyspark.sql import functions as F
+    from feedkiln.operators.payload import plain_decimal
+    df = spark.createDataFrame([(1.5e-151,), (2.5e30,)], "v double")
+    got = [float(r[0]) for r in df.select(plain_decimal(F.col("v"))).collect()]
+    assert got == [1.5e-151, 2.5e30]
