@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,17 +83,29 @@ def plain_decimal(value: Column) -> Column:
     """Shortest decimal text of a double, without exponent and with at least one digit
     after the point (12.0, 0.0189, 0.00001); zero of either sign is 0.0.
 
-    The double's shortest digits are placed at a scale that holds all of them: 37 decimal
-    places below 1 (down to 1e-20), 18 places otherwise (below 1e20). Magnitudes outside
-    that range, far beyond any report metric, keep the double's own text with exponent.
+    Python's float repr is the shortest text that reads back as the same double (the
+    JVM's is not, for some values), so this runs as an Arrow-batched pandas UDF. It is a
+    closure over standard modules only, so executors need nothing but pandas, and the
+    loader applies it only to columns of runs that wrote numbers with a point.
     """
-    below_one = value.cast("decimal(38,37)").cast("string")
-    other = value.cast("decimal(38,18)").cast("string")
-    size = F.abs(value)
-    text = F.when(size < 1, below_one).otherwise(other)
-    plain = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
-    in_range = (size == 0) | ((size >= 1e-20) & (size < 1e20))
-    return F.when(in_range, plain).otherwise(value.cast("string"))
+    @F.pandas_udf("string")
+    def shortest_plain(values: pd.Series) -> pd.Series:
+        import decimal
+
+        def one(x):
+            if x is None or x != x:
+                return None
+            if x == 0:
+                return "0.0"
+            text = format(decimal.Decimal(repr(float(x))), "f")
+            if "." not in text:
+                return text + ".0"
+            text = text.rstrip("0")
+            return text + "0" if text.endswith(".") else text
+
+        return values.map(one)
+
+    return shortest_plain(value)
 
 
 def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) -> DataFrame:
@@ -111,7 +124,8 @@ def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) ->
     out = []
     for c in rows.columns:
         if c in columns:
-            as_double = F.col(c).try_cast("double")
+            # Only values of runs that wrote a point reach the formatter; others pass NULL.
+            as_double = F.when(~F.col(f"_int_{c}"), F.col(c).try_cast("double"))
             text = F.when(F.col(f"_int_{c}"), F.col(c)).otherwise(
                 F.coalesce(plain_decimal(as_double), F.col(c)))
             out.append(text.alias(c))

@@ -100,8 +100,7 @@ def python_plain(x):
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.too_slow,
                                                                  HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.floats(min_value=1e-15, max_value=1e15),
-                          st.floats(min_value=-1e6, max_value=1e6).filter(
-                              lambda v: v == 0 or abs(v) >= 1e-20),
+                          st.floats(min_value=-1e6, max_value=1e6),
                           st.integers(min_value=0, max_value=10**9).map(float)),
                 min_size=1, max_size=200))
 def test_plain_decimal_is_shortest_round_trip(spark, values):
@@ -112,9 +111,10 @@ def test_plain_decimal_is_shortest_round_trip(spark, values):
     assert got == [python_plain(v) for v in values]
 
 
-def test_plain_decimal_keeps_extreme_magnitudes_exact(spark):
+def test_plain_decimal_extremes(spark):
     from pyspark.sql import functions as F
     from feedkiln.operators.payload import plain_decimal
-    df = spark.createDataFrame([(1.5e-151,), (2.5e30,)], "v double")
-    got = [float(r[0]) for r in df.select(plain_decimal(F.col("v"))).collect()]
-    assert got == [1.5e-151, 2.5e30]
+    values = [1.5e-151, 2.5e30, 5.960464477539063e-08, -0.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
+    assert got == [python_plain(v) for v in values[:4]] + [None]
