@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedkiln.registry import FILE_REPORTS
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def is_csv_name(name: Column) -> Column:
@@ -21,7 +21,7 @@ def is_csv_name(name: Column) -> Column:
 def parse_report_filename(name: Column | str) -> Column:
     """Struct of data_year, report_name, target_table, refresh_date and reject_reason."""
     name = F.col(name) if isinstance(name, str) else name
-    stem = F.regexp_replace(name, r"\.csv$", "")
+    stem = F.regexp_replace(name, r"\.csv\z", "")
     parts = F.split(stem, "-", -1)
     part = [F.get(parts, i) for i in range(6)]
     ints_ok = F.lit(True)

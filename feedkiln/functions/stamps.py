@@ -12,7 +12,7 @@ RUN_KEY_PATTERN = r"(^|/)run_ts=([^/]*)(/|$)"
 def stamp_to_ts(c: Column | str) -> Column:
     """Parse a 14-digit run stamp as a UTC timestamp; NULL unless exactly 14 valid digits."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(c, F.lit(STAMP_FORMAT)))
+    return F.when(c.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(c, F.lit(STAMP_FORMAT)))
 
 
 def ts_to_stamp(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 PAYLOAD_TEXT = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
 PAYLOAD_VARIANT = "struct<rows: array<array<variant>>>"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # API column -> typed output column and type of the decoded report rows.
 DECODED = [
@@ -135,8 +135,8 @@ def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) ->
 
 
 def _is_number(cell: Column) -> Column:
-    """A JSON number: a parsed value that is neither a string nor a JSON null."""
-    return cell["kind"].isNotNull() & ~cell["kind"].isin("STRING", "VOID", "ARRAY", "OBJECT")
+    """A JSON number, by the type its parsed value has."""
+    return F.coalesce(cell["kind"].rlike(r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.lit(False))
 
 
 def value_types(responses: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def comma_count(line: Column) -> Column:
 
 def _date_year(text: Column, allows_time: bool) -> Column:
     """Year of a YYYY-MM-DD date, optionally followed by a time, else NULL."""
-    pattern = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
-               if allows_time else r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    pattern = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
+               if allows_time else r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return F.when(text.rlike(pattern),
                   F.year(F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")))
 

@@ -19,15 +19,14 @@ from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, Strin
 
 from feedkiln.functions.casts import leading_date
 from feedkiln.operators import report_files as rf
-from feedkiln.operators.joins import checked_broadcast
 from feedkiln.operators.lineage import stamp_file_lineage
 from feedkiln.registry import FILE_REPORTS, REPORT_BY_TABLE
-from feedkiln.session import new_work_dir
+from feedkiln.session import new_work_dir, stored
 from feedkiln.sources.warehouse import Warehouse, new_load_id, read_or_empty
 from feedkiln.tables import read_table
 
 # Load time stamped on the rows of the published loader runs.
-LOADED_AT = dt.datetime(2025, 9, 5, 0, 0, 0)
+LOADED_AT = dt.datetime(2025, 9, 5, 0, 0, 0, tzinfo=dt.UTC)
 # Freshness of commission data per account: warn after 7 days, error after 30.
 COMMISSION_WARN_DAYS = 7
 COMMISSION_ERROR_DAYS = 30
@@ -106,7 +105,7 @@ def scan_csv_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = FILE_REPORTS["Fee-Earnings"]
     files = rf.file_summary(listing, lines).where(
         F.col("accepted") & (F.col("report_name") == report.report_name))
-    return rf.bind_by_header(lines, checked_broadcast(files), report)
+    return rf.bind_by_header(lines, stored(files, "files"), report)
 
 
 def scan_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def scan_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = FILE_REPORTS["Fee-Orders"]
     files = rf.file_summary(listing, lines).where(
         F.col("positional_ok") & (F.col("report_name") == report.report_name))
-    return rf.bind_by_position(lines, checked_broadcast(files), report)
+    return rf.bind_by_position(lines, stored(files, "files"), report)
 
 
 def plan_file_loads(summary: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -12,17 +12,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from feedkiln.operators import report_files as rf
-from feedkiln.operators.joins import checked_broadcast
 from feedkiln.operators.snapshot import apply_snapshot_loads
 from feedkiln.registry import FILE_REPORTS, FileReport
-from feedkiln.session import new_work_dir
+from feedkiln.session import new_work_dir, stored
+from feedkiln.sources.warehouse import LOAD_COLUMN, Warehouse, new_load_id
 from feedkiln.tables import read_table
 
-ETL_LOADED_AT = dt.datetime(2025, 9, 5, 0, 0, 0)
+ETL_LOADED_AT = dt.datetime(2025, 9, 5, 0, 0, 0, tzinfo=dt.UTC)
 GROUP = ["folder", "event_year"]
 
+SNAPSHOT_LEDGER = StructType([
+    StructField("folder", StringType()), StructField("event_year", IntegerType()),
+    StructField("refresh_date", DateType()), StructField("n_rows", LongType()),
+])
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "report_files"), read_table(spark, tables_dir,
@@ -55,11 +62,20 @@ def snapshot_rows(lines: DataFrame, files: DataFrame, report: FileReport,
         F.col("file_path").alias("source_csv"), "refresh_date")
 
 
-def write_snapshot(df: DataFrame, path: str, report: FileReport) -> DataFrame:
-    """Write a snapshot table partitioned by event year and return it read back."""
-    df.write.mode("overwrite").partitionBy("event_year").parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).select(*snapshot_columns(report))
+def held_refreshes(store: Warehouse) -> DataFrame:
+    """Per (account, year) the newest refresh that a stored snapshot holds, and its load."""
+    return store.ledger().groupBy(*GROUP).agg(
+        F.max("refresh_date").alias("held_refresh"),
+        F.max_by(LOAD_COLUMN, "refresh_date").alias(LOAD_COLUMN))
+
+
+def read_snapshot(spark: SparkSession, path: str, report: FileReport) -> DataFrame:
+    """A stored snapshot table: of each (account, year), the rows of its newest refresh."""
+    store = Warehouse(spark, path, SNAPSHOT_LEDGER)
+    types = {"event_year": IntegerType(), "etl_loaded_at": TimestampType(), "refresh_date": DateType()}
+    schema = StructType([StructField(c, types.get(c, StringType())) for c in snapshot_columns(report)])
+    rows = store.read(report.target_table, schema, keep_load=True)
+    return rows.join(held_refreshes(store), [*GROUP, LOAD_COLUMN], "left_semi").drop(LOAD_COLUMN)
 
 
 def snapshot_winners(listing: DataFrame, lines: DataFrame, report: FileReport) -> DataFrame:
@@ -78,10 +94,21 @@ def snapshot_winners(listing: DataFrame, lines: DataFrame, report: FileReport) -
 def backfill_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame,
                       report: FileReport, path: str,
                       loaded_at: dt.datetime = ETL_LOADED_AT) -> DataFrame:
-    """Build a snapshot table from every landed file at once: only the winners' lines are
-    read and bound. An empty winner leaves its year empty."""
-    winners = checked_broadcast(snapshot_winners(listing, lines, report))
-    return write_snapshot(snapshot_rows(lines, winners, report, loaded_at), path, report)
+    """Bring a stored snapshot table up to date with the landed files and return it.
+
+    Only the lines of files that win their year with a strictly newer refresh than the
+    table holds are read and bound. An empty winner leaves its year empty; all other years
+    stay as they are. Loads add rows and then their record, so a stopped load shows nothing.
+    """
+    store = Warehouse(spark, path, SNAPSHOT_LEDGER)
+    held = held_refreshes(store).drop(LOAD_COLUMN)
+    newer = F.col("held_refresh").isNull() | (F.col("refresh_date") > F.col("held_refresh"))
+    winners = stored(snapshot_winners(listing, lines, report).join(held, GROUP, "left")
+                     .where(newer).drop("held_refresh"), "winners")
+    rows = snapshot_rows(lines, winners, report, loaded_at)
+    store.append({report.target_table: rows},
+                 winners.select(*[f.name for f in SNAPSHOT_LEDGER.fields]), new_load_id(loaded_at))
+    return read_snapshot(spark, path, report)
 
 
 def _backfill(spark: SparkSession, tables_dir: str, report_name: str) -> DataFrame:

@@ -19,7 +19,7 @@ NOT_NULL = {DAILY: ["day", "video_id"], DEVICE: ["day", "video_id", "deviceType"
 # Freshness thresholds of the raw video tables: warn after 3 days, error after 7.
 WARN_AFTER_S = 3 * 86400
 ERROR_AFTER_S = 7 * 86400
-FRESHNESS_AS_OF = dt.datetime(2024, 3, 29, 12, 0, 0)
+FRESHNESS_AS_OF = dt.datetime(2024, 3, 29, 12, 0, 0, tzinfo=dt.UTC)
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from feedkiln.sources.warehouse import Warehouse, new_load_id, read_or_empty
 from feedkiln.tables import read_table
 
 # Load time stamped on rows appended by the published loader runs.
-RUNS_LOADED_AT = dt.datetime(2024, 4, 2, 0, 0, 0)
+RUNS_LOADED_AT = dt.datetime(2024, 4, 2, 0, 0, 0, tzinfo=dt.UTC)
 
 RUN_LEDGER = StructType([
     StructField("target_table", StringType()), StructField("report", StringType()),
@@ -109,15 +109,18 @@ def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_run_loads(responses: DataFrame, held: DataFrame) -> DataFrame:
     """Outcome per fetched (report, run): skipped when the target holds its stamp, rejected
-    when a payload header names a column outside the target's columns, else loaded."""
+    when a payload is not readable JSON or its header names a column outside the target's
+    columns, else loaded."""
     runs = _fetched_runs(responses)
     allowed = F.create_map(*[x for r, cols in VIDEO_REPORT_COLUMNS.items()
                              for x in (F.lit(r), F.array(*[F.lit(c) for c in cols]))])
     names = pl.header_names(responses, ("report", "run_ts")).distinct()
     bad = (names.where(~F.array_contains(F.element_at(allowed, F.col("report")),
                                          F.col("column_name")))
-           .select("report", F.col("run_ts").alias("run_stamp")).distinct()
-           .withColumn("rejected", F.lit(True)))
+           .select("report", F.col("run_ts").alias("run_stamp")))
+    damaged = (responses.where(F.col("payload").isNotNull() & F.try_parse_json("payload").isNull())
+               .select("report", F.col("run_ts").alias("run_stamp")))
+    bad = bad.union(damaged).distinct().withColumn("rejected", F.lit(True))
     n_rows = (responses.select("report", F.col("run_ts").alias("run_stamp"),
                                pl.row_count("payload").alias("n"))
               .groupBy("report", "run_stamp").agg(F.sum("n").alias("n_rows")))
@@ -194,10 +197,12 @@ def read_raw_video(spark: SparkSession, base: DataFrame, warehouse_root: str,
     return base.unionByName(read_appended_runs(spark, warehouse_root, target))
 
 
-def _first_run_load(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _first_run_load(spark: SparkSession, tables_dir: str,
+                    reports: list[str] | None = None) -> tuple[str, DataFrame]:
     root = new_work_dir(spark, "video-raw")
-    bases = {t: read_table(spark, tables_dir, t) for t in TARGETS.values()}
-    report = ingest_runs(spark, _responses(spark, tables_dir), bases, root, RUNS_LOADED_AT)
+    bases = {t: read_table(spark, tables_dir, t) for r, t in TARGETS.items()
+             if reports is None or r in reports}
+    report = ingest_runs(spark, _responses(spark, tables_dir), bases, root, RUNS_LOADED_AT, reports)
     return root, report
 
 
@@ -208,12 +213,12 @@ def ingest_runs_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, _ = _first_run_load(spark, tables_dir)
+    root, _ = _first_run_load(spark, tables_dir, [REPORT_OF["video_daily_raw"]])
     return read_appended_runs(spark, root, "video_daily_raw")
 
 
 def ingest_device_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, _ = _first_run_load(spark, tables_dir)
+    root, _ = _first_run_load(spark, tables_dir, [REPORT_OF["video_device_raw"]])
     return read_appended_runs(spark, root, "video_device_raw")
 
 

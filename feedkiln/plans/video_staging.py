@@ -48,7 +48,7 @@ DEVICE_SPEC = [
 ]
 
 # Parameters of the published jobs.
-ASOF_CUTOFF = dt.datetime(2024, 2, 26, 6, 0, 5)
+ASOF_CUTOFF = dt.datetime(2024, 2, 26, 6, 0, 5, tzinfo=dt.UTC)
 RANGE_START = "2024-02-01"
 RANGE_END = "2024-02-29"
 

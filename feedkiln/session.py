@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared storage and read back.
+
+    For small tables derived from large ones, such as one row per file: the planner then
+    knows their size and picks the join by it, and later steps do not compute them again.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -53,13 +53,14 @@ class Warehouse:
         """Committed load records, one row per loaded unit (file or run)."""
         return read_or_empty(self.spark, os.path.join(self.root, COMMITS), self.ledger_schema)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType, keep_load: bool = False) -> DataFrame:
         """Rows of committed loads only; ``load_id`` is a partition column, so the semi-join
         with the commit log prunes uncommitted folders."""
         full = StructType(list(schema.fields) + [StructField(LOAD_COLUMN, StringType())])
         data = read_or_empty(self.spark, self.table_path(table), full)
         committed = self.ledger().select(LOAD_COLUMN).distinct()
-        return data.join(committed, LOAD_COLUMN, "left_semi").drop(LOAD_COLUMN)
+        rows = data.join(committed, LOAD_COLUMN, "left_semi")
+        return rows if keep_load else rows.drop(LOAD_COLUMN)
 
     def append(self, rows: dict[str, DataFrame], records: DataFrame, load_id: str) -> None:
         """Write each table's rows, then the load's records: the records are the commit."""

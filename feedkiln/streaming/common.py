@@ -41,7 +41,7 @@ def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.UTC)
 
 
 def child(root: str, name: str) -> str:

@@ -69,20 +69,6 @@ def test_bad_file_never_changes_other_loads(spark):
             spark_rows(sales_files.read_raw_sales(spark, dirty_root, table))
 
 
-def test_checked_broadcast_respects_its_bound(spark):
-    from feedkiln.operators.joins import checked_broadcast
-    big = spark.range(100000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        under = plan_of(big.join(checked_broadcast(small, max_rows=10), "k"))
-        over = plan_of(big.join(checked_broadcast(small, max_rows=9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in under
-    assert "BroadcastHashJoin" not in over
-
-
 def test_file_binding_does_not_shuffle_lines(spark):
     df = sales_files.scan_csv_by_header(spark, tables_dir("sf0.001"))
     df.collect()
