@@ -101,6 +101,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
               .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))))
     found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
         F.col("coverage") >= LEAST_COVERAGE)
+    found &= F.col("label").isNotNull()
     span = F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), "coverage")
     return (places.groupBy(*document)
             .agg(F.sort_array(F.collect_list(F.when(found, span))).alias("spans"),
