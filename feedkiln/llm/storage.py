@@ -32,19 +32,19 @@ def connected_components(edges: DataFrame, stash: Stash) -> DataFrame:
 
     ``edges`` has two columns of ids; ``component`` is the smallest id reachable. Large
     and small stars alternate: every id hands its neighbours its smallest neighbour, until
-    nothing changes. Each pass joins the edges with one row per id, which Spark splits
-    where an id has very many neighbours.
+    each id has one edge, to an id that has none but such edges. Each pass joins the edges
+    with one row per id, which Spark splits where an id has very many neighbours.
     """
     a, b = (F.col(c) for c in edges.columns)
     links = stash.keep(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                        .where("high <> low").distinct())
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        ends = links.selectExpr("high as id", "1 as up", "0 as down").union(
+            links.selectExpr("low", "0", "1"))
+        unsettled = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if unsettled.where("up > 1 or up = 1 and down = 1").isEmpty():
             return links.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
                 links.select("low", "low").distinct())
-        before = state
         both = links.select(F.col("high").alias("id"), F.col("low").alias("other")).union(
             links.select("low", "high"))
         least = both.groupBy("id").agg(F.min("other").alias("least"))
