@@ -15,7 +15,7 @@ from feedkiln.llm.texts import add_text_columns
 
 BITS = 15
 FEATURES = 1 << BITS
-#: At most this many texts of each language are learnt from; document frequencies count all.
+#: About this many texts of each language are learnt from; document frequencies count all.
 SAMPLE_PER_LANGUAGE = 1500
 EPOCHS = 4
 
@@ -123,8 +123,8 @@ def train_languages(docs: DataFrame, learn_from: Column | None = None,
                     per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn the values of ``lang`` from documents that have one.
 
-    Document frequencies cover all texts allowed by ``learn_from``; weights are fitted on up
-    to ``per_language`` texts of each language.
+    Document frequencies cover all texts allowed by ``learn_from``; weights are fitted on
+    about ``per_language`` texts of each language.
     """
     known = docs.where("lang is not null and text is not null")
     known = known if learn_from is None else known.where(learn_from)

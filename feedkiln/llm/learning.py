@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def labelled_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` (doc_id, label) rows of every label, chosen by a hash of doc_id.
+    """About ``per_label`` (doc_id, label) rows of every label, or all if it has fewer.
 
-    The table has at most ``per_label`` rows per label, so it may be broadcast.
+    Each row's hash decides whether it belongs to the share that its label may keep, so no
+    task needs to see all rows of a label. The result's size does not grow with the data,
+    so it may be broadcast, as may the counts, one row per label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labelled.select("doc_id", F.col(label).alias("label"))
-            .where("doc_id is not null and label is not null")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
-            .drop("rank"))
+    rows = (labelled.select("doc_id", F.col(label).alias("label"))
+            .where("doc_id is not null and label is not null"))
+    counts = rows.groupBy("label").agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return (rows.join(F.broadcast(counts), "label").where(chance * F.col("n") < per_label)
+            .select("doc_id", "label"))
 
 
 def balanced(labels: list[int], chance: np.random.Generator, least: int = 0) -> np.ndarray:

@@ -21,7 +21,7 @@ HALF_CHUNK = 64
 #: Texts are read in pieces of this many half chunks, so long ones need no more memory.
 PIECE = 512
 
-#: At most this many labelled texts of each label are learnt from, in training by up to
+#: About this many labelled texts of each label are learnt from, in training by up to
 #: this many bytes each, taken from evenly spaced parts. Scores always use whole texts.
 SAMPLE_PER_LABEL = 1500
 TRAINING_BYTES = 6144
@@ -110,7 +110,7 @@ def _spread(text: bytes, size: int = TRAINING_BYTES, parts: int = 6) -> bytes:
 
 def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                   per_label: int = SAMPLE_PER_LABEL) -> ByteNetwork:
-    """Learn from up to ``per_label`` texts of each label (``labels.quality``, 0 or 1)."""
+    """Learn from about ``per_label`` texts of each label (``labels.quality``, 0 or 1)."""
     rows = labels if learn_from is None else labels.where(learn_from)
     sample = labelled_sample(rows.where("quality in (0, 1)"), "quality", per_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

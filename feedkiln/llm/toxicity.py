@@ -31,7 +31,7 @@ IDENTITY_TERMS = (
 )
 
 FEATURES = 1 << 18
-#: At most this many labelled texts of each label are learnt from.
+#: About this many labelled texts of each label are learnt from.
 SAMPLE_PER_LABEL = 4000
 EPOCHS = 6
 
@@ -88,7 +88,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], fairness: float =
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                    per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Learn from up to ``per_label`` texts of each label (``labels.toxic``, 0 or 1).
+    """Learn from about ``per_label`` texts of each label (``labels.toxic``, 0 or 1).
 
     ``learn_from`` restricts the labels by doc_id. Features are extracted on the cluster;
     only those of the bounded sample reach the driver.
