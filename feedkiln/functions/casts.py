@@ -56,28 +56,30 @@ def is_bad_date(c: Column | str) -> Column:
     return c.isNotNull() & date_or_null(c).isNull()
 
 
-def _strict(c: Column, parsed: Column, what: str, label: str) -> Column:
-    message = F.concat(F.lit(f"{label}: not {what}: '"), c, F.lit("'"))
-    return F.when(c.isNull(), parsed).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(message))
+#: Kind of a strict cast -> SQL type, pattern of well-formed text, and its description.
+STRICT = {
+    "int": ("int", INT_TEXT, "a 32-bit integer"),
+    "money": ("decimal(10,2)", DECIMAL_TEXT, "a decimal(10,2) amount"),
+    "date": ("date", ISO_DATE_TEXT, "a YYYY-MM-DD date"),
+}
 
 
-def strict_int(c: Column | str, label: str = "value") -> Column:
-    """Cast text to int; NULL stays NULL, anything but a plain 32-bit integer fails."""
-    c = _col(c)
-    return _strict(c, int_or_null(c), "a 32-bit integer", label).cast("int")
+def strict_sql(column: str, kind: str) -> str:
+    """SQL text that casts a text column strictly: NULL stays NULL, malformed text fails."""
+    target, pattern, what = STRICT[kind]
+    c, cast = f"`{column}`", f"try_cast(`{column}` AS {target})"
+    return (f"CASE WHEN {c} IS NULL OR {c} RLIKE r'{pattern}' AND {cast} IS NOT NULL THEN {cast} "
+            f"ELSE raise_error(concat('{column}: not {what}: ', {c})) END")
 
 
-def strict_money(c: Column | str, label: str = "value") -> Column:
-    """Cast text to decimal(10,2) rounding halves away from zero; malformed text fails."""
-    c = _col(c)
-    return _strict(c, money_or_null(c), "a decimal(10,2) amount", label).cast("decimal(10,2)")
+def strict_int(column: str) -> Column:
+    """Cast text to int; anything but a plain 32-bit integer fails."""
+    return F.expr(strict_sql(column, "int"))
 
 
-def strict_date(c: Column | str, label: str = "value") -> Column:
-    """Cast YYYY-MM-DD text to a date; anything else fails."""
-    c = _col(c)
-    return _strict(c, date_or_null(c), "a YYYY-MM-DD date", label).cast("date")
+def strict_money(column: str) -> Column:
+    """Cast text to decimal(10,2), rounding halves away from zero."""
+    return F.expr(strict_sql(column, "money"))
 
 
 def leading_date(c: Column | str) -> Column:

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedkiln.functions.casts import strict_date, strict_int, strict_money
+from feedkiln.functions.casts import STRICT, strict_sql
 
 
 @dataclass(frozen=True)
@@ -24,16 +23,12 @@ class ColumnSpec:
     kind: str = "text"
 
 
-_CASTS = {"int": strict_int, "money": strict_money, "date": strict_date}
+def column_sql(c: ColumnSpec) -> str:
+    """The select item of one declared column."""
+    value = (strict_sql(c.source, c.kind) if c.kind in STRICT
+             else f"CAST(`{c.source}` AS STRING)" if c.kind == "text" else f"`{c.source}`")
+    return f"{value} AS `{c.name}`"
 
 
 def cast_and_rename(df: DataFrame, spec: Sequence[ColumnSpec]) -> DataFrame:
-    cols = []
-    for c in spec:
-        if c.kind in _CASTS:
-            cols.append(_CASTS[c.kind](F.col(c.source), label=c.source).alias(c.name))
-        elif c.kind == "text":
-            cols.append(F.col(c.source).cast("string").alias(c.name))
-        else:
-            cols.append(F.col(c.source).alias(c.name))
-    return df.select(*cols)
+    return df.selectExpr(*map(column_sql, spec))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedkiln.operators.casting import ColumnSpec, cast_and_rename
 from feedkiln.operators.latest import latest_per_key
 from feedkiln.operators.views import staging_view
-from feedkiln.tables import read_table
+from feedkiln.session import configure
+from feedkiln.tables import read_table, table_path
 
 DAILY_KEYS = ["video_id", "day"]
 DEVICE_KEYS = ["video_id", "day", "deviceType"]
@@ -73,13 +74,16 @@ def stage_daily_video_devicetype(raw: DataFrame) -> DataFrame:
 
 
 def stg_daily_video(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "video_daily_raw")
-    return staging_view(stage_daily_video(raw), "stg_daily_video")
+    configure(spark)
+    return staging_view(spark, "stg_daily_video", table_path(tables_dir, "video_daily_raw"),
+                        DAILY_KEYS, VERSION, _tiebreak(DAILY_SPEC), DAILY_SPEC)
 
 
 def stg_daily_video_devicetype(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "video_device_raw")
-    return staging_view(stage_daily_video_devicetype(raw), "stg_daily_video_devicetype")
+    configure(spark)
+    return staging_view(spark, "stg_daily_video_devicetype",
+                        table_path(tables_dir, "video_device_raw"),
+                        DEVICE_KEYS, VERSION, _tiebreak(DEVICE_SPEC), DEVICE_SPEC)
 
 
 def stage_as_of(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:

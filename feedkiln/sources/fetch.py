@@ -16,10 +16,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedkiln.registry import VIDEO_REPORTS
 
 FETCHED = ("video_id string, report string, start_date string, end_date string, "
            "payload string, attempts int, fetched_at timestamp")
 
+REQUEST = ["video_id", "report", "start_date", "end_date"]
+
 # Attempts per request and the waits between them, in seconds.
 ATTEMPTS = 3
 WAITS = (2.0, 4.0)
@@ -40,37 +45,31 @@ def with_retries(call: Callable[[], str], attempts: int = ATTEMPTS,
     raise RuntimeError("unreachable")
 
 
+def report_requests(seeds: DataFrame, start_date: str, end_date: str) -> DataFrame:
+    """One request per report and distinct ``youtube_id`` of the seed list, for the days from
+    ``start_date`` to ``end_date`` (YYYY-MM-DD)."""
+    return seeds.select(F.col("youtube_id").alias("video_id")).distinct().select(
+        "video_id", F.explode(F.array(*map(F.lit, VIDEO_REPORTS))).alias("report"),
+        F.lit(start_date).alias("start_date"), F.lit(end_date).alias("end_date"))
+
+
 def fetch_reports(requests: DataFrame, fetcher: Callable[[dict], str], partitions: int,
                   attempts: int = ATTEMPTS, waits: Sequence[float] = WAITS,
                   max_pause: float = MAX_PAUSE) -> DataFrame:
     """One response per request row: ``fetcher(row)`` returns the payload text.
 
     ``requests`` needs video_id, report, start_date and end_date; any further columns
-    are passed to the fetcher as context. The task function is a closure over plain
-    values and standard modules only, so executors need nothing but pandas to run it.
+    are passed to the fetcher as context.
     """
-    waits = tuple(waits)
-    columns = ["video_id", "report", "start_date", "end_date", "payload", "attempts",
-               "fetched_at"]
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                for attempt in range(1, attempts + 1):
-                    try:
-                        payload = fetcher(row)
-                        break
-                    except Exception:
-                        if attempt == attempts:
-                            raise
-                        time.sleep(waits[min(attempt - 1, len(waits) - 1)])
-                out.append({"video_id": row["video_id"], "report": row["report"],
-                            "start_date": row["start_date"], "end_date": row["end_date"],
-                            "payload": payload, "attempts": attempt,
-                            "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)})
+                payload, tries = with_retries(lambda row=row: fetcher(row), attempts, waits)
+                out.append([*(row[c] for c in REQUEST), payload, tries,
+                            dt.datetime.now(dt.UTC).replace(tzinfo=None)])
                 if max_pause > 0:
                     time.sleep(random.uniform(0, max_pause))
-            yield pd.DataFrame(out, columns=columns)
+            yield pd.DataFrame(out, columns=[*REQUEST, "payload", "attempts", "fetched_at"])
 
     return requests.repartition(partitions).mapInPandas(run, FETCHED)

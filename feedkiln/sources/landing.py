@@ -1,10 +1,9 @@
 """The landing area of report runs: ``<root>/source=<source>/report=<report>/run_ts=<stamp>/``.
 
 A run is one extraction of a report, stamped ``yyyyMMddHHmmss`` in UTC; every file of a
-run lives in its folder. Runs are immutable: a run folder that exists is never
-rewritten. Spark's commit protocol writes a job's files under a hidden ``_temporary``
-folder and moves them into place when the job commits, so readers see a run only once
-it is complete.
+run lives in its folder. A run counts as landed once a record beside the run folders names
+it: a job that stops halfway leaves folders without a record, which readers pass over and
+the next job replaces. Landed runs are immutable.
 """
 
 from __future__ import annotations
@@ -21,9 +20,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedkiln.functions.stamps import parse_run_key, stamp_to_ts
 from feedkiln.operators.lineage import tag_and_order_columns, union_reports
 from feedkiln.registry import VIDEO_REPORTS, VIDEO_SOURCE
+from feedkiln.session import stored
 from feedkiln.sources.warehouse import read_or_empty
 
 RUN_OBJECT = (r"^raw/source=([^/]+)/report=([^/]+)/run_ts=([^/]*)/([^/]+)$")
+# Folder of the records of landed runs, hidden from readers of the run folders.
+RECORDS = "_landed"
 # URI scheme and authority, e.g. "file:", "file://", "s3a://bucket".
 SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
@@ -47,15 +49,22 @@ def write_run_partition(df: DataFrame, root: str, source: str, report: str,
                         stamp_col: str = "run_ts", version: str | None = None) -> None:
     """Write a report's rows as one partition per run stamp, columns ordered by name.
 
-    Runs whose folder already exists are left as they are (runs are immutable), so a
-    rerun of the landing job adds only new runs. A string ``version`` is appended to the
+    Landed runs are left as they are, so a rerun of the landing job adds only new runs and
+    those that an earlier job left half-written. A string ``version`` is appended to the
     source folder name (``source=<source>_<version>``); any other value is left out.
     """
     target = report_root(root, source, report, version)
-    landed = landed_stamps(df.sparkSession, target, stamp_col)
-    fresh = df.join(landed, stamp_col, "left_anti")
+    fresh = df.join(landed_runs(df.sparkSession, target, stamp_col), stamp_col, "left_anti")
+    stamps = stored(fresh.select(stamp_col).distinct(), "landed-stamps")
     (tag_and_order_columns(fresh, stamp_col).sortWithinPartitions(stamp_col)
-          .write.mode("append").partitionBy(stamp_col).parquet(target))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(stamp_col).parquet(target))
+    stamps.coalesce(1).write.mode("append").parquet(os.path.join(target, RECORDS))
+
+
+def landed_runs(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
+    """Stamps of the completely landed runs of a report, from their records."""
+    return read_or_empty(spark, os.path.join(folder, RECORDS), f"{stamp_col} string").distinct()
 
 
 def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
@@ -74,8 +83,9 @@ def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -
 def read_runs(spark: SparkSession, root: str, source: str, report: str,
               schema: StructType) -> DataFrame:
     """All landed runs of one report with the given business schema, plus ``run_ts`` text."""
+    folder = report_root(root, source, report)
     full = StructType(list(schema.fields) + [StructField("run_ts", StringType())])
-    return read_or_empty(spark, report_root(root, source, report), full)
+    return read_or_empty(spark, folder, full).join(landed_runs(spark, folder), "run_ts", "left_semi")
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -91,9 +101,9 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"))
 
 
-def list_runs(objects: DataFrame, source: str = VIDEO_SOURCE,
-              reports: Sequence[str] = tuple(VIDEO_REPORTS)) -> DataFrame:
-    """Runs present in a landing listing: (report, run_ts, n_objects, total_bytes).
+def with_run(objects: DataFrame, source: str = VIDEO_SOURCE,
+             reports: Sequence[str] = tuple(VIDEO_REPORTS)) -> DataFrame:
+    """The rows whose ``object_key`` belongs to a run, with its ``report`` and ``run_ts``.
 
     Only keys of the exact source and report, with a valid 14-digit UTC stamp and a
     Parquet file name, count; markers, foreign sources and look-alike reports do not.
@@ -101,10 +111,16 @@ def list_runs(objects: DataFrame, source: str = VIDEO_SOURCE,
     key = F.col("object_key")
     part = [F.regexp_extract(key, RUN_OBJECT, i) for i in range(1, 5)]
     run_ts = stamp_to_ts(part[2])
-    kept = objects.where(
+    return objects.where(
         key.rlike(RUN_OBJECT) & (part[0] == source) & part[1].isin(*reports) &
-        run_ts.isNotNull() & part[3].endswith(".parquet") & (parse_run_key(key) == part[2]))
-    return kept.groupBy(part[1].alias("report"), run_ts.alias("run_ts")).agg(
+        run_ts.isNotNull() & part[3].endswith(".parquet") & (parse_run_key(key) == part[2])
+    ).withColumns({"report": part[1], "run_ts": run_ts})
+
+
+def list_runs(objects: DataFrame, source: str = VIDEO_SOURCE,
+              reports: Sequence[str] = tuple(VIDEO_REPORTS)) -> DataFrame:
+    """Runs present in a landing listing: (report, run_ts, n_objects, total_bytes)."""
+    return with_run(objects, source, reports).groupBy("report", "run_ts").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").cast("bigint")
         .alias("total_bytes"))
 

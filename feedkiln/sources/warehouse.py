@@ -23,7 +23,7 @@ LOAD_COLUMN = "load_id"
 COMMITS = "_loads"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; a path that does not exist reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,11 +21,10 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: Struct
     return reader.parquet(folder)
 
 
-def start(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None,
-          output_mode: str = "append") -> StreamingQuery:
+def start(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start the stream through ``batch_fn``: with ``every`` (e.g. "5 minutes") it keeps
     running on that interval; without, it processes what is available now and stops."""
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn)
+    writer = (stream.writeStream.foreachBatch(batch_fn)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
@@ -35,8 +35,9 @@ def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
 
     Rows are clustered by the partition columns first, so each partition is written by
     few tasks as few files instead of every task writing a small file into every one.
+    Adaptive execution splits partitions that are too large for one task.
     """
-    (df.repartition(*columns).write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 

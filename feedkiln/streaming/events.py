@@ -1,16 +1,13 @@
 """Continuous daily reports from the viewer event stream.
 
-The stream of events, in arrival (``received_ts``) order, is deduplicated by event id
-with a watermark on arrival time: redelivered copies are identical, arrival stamp
-included, so the dedup state only needs to remember an id for ``dedup_window`` after it
-arrived. The coded events then feed a stateful aggregation of additive partials per
-report key in update mode; there is no watermark on the event's own day, so an event
-however late updates its day. Each micro-batch's updated keys carry their new totals,
-which ``foreachBatch`` upserts into the report table partitioned by day: only touched
-day partitions are rewritten, and replaying a batch writes the same totals again.
-
-State lives in the RocksDB state store under the query's checkpoint, so it is off-heap
-and survives restarts; the aggregation state holds one entry per report row.
+Each micro-batch adds its events to a log partitioned by report day, then computes the
+days it touched anew from the log, with the batch rollup. So an event counts however late
+it arrives, and a redelivered copy counts once however long after the first.
+
+A day's new version is written beside the old one and becomes current with the batch's
+record in ``versions``. Readers therefore see every day whole, also after a stop halfway;
+the restarted stream replays that batch and overwrites what it left. Superseded versions
+stay on disk.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from feedkiln.operators import rollup
 from feedkiln.session import new_work_dir
@@ -25,76 +23,83 @@ from feedkiln.sources.warehouse import read_or_empty
 from feedkiln.streaming.common import child, file_stream, overwrite_partitions, start
 
 DAILY_KEYS = ["video_id", "day"]
-DAILY_COLUMNS = ["video_id", "day", "views", "engaged_views", "minutes_watched", "revenue_usd",
-                 "likes", "dislikes", "shares", "comments", "subscribers_gained",
-                 "subscribers_lost"]
-DEVICE_COLUMNS = ["video_id", "day", "device_type", "views", "engaged_views",
-                  "minutes_watched"]
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+VERSIONS = "day date, version bigint"
 
 
 def _daily(coded: DataFrame) -> DataFrame:
-    return rollup.daily_partials(coded, DAILY_KEYS)
+    once = rollup.once_per_event(coded, DAILY_KEYS)
+    return rollup.finish_daily(rollup.daily_partials(once, DAILY_KEYS))
 
 
-# Kind -> (coded events, partials per key, final columns from partials, keys, columns).
-KINDS = {
-    "daily": (rollup.daily_events, _daily, rollup.finish_daily, DAILY_KEYS, DAILY_COLUMNS),
-    "device": (rollup.device_events, rollup.device_partials, rollup.finish_device,
-               rollup.DEVICE_KEYS, DEVICE_COLUMNS),
-}
+def _device(coded: DataFrame) -> DataFrame:
+    once = rollup.once_per_event(coded, rollup.DEVICE_KEYS)
+    return rollup.finish_device(rollup.device_partials(once))
+
+
+# Kind -> (coded events, report from coded events).
+KINDS = {"daily": (rollup.daily_events, _daily), "device": (rollup.device_events, _device)}
+
+
+def read_report(spark: SparkSession, state_root: str, schema: StructType) -> DataFrame:
+    """The current version of every day of a streamed report."""
+    versions = read_or_empty(spark, child(state_root, "versions"), VERSIONS)
+    current = versions.groupBy("day").agg(F.max("version").alias("version"))
+    report = read_or_empty(spark, child(state_root, "report"), StructType([*schema.fields]).add(
+        "version", LongType()))
+    return report.join(current, ["day", "version"], "left_semi").select(*schema.names)
 
 
 def _report_query(spark: SparkSession, source_dir: str, state_root: str, kind: str,
-                  file_glob: str, max_files_per_trigger: int | None, dedup_window: str,
-                  every: str | None):
-    code, partials, finish, keys, columns = KINDS[kind]
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+                  file_glob: str, max_files_per_trigger: int | None, every: str | None):
+    code, report = KINDS[kind]
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    table, staging = child(state_root, "report"), child(state_root, "staging")
-    report_schema = finish(partials(code(spark.createDataFrame([], schema)))).schema
-
-    def upsert(updated: DataFrame, batch_id: int) -> None:
-        rows = finish(updated)
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
+    coded_schema = code(spark.createDataFrame([], schema)).schema
+    report_schema = report(spark.createDataFrame([], coded_schema)).schema
+    log, versions = child(state_root, "events"), child(state_root, "versions")
+    log_schema = StructType([*coded_schema.fields]).add("batch_id", LongType())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        done = read_or_empty(spark, versions, VERSIONS).where(F.col("version") == batch_id)
+        if not done.isEmpty():
+            return
+        overwrite_partitions(code(batch).withColumn("batch_id", F.lit(batch_id)), log,
+                             ["batch_id", "day"])
+        events = read_or_empty(spark, log, log_schema)
+        days = [r["day"] for r in events.where(F.col("batch_id") == batch_id)
+                .select("day").distinct().collect()]
         if not days:
             return
-        current = read_or_empty(spark, table, report_schema).where(F.col("day").isin(days))
-        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        # Stage the merged partitions first: a table cannot be overwritten while read.
-        step = child(staging, f"batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(step)
-        overwrite_partitions(spark.read.parquet(step), table, ["day"])
+        touched = report(events.where(F.col("day").isin(days)).drop("batch_id"))
+        overwrite_partitions(touched.withColumn("version", F.lit(batch_id)),
+                             child(state_root, "report"), ["version", "day"])
+        # One file, so the batch's days become current together.
+        (spark.createDataFrame([(day,) for day in days], "day date").coalesce(1)
+         .write.mode("overwrite").parquet(child(versions, f"version={batch_id}")))
 
     events = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
-    once = (events.withWatermark("received_ts", dedup_window)
-                  .dropDuplicatesWithinWatermark(["event_id"]))
-    query = start(partials(code(once)), upsert, child(state_root, "checkpoint"), every,
-                  output_mode="update")
-    return query, table, report_schema, columns
+    return start(events, apply, child(state_root, "checkpoint"), every), report_schema
 
 
 def start_report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
                         every: str = "5 minutes", file_glob: str = "view_events.parquet",
-                        max_files_per_trigger: int | None = None,
-                        dedup_window: str = "1 day") -> StreamingQuery:
-    """Keep the ``kind`` report current, processing new files every ``every``."""
-    query, _, _, _ = _report_query(spark, source_dir, state_root, kind, file_glob,
-                                   max_files_per_trigger, dedup_window, every)
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the ``kind`` report current, processing new files every ``every``.
+
+    ``read_report`` reads it at any time."""
+    query, _ = _report_query(spark, source_dir, state_root, kind, file_glob,
+                             max_files_per_trigger, every)
     return query
 
 
 def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
                   file_glob: str = "view_events.parquet",
-                  max_files_per_trigger: int | None = None,
-                  dedup_window: str = "1 day") -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ``kind`` ('daily' or 'device') report stream until caught up; return the
     report table."""
-    query, table, report_schema, columns = _report_query(
-        spark, source_dir, state_root, kind, file_glob, max_files_per_trigger, dedup_window,
-        None)
+    query, schema = _report_query(spark, source_dir, state_root, kind, file_glob,
+                                  max_files_per_trigger, None)
     query.awaitTermination()
-    return read_or_empty(spark, table, report_schema).select(*columns)
+    return read_report(spark, state_root, schema)
 
 
 def stream_report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

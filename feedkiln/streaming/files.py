@@ -8,6 +8,8 @@ kept for the next batch rather than being marked done, so they are retried.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ from feedkiln.tables import read_table
 REPORT = "Fee-Earnings"
 
 
-def _report_files_query(spark: SparkSession, source_dir: str, lines: DataFrame,
+def _report_files_query(spark: SparkSession, source_dir: str, read_lines: Callable[[], DataFrame],
                         state_root: str, file_glob: str, max_files_per_trigger: int | None,
                         every: str | None):
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
@@ -38,7 +40,7 @@ def _report_files_query(spark: SparkSession, source_dir: str, lines: DataFrame,
         commission = parse_report_filename("file_name")["report_name"] == REPORT
         candidates = batch.where(commission).unionByName(retry).dropDuplicates(["file_path"])
         # Only the candidates' lines are profiled and bound, not every landed line.
-        their_lines = lines.join(candidates.select("file_path"), "file_path", "left_semi")
+        their_lines = read_lines().join(candidates.select("file_path"), "file_path", "left_semi")
         report = sf.ingest_report_files(spark, candidates, their_lines, warehouse, utc_now(),
                                         ["commissions"])
         rejected = candidates.join(report.where(F.col("status") == "rejected")
@@ -50,26 +52,28 @@ def _report_files_query(spark: SparkSession, source_dir: str, lines: DataFrame,
     return start(stream, apply, child(state_root, "checkpoint"), every), warehouse
 
 
-def start_report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
-                              state_root: str, every: str = "5 minutes",
+def start_report_files_stream(spark: SparkSession, source_dir: str,
+                              read_lines: Callable[[], DataFrame], state_root: str, every: str = "5 minutes",
                               file_glob: str = "report_files.parquet",
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep loading commission files as they are listed, checking every ``every``."""
-    query, _ = _report_files_query(spark, source_dir, lines, state_root, file_glob,
+    """Keep loading commission files as they are listed, checking every ``every``.
+
+    ``read_lines`` returns the lines landed so far; every batch calls it anew."""
+    query, _ = _report_files_query(spark, source_dir, read_lines, state_root, file_glob,
                                    max_files_per_trigger, every)
     return query
 
 
-def report_files_stream(spark: SparkSession, source_dir: str, lines: DataFrame,
+def report_files_stream(spark: SparkSession, source_dir: str, read_lines: Callable[[], DataFrame],
                         state_root: str, file_glob: str = "report_files.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run until caught up; return the rows appended to the raw commissions table."""
-    query, warehouse = _report_files_query(spark, source_dir, lines, state_root, file_glob,
+    query, warehouse = _report_files_query(spark, source_dir, read_lines, state_root, file_glob,
                                            max_files_per_trigger, None)
     query.awaitTermination()
     return sf.read_raw_sales(spark, warehouse, "commissions")
 
 
 def stream_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_files_stream(spark, tables_dir, read_table(spark, tables_dir, "report_lines"),
+    return report_files_stream(spark, tables_dir, lambda: read_table(spark, tables_dir, "report_lines"),
                                new_work_dir(spark, "stream-report-files"))

@@ -88,5 +88,5 @@ def test_continuous_report_stream(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    report = spark.read.parquet(os.path.join(state, "report")).select(*se.DEVICE_COLUMNS)
+    report = se.read_report(spark, state, ev.report_daily_device(spark, folder).schema)
     assert_matches_sql(report, reference_sql("report_daily_device"), folder)
