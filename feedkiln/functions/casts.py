@@ -61,6 +61,7 @@ STRICT = {
     "int": ("int", INT_TEXT, "a 32-bit integer"),
     "money": ("decimal(10,2)", DECIMAL_TEXT, "a decimal(10,2) amount"),
     "date": ("date", ISO_DATE_TEXT, "a YYYY-MM-DD date"),
+    "flag": ("boolean", r"^[01]\z", "0 or 1"),
 }
 
 

@@ -15,7 +15,7 @@ class ColumnSpec:
     """Output column ``name`` computed from raw column ``source`` with a strict ``kind``.
 
     ``kind`` is one of ``text`` (unchanged), ``int``, ``money`` (decimal(10,2)),
-    ``date`` (YYYY-MM-DD) or ``keep`` (any non-text column, unchanged).
+    ``date`` (YYYY-MM-DD), ``flag`` (0 or 1 as boolean) or ``keep`` (any non-text column, unchanged).
     """
 
     name: str

@@ -233,17 +233,21 @@ def newest_loaded_files(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of the append-only commissions table: the newest loaded refresh of each
-    account and data year, rows kept whole."""
-    root, _ = first_load(spark, tables_dir, ["commissions"])
-    wh = Warehouse(spark, root, FILE_LEDGER)
-    winners = newest_loaded_files(wh.ledger().where(F.col("target_table") == "commissions"))
-    rows = wh.read("commissions", raw_schema("commissions"))
+def newest_rows(spark: SparkSession, warehouse_root: str, target_table: str) -> DataFrame:
+    """The rows of a raw table that come from its newest loaded refresh of each account and
+    data year, kept whole."""
+    wh = Warehouse(spark, warehouse_root, FILE_LEDGER)
+    winners = newest_loaded_files(wh.ledger().where(F.col("target_table") == target_table))
+    rows = wh.read(target_table, raw_schema(target_table))
     keys = winners.select("folder", F.col("file_name").alias("source_csv"))
     return rows.join(keys, ["folder", "source_csv"], "left_semi").select(*rows.columns)
 
 
+def resolve_appended_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of the append-only commissions table."""
+    return newest_rows(spark, first_load(spark, tables_dir, ["commissions"])[0], "commissions")
+
+
 def commission_freshness_by_account(spark: SparkSession, tables_dir: str,
                                     as_of: dt.date = COMMISSION_AS_OF) -> DataFrame:
     root, _ = first_load(spark, tables_dir, ["commissions"])
