@@ -41,12 +41,21 @@ def snapshot_columns(report: FileReport) -> list[str]:
             "refresh_date"]
 
 
+def snapshot_schema(report: FileReport) -> StructType:
+    types = {"event_year": IntegerType(), "etl_loaded_at": TimestampType(), "refresh_date": DateType()}
+    return StructType([StructField(c, types.get(c, StringType())) for c in snapshot_columns(report)])
+
+
 def eligible_files(listing: DataFrame, lines: DataFrame, report: FileReport) -> DataFrame:
     """Files of ``report`` loadable by position into its snapshot: every data line non-empty,
     of the layout's width, and dated in the file's data year. Header-only and zero-byte
     files are eligible and empty."""
-    return (rf.file_summary(listing, lines)
-            .where(F.col("snapshot_eligible") & (F.col("report_name") == report.report_name))
+    return eligible_of(rf.file_summary(listing, lines), report)
+
+
+def eligible_of(summary: DataFrame, report: FileReport) -> DataFrame:
+    """``eligible_files`` from a file summary that several reports share."""
+    return (summary.where(F.col("snapshot_eligible") & (F.col("report_name") == report.report_name))
             .select("file_path", "folder", "file_name", "modified_at",
                     F.col("data_year").alias("event_year"), "refresh_date",
                     F.col("n_data_lines").alias("n_rows")))
@@ -72,9 +81,7 @@ def held_refreshes(store: Warehouse) -> DataFrame:
 def read_snapshot(spark: SparkSession, path: str, report: FileReport) -> DataFrame:
     """A stored snapshot table: of each (account, year), the rows of its newest refresh."""
     store = Warehouse(spark, path, SNAPSHOT_LEDGER)
-    types = {"event_year": IntegerType(), "etl_loaded_at": TimestampType(), "refresh_date": DateType()}
-    schema = StructType([StructField(c, types.get(c, StringType())) for c in snapshot_columns(report)])
-    rows = store.read(report.target_table, schema, keep_load=True)
+    rows = store.read(report.target_table, snapshot_schema(report), keep_load=True)
     return rows.join(held_refreshes(store), [*GROUP, LOAD_COLUMN], "left_semi").drop(LOAD_COLUMN)
 
 

@@ -22,7 +22,7 @@ from feedkiln.operators.lineage import stamp_run_lineage, union_reports
 from feedkiln.registry import VIDEO_REPORT_COLUMNS, VIDEO_REPORTS, VIDEO_SOURCE
 from feedkiln.session import new_work_dir
 from feedkiln.sources import landing
-from feedkiln.sources.warehouse import Warehouse, new_load_id, read_or_empty
+from feedkiln.sources.warehouse import LOAD_COLUMN, Warehouse, new_load_id, read_or_empty
 from feedkiln.tables import read_table
 
 # Load time stamped on rows appended by the published loader runs.
@@ -140,9 +140,12 @@ def plan_run_loads(responses: DataFrame, held: DataFrame) -> DataFrame:
 
 def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, DataFrame],
                 warehouse_root: str, loaded_at: dt.datetime,
-                reports: list[str] | None = None) -> DataFrame:
+                reports: list[str] | None = None, reload: list[str] | None = None) -> DataFrame:
     """Append every fetched run whose stamp the raw tables do not hold; return the report.
 
+    Runs whose stamps are in ``reload`` are loaded although the warehouse holds them: the
+    new load replaces the old one, by nothing if the run is rejected.
+
     ``bases`` maps each raw table name to its existing rows; appended runs live in the
     warehouse at ``warehouse_root`` and count as held from then on. The plan is persisted
     before writing, every loaded run's rows are written as text (numbers written
@@ -153,7 +156,10 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
     report_path = os.path.join(warehouse_root, "_reports", f"load_id={load_id}")
     reports = list(reports or TARGETS)
     responses = responses.where(F.col("report").isin(*reports))
-    plan = plan_run_loads(responses, loaded_stamps(bases, wh.ledger()))
+    again = F.col("run_ts").isin(reload or [])
+    reloaded = responses.where(again).select(stamp_to_ts("run_ts").alias("s3_run_ts")).distinct()
+    settled = wh.ledger().join(reloaded, "s3_run_ts", "left_anti") if reload else wh.ledger()
+    plan = plan_run_loads(responses, loaded_stamps(bases, settled))
     plan.withColumn("load_id", F.lit(load_id)).write.parquet(report_path)
     report = read_or_empty(spark, report_path, RUN_REPORT)
     loaded = report.where(F.col("status") == "loaded").select(
@@ -174,7 +180,8 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
         text = pl.to_raw_text(decoded, numbers, ("report", "run_ts"))
         rows[target] = stamp_run_lineage(text, loaded_at).select(
             *cols, "s3_run_ts", "wh_loaded_at")
-    records = report.where(F.col("status") == "loaded").select(
+    replaced = F.col("run_stamp").isin(reload or []) & (F.col("status") == "rejected")
+    records = report.where((F.col("status") == "loaded") | replaced).select(
         "target_table", "report", F.col("run_ts").alias("s3_run_ts"),
         F.col("rows_loaded").alias("n_rows"),
         F.lit(loaded_at).cast("timestamp").alias("wh_loaded_at"))
@@ -188,7 +195,13 @@ def run_ledger(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 
 def read_appended_runs(spark: SparkSession, warehouse_root: str, target: str) -> DataFrame:
-    return Warehouse(spark, warehouse_root, RUN_LEDGER).read(target, raw_video_schema(target))
+    """The appended rows of a raw table: of each run, those of its newest load."""
+    store, schema = Warehouse(spark, warehouse_root, RUN_LEDGER), raw_video_schema(target)
+    newest = (store.ledger().where(F.col("target_table") == target)
+              .groupBy(F.col("s3_run_ts").alias("run")).agg(F.max_by(LOAD_COLUMN, "wh_loaded_at").alias("load")))
+    rows = store.read(target, schema, keep_load=True)
+    return rows.join(newest, rows.s3_run_ts.eqNullSafe(newest.run) & (rows[LOAD_COLUMN] == newest.load),
+                     "left_semi").select(schema.names)
 
 
 def read_raw_video(spark: SparkSession, base: DataFrame, warehouse_root: str,

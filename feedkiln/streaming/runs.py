@@ -2,10 +2,12 @@
 
 Responses are buffered per run and micro-batch. The open runs (buffered, not yet held) are
 a manifest from the buffer's folder listing, bounded by the runs in flight. A run is
-complete once a response of a later run has arrived, once it has been quiet for ``quiet_for`` of stream time, or when
-the input is exhausted; complete runs are handed to the run loader, which appends each
-run wholly or not at all and skips runs the raw table already holds, so no run is ever
-appended twice, across replays and restarts alike.
+complete once a response of a later run has arrived, once it has been quiet for
+``quiet_for`` of stream time, or when the input is exhausted; complete runs are handed to
+the run loader, which appends each run wholly or not at all and skips runs the raw table
+already holds. A response that arrives after its run was appended makes the loader replace
+that run by all its responses, so the raw table holds every run once, across replays and
+restarts alike.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ TARGET = "video_daily_raw"
 
 
 def _complete_runs(buffer: DataFrame, newest_run: str, quiet_for: dt.timedelta,
-                   exhausted: bool) -> DataFrame:
+                   exhausted: bool, late: list[str]) -> DataFrame:
     runs = buffer.groupBy("run_ts").agg(F.max("fetched_at").alias("last_fetch"))
     if exhausted:
         return runs.select("run_ts")
     newest_fetch = buffer.select(F.max("fetched_at")).scalar()
-    return runs.where((F.col("run_ts") < F.lit(newest_run)) |
+    return runs.where(F.col("run_ts").isin(late) | (F.col("run_ts") < F.lit(newest_run)) |
                       (F.col("last_fetch") < newest_fetch - F.lit(quiet_for))).select("run_ts")
 
 
@@ -44,28 +46,32 @@ def _landed_runs_query(spark: SparkSession, source_dir: str, base: DataFrame, st
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     buffer_path, warehouse = child(state_root, "responses"), child(state_root, "warehouse")
 
-    def load_complete(exhausted: bool) -> None:
+    def load_complete(exhausted: bool, arrived: tuple[str, ...] = ()) -> None:
         # Buffered runs come from the folder listing; only those not yet held are read,
         # through partition pruning, so the work per batch does not grow with the buffer.
         buffered = landing.landed_stamps(spark, buffer_path, "run_ts")
-        held = vr.loaded_stamps({TARGET: base}, vr.run_ledger(spark, warehouse))
+        ledger = vr.run_ledger(spark, warehouse)
+        late = sorted(r["run_ts"] for r in buffered.where(F.col("run_ts").isin(*arrived)).join(
+            ledger, stamp_to_ts(F.col("run_ts")) == F.col("s3_run_ts"), "left_semi").collect())
+        held = vr.loaded_stamps({TARGET: base}, ledger)
         open_runs = sorted(r["run_ts"] for r in buffered.join(
             held, stamp_to_ts(F.col("run_ts")) == F.col("s3_run_ts"), "left_anti").collect())
-        if not open_runs:
+        if not open_runs and not late:
             return
         newest_run = buffered.select(F.max("run_ts")).first()[0]
         buffer = (read_or_empty(spark, buffer_path, schema)
-                  .where(F.col("run_ts").isin(open_runs)).drop("batch_id"))
-        complete = _complete_runs(buffer, newest_run, quiet_for, exhausted)
+                  .where(F.col("run_ts").isin(open_runs + late)).drop("batch_id"))
+        complete = _complete_runs(buffer, newest_run, quiet_for, exhausted, late)
         ready = buffer.join(complete, "run_ts", "left_semi")
         vr.ingest_runs(spark, ready, {TARGET: base}, warehouse, utc_now(),
-                       reports=[REPORT])
+                       reports=[REPORT], reload=late)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         responses = batch.where(F.col("report") == REPORT).withColumn("batch_id",
                                                                       F.lit(batch_id))
         overwrite_partitions(responses, buffer_path, ["run_ts", "batch_id"])
-        load_complete(exhausted=False)
+        arrived = responses.select("run_ts").distinct().collect()
+        load_complete(exhausted=False, arrived=tuple(r["run_ts"] for r in arrived))
 
     stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
     query = start(stream, apply, child(state_root, "checkpoint"), every)

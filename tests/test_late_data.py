@@ -13,10 +13,12 @@ from feedkiln.plans import events as ev
 from feedkiln.plans import landed_runs as lr
 from feedkiln.plans import sales_files as sf
 from feedkiln.plans import video_staging as vs
+from feedkiln.plans.video_runs import raw_video_schema
 from feedkiln.sources import landing
 from feedkiln.sources.fetch import fetch_reports, report_requests
 from feedkiln.streaming import events as se
 from feedkiln.streaming import files as sfs
+from feedkiln.streaming import runs
 from feedkiln.tables import read_table
 
 UTC = dt.UTC
@@ -142,3 +144,24 @@ def test_fetch_retries_each_request(spark, failures):
     else:
         with pytest.raises(Exception, match="made-up failure"):
             fetched.collect()
+
+
+def test_late_responses_replace_their_run(spark, tmp_path):
+    base = spark.createDataFrame([], raw_video_schema("video_daily_raw"))
+
+    def load(run, video, views, payload=None):
+        payload = payload or json.dumps({"columnHeaders": [{"name": "day"}, {"name": "views"}],
+                                         "rows": [["2024-01-01", views]]})
+        spark.createDataFrame(
+            [(run, "report-timebased", video, dt.datetime(2024, 4, 1), payload)],
+            "run_ts string, report string, video_id string, fetched_at timestamp, payload string"
+        ).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        table = runs.landed_runs_stream(spark, str(tmp_path / "in"), base, str(tmp_path / "state"),
+                                        file_glob="*.parquet")
+        return sorted((r["video_id"], r["views"]) for r in table.collect())
+
+    assert load("20240401000000", "v1", 1) == [("v1", "1")]
+    assert load("20240402000000", "v1", 2) == [("v1", "1"), ("v1", "2")]
+    assert load("20240401000000", "v2", 3) == [("v1", "1"), ("v1", "2"), ("v2", "3")]
+    # A damaged late response makes its run unloadable as a whole.
+    assert load("20240401000000", "v3", 0, payload="{") == [("v1", "2")]
