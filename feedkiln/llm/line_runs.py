@@ -2,23 +2,25 @@
 
 Every line of a document starts a suffix of its sequence of line ids. Prefix doubling names
 the first 1, 2, 4, ... lines of each suffix: a longer name is made of two shorter ones. Two
-such names, one at either end, name any prefix between. Suffixes that share the prefix
-which first reaches the least number of words form one interval of the suffix array. Its
-first member in corpus order keeps these lines and the later ones lose them; overlapping
-prefixes add up to the longest runs that repeat, however long they are.
+such names, one at either end, name any run between. Two kinds of runs are named: the
+shortest that holds the least number of words from each line on, and the shortest that does
+so up to each line. Equal runs form one interval of the suffix array. Its first member in
+corpus order keeps these lines and the later ones lose them. Every line of a longer run that
+repeats lies in a run of either kind inside it, so together they add up to the longest runs
+that repeat, however long they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A run of lines counts as repeated from this many words on.
 LEAST_WORDS = 50
 
 
-def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per suffix that holds ``least_words``: its place, lines needed, their name."""
+def _shortest_runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """The shortest runs of ``least_words`` from and up to each line: place, lines, name."""
     # A null element after the last line marks the end of the text.
     lines = F.expr(r"""posexplode(concat(
         transform(split(text, '\n'), l -> struct(
@@ -34,24 +36,36 @@ def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
     order = document.orderBy("line")
     doubled = rows.withColumn("words_before", F.coalesce(
         F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # Each line has a word or more, so the prefix has no more lines than it needs words.
+    # Each line has a word or more, so a shortest run has no more lines than it needs words.
     lengths = [1 << k for k in range(least_words.bit_length())]
     doubled = doubled.withColumn("name1", F.col("id"))
     for n in lengths[:-1]:
         other = F.lead(f"name{n}", n).over(order)
         doubled = doubled.withColumn(f"name{2 * n}", F.when(
             other.isNotNull() & F.col(f"name{n}").isNotNull(), F.xxhash64(f"name{n}", other)))
+    doubled = doubled.withColumn("last_words", F.lag("words").over(order))
     for n in lengths:
         doubled = doubled.withColumn(f"past{n}", F.lag(f"name{n}", n).over(order))
-    # The first line behind the prefix is the nearest with so many more words before it.
+    # The first line behind a run from here is the nearest with so many more words before it,
+    # and a run that ends before this line begins at the nearest with so many fewer.
     behind = (document.orderBy(F.desc("words_before"))
               .rangeBetween(Window.unboundedPreceding, -least_words))
-    end = F.last(F.struct("line", *[f"past{n}" for n in lengths])).over(behind)
-    reach = F.col("end.line") - F.col("line")
-    name = F.coalesce(*[F.when(reach >= n, F.xxhash64(reach, f"name{n}", f"end.past{n}"))
-                        for n in reversed(lengths)])
-    return (doubled.withColumn("end", end).where("end is not null")
-            .select("doc_id", "text_hash", "line", reach.alias("reach"), name.alias("name")))
+    ahead = document.orderBy("words_before").rangeBetween(Window.unboundedPreceding, -least_words)
+    doubled = (doubled
+               .withColumn("begin", F.last(F.struct("line", "words_before", *[f"name{n}" for n in lengths])).over(ahead))
+               .withColumn("end", F.last(F.struct("line", *[f"past{n}" for n in lengths])).over(behind)))
+
+    def run(begin: str, end: str) -> Column:
+        reach = F.col(f"{end}line") - F.col(f"{begin}line")
+        name = F.coalesce(*[F.when(reach >= n, F.xxhash64(reach, f"{begin}name{n}", f"{end}past{n}"))
+                            for n in reversed(lengths)])
+        return F.struct(F.col(f"{begin}line").alias("line"), reach.alias("reach"), name.alias("name"))
+
+    # A run up to here that is also the shortest from its first line on is named there.
+    longer = F.col("words_before") - F.col("last_words") - F.col("begin.words_before") >= least_words
+    runs = F.array(F.when(F.col("end").isNotNull(), run("", "end.")), F.when(longer, run("begin.", "")))
+    return (doubled.select("doc_id", "text_hash", F.explode(F.array_compact(runs)).alias("run"))
+            .select("doc_id", "text_hash", "run.*"))
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -60,11 +74,11 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     ``cuts`` lists line ranges as (line, reach), lines counted from 0; ranges may overlap.
     The corpus is ordered by doc_id, then line.
     """
-    suffixes = _suffixes(docs, least_words)
+    runs = _shortest_runs(docs, least_words)
     place = F.struct("doc_id", "text_hash", "line")
-    intervals = (suffixes.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    intervals = (runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").drop("n"))
-    return (suffixes.join(intervals, "name").where(place > F.col("first"))
+    return (runs.join(intervals, "name").where(place > F.col("first"))
             .groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_list(F.struct("line", "reach"))).alias("cuts")))
 

@@ -77,16 +77,14 @@ def cut_by_hand(texts, least):
         lines = texts[i].split("\n")
         gone = set()
         for start in range(len(lines)):
-            end = words = 0
+            words = 0
             for end in range(start, len(lines)):
                 words += lines[end].count(" ") + 1
                 if words >= least:
-                    break
-            if words >= least:
-                run = tuple(lines[start:end + 1])
-                if run in seen:
-                    gone.update(range(start, end + 1))
-                seen.add(run)
+                    run = tuple(lines[start:end + 1])
+                    if run in seen:
+                        gone.update(range(start, end + 1))
+                    seen.add(run)
         out[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return out
 
@@ -104,6 +102,14 @@ def test_repeated_line_runs_match_brute_force(spark):
     assert left[100] == texts[100] and left[103] == "own 103\nend 103"
 
 
+def test_short_lines_after_a_long_one_go_with_their_run(spark):
+    passage = "\n".join(" ".join(f"{n}w{i}" for i in range(n)) for n in (10, 22, 93, 2))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, f"new\n{passage}\nend")], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert left == {1: passage, 2: "", 3: "new\nend"}
+    assert [r["doc_id"] for r in line_runs.remove_repeated_runs(docs.where("doc_id < 3"), drop_emptied=True).collect()] == [1]
+
+
 def test_line_runs_keep_odd_rows_and_columns(odd_docs, no_docs):
     left = line_runs.remove_repeated_runs(odd_docs)
     assert left.columns == odd_docs.columns
