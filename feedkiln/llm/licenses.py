@@ -3,7 +3,8 @@
 Every pair of neighbouring words of a text is looked up among the word pairs of known
 license phrases and notices. Pairs that agree on the offset between text and template lie
 on one diagonal: a phrase stands where its diagonal holds all its pairs, and a notice,
-which may have gained or lost words, where neighbouring diagonals together hold enough.
+which may have gained or lost words, where neighbouring diagonals together hold enough
+pairs that follow each other as in the template.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: How many words may be missing or added between two diagonals of one notice.
 DRIFT = 3
-#: Share of a notice's word pairs that must be found.
+#: Share of a notice's word pairs that must be found in order.
 LEAST_COVERAGE = 0.6
 
 
@@ -66,6 +67,15 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str],
     return table.select("label", "exact", "pairs", "at", F.xxhash64("first", "second").alias("pair"))
 
 
+#: The most template pairs of a place that stand in the order of the template: the longest
+#: chain of hits in which both positions grow. Hits at one word come with the last pair first.
+IN_ORDER = """aggregate(array_sort(hits),
+    array_repeat(0, 1 - array_min(transform(hits, h -> h.minus_at))),
+    (best, hit) -> transform(best, (n, at) -> if(at = -hit.minus_at,
+        greatest(n, 1 + coalesce(array_max(slice(best, 1, at)), 0)), n)),
+    best -> array_max(best))"""
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """Where license phrases and notices stand in each document.
@@ -90,15 +100,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
              .where("label is not null or pair is null")
              .groupBy(*document, "label", "exact", "pairs",
                       (F.col("position") - F.coalesce("at", "position")).alias("diagonal"))
-             .agg(F.count_distinct("at").alias("votes"), F.count("*").alias("times")))
+             .agg(F.collect_set("at").alias("ats"), F.count("*").alias("times")))
     # Neighbouring diagonals of a notice join into one place; a phrase has one diagonal.
     along = Window.partitionBy(*document, "label").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(DRIFT)
-    places = (votes.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("long")).over(along))
+    hits = F.expr("transform(ats, at -> struct(diagonal + at as position, -at as minus_at))")
+    places = (votes.withColumn("hits", hits)
+              .withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("long")).over(along))
               .groupBy(*document, "label", "exact", "pairs", "place")
-              .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
+              .agg(F.min("diagonal").alias("start"), F.flatten(F.collect_list("hits")).alias("hits"),
                    F.max("times").alias("times"))
-              .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))))
+              .withColumn("votes", F.when(F.size("hits") >= LEAST_COVERAGE * F.col("pairs"), F.expr(IN_ORDER))
+                          .otherwise(0))
+              .withColumn("coverage", F.col("votes") / F.col("pairs")))
     found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
         F.col("coverage") >= LEAST_COVERAGE)
     found &= F.col("label").isNotNull()

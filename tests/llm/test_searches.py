@@ -28,6 +28,14 @@ def test_license_phrases_and_notices(spark):
     assert (found[4]["n_base"], found[4]["last_word"]) == (2, 2)
 
 
+def test_notices_need_their_words_in_order(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    docs = docs_of(spark, "2.0, 2.0, 2.0, 2.0", f"2.0 2.0 {notice}", "version 2 license version apache license the apache")
+    found = {r["doc_id"]: r for r in licenses.summarise_licenses(licenses.scan_licenses(docs)).collect()}
+    assert [found[i]["labels"] for i in range(3)] == ["", "apache-2.0", ""]
+    assert found[1]["score"] == 1
+
+
 def test_licenses_of_odd_rows(odd_docs, no_docs):
     rows = licenses.summarise_licenses(licenses.scan_licenses(odd_docs)).collect()
     assert sorted(r["n_words"] for r in rows) == [0, 0, 0, 1, 3, 6, 6, 6, 60_000]
