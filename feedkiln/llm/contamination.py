@@ -1,6 +1,7 @@
 """Benchmark items inside training documents, found by greedy string tiling.
 
-Runs of five words that a document shares with an item are seeds. Seeds in a row form
+Runs of five words that a document shares with an item are seeds, or of all words of a
+shorter item. Seeds in a row form
 matches, found by their rolling hashes; the longest match becomes a tile and its words are
 used up in both texts, again and again. Tiles may stand in any order, so reordered passages
 count as well. An item is contaminated by documents whose tiles cover most of its words.
@@ -28,12 +29,16 @@ FILTER_BITS = 1 << 24
 LONGS = T.ArrayType(T.LongType())
 
 
-def _runs(text: bytes) -> np.ndarray:
-    return shingles(Words(text, ALPHANUMERIC).hashes(), SEED_WORDS)
+def _runs(text: bytes, short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the runs of five words and of the ``short`` lengths."""
+    words = Words(text, ALPHANUMERIC).hashes()
+    # A text of fewer than five words is a run of its own length already.
+    runs = [shingles(words, SEED_WORDS), *[shingles(words, n) for n in short if n < len(words)]]
+    return np.concatenate([np.arange(len(r)) for r in runs]), np.concatenate(runs)
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """(item_id, n_words, at, seed) for every run of five words of every item."""
+    """(item_id, n_words, at, seed) for every run of five words, or a shorter item's only one."""
     def compute(texts: list[bytes]) -> list:
         words = [Words(t, ALPHANUMERIC).hashes() for t in texts]
         return [[len(w) for w in words], [shingles(w, SEED_WORDS).view(np.int64) for w in words]]
@@ -88,19 +93,22 @@ def contaminated_documents(docs: DataFrame, items: DataFrame,
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters and digits and of
     everything beyond ASCII; case and punctuation do not matter. An item of fewer than five
-    words only matches documents that consist of it. Null and empty texts match nothing.
+    words must stand in one piece; a single word only matches documents that consist of it,
+    as it says nothing inside a longer text. Null and empty texts match nothing.
     Rows that repeat a document or an item give one result row.
     """
     seeds = _item_seeds(items.where("item_id is not null").dropDuplicates(["item_id", "text"]))
     table = _seed_filter(seeds)
+    short = [r["n_words"] for r in seeds.where(F.col("n_words").between(2, SEED_WORDS - 1))
+             .select("n_words").distinct().collect()]
 
     def compute(texts: list[bytes]) -> list:
         found = []
         for text in texts:
-            runs = _runs(text)
+            positions, runs = _runs(text, short)
             bits = (runs % np.uint64(FILTER_BITS)).astype(np.int64)
             at = np.flatnonzero(table[bits >> 5] >> (bits & 31).astype(np.uint32) & 1)
-            found.append((at, runs[at].view(np.int64)))
+            found.append((positions[at], runs[at].view(np.int64)))
         return [[a for a, _ in found], [r for _, r in found]]
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null")

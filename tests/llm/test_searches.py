@@ -90,6 +90,15 @@ def test_leaks_are_found_whole_reordered_and_left_alone_in_part(spark):
     assert found == {(0, 1): 1.0, (1, 1): 1.0}
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "Ulan Bator"), (2, "a blue whale calf"), (3, "whale")], "item_id long, text string")
+    docs = docs_of(spark, "The capital is Ulan Bator, they say.", "It was a blue whale calf", "a blue whale",
+                   "whale", "blue whale calf a", "in Ulan Bator")
+    found = {(r["doc_id"], r["item_id"]): r["coverage"] for r in
+             contamination.contaminated_documents(docs, items).collect()}
+    assert found == {(0, 1): 1.0, (1, 2): 1.0, (3, 3): 1.0, (5, 1): 1.0}
+
+
 def test_leaks_of_odd_rows(odd_docs, no_docs):
     items = odd_docs.selectExpr("doc_id as item_id", "text")
     found = {(r["doc_id"], r["item_id"]) for r in contamination.contaminated_documents(
