@@ -29,8 +29,8 @@ _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A value behind a separator such as ``=``, ``:`` or a quote.
-_LABELLED = re.compile(r"[:=#][ \t:=#\"'(]*([^\s\"'<>(),;]{6,200})")
+#: A whole value behind a separator such as ``=``, ``:`` or a quote.
+_LABELLED = re.compile(r"[:=#][ \t:=#\"'(]*([^\s\"'<>(),;]{6,})")
 _LABEL = re.compile(r"[A-Za-z][A-Za-z_-]{1,29}[ \t\"']{0,2}$")
 #: Forms of access keys and of random hexadecimal strings.
 _KEY = re.compile(r"AKIA[0-9A-Z]{16}|(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}")

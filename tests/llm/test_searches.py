@@ -73,6 +73,14 @@ def test_labels_give_unseen_identifiers_away(spark):
     assert found[4] == found[5] == found[6] == []
 
 
+def test_long_labelled_values_are_found_to_their_end(spark):
+    # Made-up tokens.
+    keys = ["deadbeef0123456789", "0123456789abcdef01", "fedcba98765432100f", "aB3.x_" * 100 + "end"]
+    docs = docs_of(spark, *[f"token={k} end" for k in keys])
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    assert [tuple(s) for s in found[3]] == [("secret", 6, 6 + len(keys[3]))]
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
     assert personal_data.summarise_personal_data(personal_data.find_personal_data(odd_docs)).count() == odd_docs.count()
     assert personal_data.find_personal_data(no_docs).count() == 0
