@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkiln.llm import (bpe, contamination, languages, licenses, line_runs, near_texts,
-                          near_vectors, personal_data, quality, toxicity)
+                          near_vectors, personal_data, phrases, quality, toxicity)
 
 #: From this score on, a classifier's label counts as predicted.
 LEAST_SCORE = 0.7
@@ -90,3 +90,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that give away benchmark items."""
     return contamination.contaminated_documents(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most exclusive phrases of every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
