@@ -1,6 +1,6 @@
 """Named jobs over the corpus tables: (spark, tables_dir) -> DataFrame.
 
-``tables_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
+``tables_dir`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkiln.llm import (bpe, contamination, languages, licenses, line_runs, near_texts,
-                          near_vectors, personal_data, phrases, quality, toxicity)
+                          near_vectors, personal_data, phrases, quality, toxicity, urls)
 
 #: From this score on, a classifier's label counts as predicted.
 LEAST_SCORE = 0.7
@@ -95,3 +95,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 most exclusive phrases of every language."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page by its url: by rule, else by what its domain's name says."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    hosts = pages.select(urls.split_url("url")[0].alias("host"))
+    judged = urls.judge_urls(pages, urls.unwanted_domains(hosts))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
