@@ -1,7 +1,8 @@
 """Fixed phrases of a corpus, by counts from a weighted de Bruijn graph of its words.
 
 From every word an edge of up to four words starts; it is shorter where a piece of text
-ends. Only these edges are counted and sorted. The beginning of an edge is a node, and as
+ends, or where two words follow each other too rarely to be part of a phrase. Only these edges
+are counted and sorted. The beginning of an edge is a node, and as
 many edges run through it as the phrase has occurrences, those cut short by the end of a
 piece included. So the counts of all shorter phrases follow from sums over neighbouring
 edges. Nodes that a single edge runs through form a path with it and are kept as one row.
@@ -9,10 +10,12 @@ edges. Nodes that a single edge runs through form a path with it and are kept as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ SLICE_BYTES = 2 << 20
 #: Edges are written out in parts of this many, which bounds the working arrays.
 PART = 1 << 17
 
+#: Bits of the table that tells most rare pairs of words from frequent ones. Its size is fixed;
+#: with more frequent pairs it lets more rare ones through, which costs time but changes nothing.
+PAIR_BITS = 1 << 26
+
 _ENDS = byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 _INSIDE = ~(_ENDS | np.isin(np.arange(256), list(b" \t")))
 #: Words end with a zero byte, so that edges sort by their words; zeros in words become spaces.
@@ -48,22 +55,44 @@ def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
 
 
-def edges_of(text: bytes) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The different edges of a text and how often each occurs, in parts."""
-    words = Words(text, _INSIDE)
+class _Text:
+    """The words of a text, and which of them follow each other within a piece."""
+
+    def __init__(self, text: bytes, lang: str):
+        self.data, self.words = np.frombuffer(text, np.uint8), Words(text, _INSIDE)
+        self.hashes = self.words.hashes()
+        # A word's piece is the number of piece ends before it.
+        piece = np.concatenate([[0], np.cumsum(_ENDS[self.data])])[self.words.starts]
+        self.joined = piece[1:] == piece[:-1]
+        self.pairs = mix(self.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[1:] + np.uint64(crc32(lang.encode())))
+
+
+def _pairs(text: bytes, lang: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the different pairs of neighbouring words, and how often each occurs."""
+    own = _Text(text, lang)
+    pairs, times = np.unique(own.pairs[own.joined].view(np.int64), return_counts=True)
+    yield pairs, times
+
+
+def edges_of(text: bytes, lang: str, frequent: np.ndarray | None = None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The different edges of a text and how often each occurs, in parts.
+
+    ``frequent`` is a bit table of word pairs; edges end before all others.
+    """
+    own = _Text(text, lang)
+    words, joined = own.words, own.joined
     n = len(words.starts)
     if not n:
         return
-    data = np.frombuffer(text, np.uint8)
-    # A word's piece is the number of piece ends before it.
-    piece = np.concatenate([[0], np.cumsum(_ENDS[data])])[words.starts]
-    last = np.searchsorted(piece, piece, side="right")
-    size = np.minimum(LONGEST, last - np.arange(n))
-    hashes = words.hashes()
+    if frequent is not None:
+        bit = own.pairs % np.uint64(PAIR_BITS)
+        joined = joined & (frequent[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32) & 1 > 0)
+    run = np.concatenate([[0], np.cumsum(~joined)])
+    size = np.minimum(LONGEST, np.searchsorted(run, run, side="right") - np.arange(n))
     code = size.astype(np.uint64)
     for i in range(LONGEST):
-        more = size > i
-        code[more] = mix(code[more] * np.uint64(0x9E3779B97F4A7C15) + hashes[np.flatnonzero(more) + i])
+        more = np.flatnonzero(size > i)
+        code[more] = mix(code[more] * np.uint64(0x9E3779B97F4A7C15) + own.hashes[more + i])
     _, first, times = np.unique(code, return_index=True, return_counts=True)
     # Words stand next to each other in the stored text, each with one byte behind it.
     lengths = words.ends - words.starts + 1
@@ -72,22 +101,24 @@ def edges_of(text: bytes) -> Iterator[tuple[pa.Array, np.ndarray]]:
     stored = np.zeros(ends[-1], np.uint8)
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
-    stored[inside] = _STORED[data[_INSIDE[data]]]
+    stored[inside] = _STORED[own.data[_INSIDE[own.data]]]
     for part in range(0, len(first), PART):
         at = first[part:part + PART]
         yield _gather(stored, starts[at], ends[at + size[at] - 1]), times[part:part + PART]
 
 
-def _edges(docs: DataFrame) -> DataFrame:
-    """(lang, edge, n) for the words of all texts; equal edges may come in several rows."""
+def _cut(docs: DataFrame, cut: Callable[[bytes, str], Iterator], kind: str) -> DataFrame:
+    """(lang, item, n) of what ``cut`` finds in all texts; equal items may come in several rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
 
-        def cut(lang: str) -> Iterator[pa.RecordBatch]:
-            # A line break ends a piece, so texts can be cut together.
-            for edges, times in edges_of(b"\n".join(waiting.pop(lang))):
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(times)), edges, pa.array(times)],
-                                                 names=["lang", "edge", "n"])
+        def found() -> Iterator[pa.RecordBatch]:
+            for lang, texts in waiting.items():
+                # A line break ends a piece, so texts can be cut together.
+                for items, times in cut(b"\n".join(texts), lang):
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(times), int))),
+                                                      pa.array(items), pa.array(times)], names=["lang", "item", "n"])
+            waiting.clear()
 
         held = 0
         for batch in batches:
@@ -95,15 +126,25 @@ def _edges(docs: DataFrame) -> DataFrame:
                 waiting.setdefault(lang, []).append(text.as_py())
                 held += len(waiting[lang][-1])
                 if held >= SLICE_BYTES:
-                    for one in list(waiting):
-                        yield from cut(one)
+                    yield from found()
                     held = 0
-        for one in list(waiting):
-            yield from cut(one)
+        yield from found()
 
     return (docs.where("text is not null")
             .select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
-            .mapInArrow(run, "lang string, edge binary, n long"))
+            .mapInArrow(run, f"lang string, item {kind}, n long"))
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bit table in which the pairs of words that occur ``least`` times are set."""
+    bit = F.pmod("item", F.lit(PAIR_BITS))
+    words = (_cut(docs, _pairs, "long").groupBy("item").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .groupBy(F.floor(bit / 32).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(item, {PAIR_BITS}) % 32 as int))")).alias("bits"))
+             .toPandas())
+    table = np.zeros(PAIR_BITS // 32, np.uint32)
+    table[words.word] = words.bits
+    return table
 
 
 def node_flows(edges: pa.Array, n: np.ndarray, least: int) -> Iterator[tuple[bytes, int, int, int]]:
@@ -157,19 +198,21 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     The phrase without words counts all words of a language. Edges are dealt by ranges, so
     that even those with the same beginning spread over tasks.
     """
+    frequent = frequent_pairs(docs, least)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = batch.column(0).to_pylist()
-            cuts = [0, *(i for i in range(1, len(lang)) if lang[i] != lang[i - 1]), len(lang)]
-            rows = [(lang[a], words.translate(_SHOWN)[:-1].decode("utf-8", "replace"), shortest, longest, n)
-                    for a, b in zip(cuts, cuts[1:], strict=False) if a < b
-                    for words, shortest, longest, n in node_flows(
-                        batch.column(1).slice(a, b - a), batch.column(2).slice(a, b - a).to_numpy(), least)]
+            rows = []
+            for lang in pc.unique(batch.column(0)).to_pylist():
+                own = batch.filter(pc.equal(batch.column(0), lang))
+                rows += [(lang, words.translate(_SHOWN)[:-1].decode("utf-8", "replace"), shortest, longest, n)
+                         for words, shortest, longest, n in node_flows(own.column(1), own.column(2).to_numpy(), least)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)] if rows else
                                              [pa.array([], t) for t in (pa.string(), pa.string(), *[pa.int64()] * 3)],
                                              names=["lang", "path", "shortest", "longest", "n"])
 
-    paths = (_edges(docs).repartitionByRange("lang", "edge").sortWithinPartitions("lang", "edge")
+    edges = _cut(docs, lambda text, lang: edges_of(text, lang, frequent), "binary")
+    paths = (edges.repartitionByRange("item").sortWithinPartitions("item")
              .mapInArrow(run, "lang string, path string, shortest long, longest long, n long"))
     return (paths.select("lang", "path", "n", F.explode(F.sequence("shortest", "longest")).alias("words"))
             .groupBy("lang", F.expr("substring_index(path, ' ', cast(words as int))").alias("phrase"),
