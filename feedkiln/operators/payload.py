@@ -14,9 +14,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkiln.session import stored
+
 PAYLOAD_TEXT = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
 PAYLOAD_VARIANT = "struct<rows: array<array<variant>>>"
 INTEGER_TEXT = r"^-?[0-9]+\z"
+PLAIN_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+ANY_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Two numbers of so many digits are never read as the same double, so these digits are the
+# shortest text of it.
+SAFE_DIGITS = 15
 
 # API column -> typed output column and type of the decoded report rows.
 DECODED = [
@@ -108,30 +115,50 @@ def plain_decimal(value: Column) -> Column:
     return shortest_plain(value)
 
 
+def _digits(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, r"^-?[0.]*", ""), F.lit("."), F.lit(""))
+
+
+def is_long_number(text: Column) -> Column:
+    """Whether the shortest decimal of a number can't be told from how it is written."""
+    short = text.rlike(PLAIN_NUMBER) & (F.length(_digits(text)) <= SAFE_DIGITS)
+    return text.rlike(ANY_NUMBER) & ~short
+
+
+def shortest_decimal(text: Column, any_long: bool = True) -> Column:
+    """The ``plain_decimal`` of a number given as text; other text becomes NULL.
+
+    Up to 15 digits lose their trailing zeros and nothing else. Only longer numbers and those
+    with an exponent need to be formatted anew; ``any_long`` says whether there may be any.
+    """
+    trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1")
+    whole = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).when(
+        trimmed.contains("."), trimmed).otherwise(F.concat(trimmed, F.lit(".0")))
+    short = F.when(_digits(text) == "", "0.0").otherwise(whole)
+    if not any_long:
+        return F.when(text.rlike(ANY_NUMBER), short)
+    return F.when(text.rlike(ANY_NUMBER) & ~is_long_number(text), short).otherwise(
+        plain_decimal(F.when(is_long_number(text), text.try_cast("double"))))
+
+
 def to_raw_text(rows: DataFrame, columns: Sequence[str], unit: Sequence[str]) -> DataFrame:
     """Write number columns as raw-table text, consistently within each load ``unit``.
 
     If every value of a column within the unit (a run) is written without point or
-    exponent, its digits are kept; otherwise every value becomes ``plain_decimal`` of its
-    double, so one run never mixes ``12`` and ``12.0``. The per-unit flags hold one row
-    per load unit (a handful of runs per load), so they are broadcast: shuffling the rows
-    by unit instead would put each whole run into a single task.
+    exponent, its digits are kept; otherwise every value becomes its ``shortest_decimal``, so
+    one run never mixes ``12`` and ``12.0``. What each unit needs is found first and stored,
+    one row per unit, so that the planner knows the size of this side of the join; only
+    columns with long numbers are formatted in Python.
     """
-    flags = rows.groupBy(*unit).agg(*[
-        F.bool_and(F.col(c).isNull() | F.col(c).rlike(INTEGER_TEXT)).alias(f"_int_{c}")
-        for c in columns])
-    joined = rows.join(F.broadcast(flags), list(unit))
-    out = []
-    for c in rows.columns:
-        if c in columns:
-            # Only values of runs that wrote a point reach the formatter; others pass NULL.
-            as_double = F.when(~F.col(f"_int_{c}"), F.col(c).try_cast("double"))
-            text = F.when(F.col(f"_int_{c}"), F.col(c)).otherwise(
-                F.coalesce(plain_decimal(as_double), F.col(c)))
-            out.append(text.alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+    flags = stored(rows.groupBy(*unit).agg(
+        *[F.bool_and(F.col(c).isNull() | F.col(c).rlike(INTEGER_TEXT)).alias(f"_int_{c}") for c in columns],
+        *[F.bool_or(is_long_number(F.col(c))).alias(f"_long_{c}") for c in columns]), "number-formats")
+    long = flags.agg(*[F.bool_or(F.col(f"_long_{c}") & ~F.col(f"_int_{c}")).alias(c) for c in columns]).first()
+    joined = rows.join(flags, list(unit))
+    return joined.select(*[
+        F.when(F.col(f"_int_{c}"), F.col(c)).otherwise(
+            F.coalesce(shortest_decimal(F.col(c), bool(long[c])), F.col(c))).alias(c)
+        if c in columns else F.col(c) for c in rows.columns])
 
 
 def _is_number(cell: Column) -> Column:

@@ -34,15 +34,16 @@ def _by_report(values: dict[str, Column]) -> Column:
                         F.col("report"))
 
 
-def _raw_text(column: str) -> Column:
+def _raw_text(column: str, any_long: bool) -> Column:
     """A record's value as raw-table text: strings and whole numbers as written, numbers
     with a point as their shortest decimal."""
     text = F.col("fields")[column]
     if column in TEXT_COLUMNS:
         return text
-    kind = F.schema_of_variant(F.try_variant_get("parsed", f"$.{column}", "variant"))
-    pointed = (kind != "STRING") & ~text.rlike(pl.INTEGER_TEXT)
-    return F.coalesce(pl.plain_decimal(F.when(pointed, text.try_cast("double"))), text)
+    # A string that looks like a number stands in quotes; only such values need a second look.
+    quoted = F.col("record").rlike(rf'"{column}"\s*:\s*"')
+    pointed = text.rlike(pl.ANY_NUMBER) & ~text.rlike(pl.INTEGER_TEXT) & ~quoted
+    return F.coalesce(pl.shortest_decimal(F.when(pointed, text), any_long), text)
 
 
 def ingest_landed(spark: SparkSession, landed: DataFrame, bases: dict[str, DataFrame],
@@ -59,21 +60,22 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, bases: dict[str, DataF
                         for r, cols in VIDEO_REPORT_COLUMNS.items()})
     fits = F.coalesce(F.size(F.array_except(F.map_keys("fields"), known)) == 0, F.lit(False))
     runs = rows.groupBy("report", "run_ts").agg(
-        F.bool_and(fits).alias("fits"), F.count("*").alias("n_rows")).withColumn(
+        F.bool_and(fits).alias("fits"), F.count("*").alias("n_rows"),
+        F.bool_or(F.exists(F.map_values("fields"), pl.is_long_number)).alias("long_numbers")).withColumn(
         "target_table", _by_report({r: F.lit(t) for r, t in vr.TARGETS.items()}))
     held = vr.loaded_stamps(bases, wh.ledger()).select(
         "target_table", F.col("s3_run_ts").alias("run_ts"), F.lit(True).alias("held"))
     status = F.when(F.col("held"), "skipped").when(F.col("fits"), "loaded").otherwise("rejected")
     path = os.path.join(warehouse_root, "_reports", f"load_id={load_id}")
     (runs.join(held, ["target_table", "run_ts"], "left")
-     .select("report", "run_ts", "target_table", status.alias("status"), "n_rows")
+     .select("report", "run_ts", "target_table", status.alias("status"), "n_rows", "long_numbers")
      .write.parquet(path))
     outcome = spark.read.schema(STATUS).parquet(path)
     loaded = outcome.where("status = 'loaded'")
+    any_long = not spark.read.parquet(path).where("status = 'loaded' and long_numbers").isEmpty()
     wanted = rows.join(loaded.select("report", "run_ts"), ["report", "run_ts"], "left_semi")
-    parsed = wanted.withColumn("parsed", F.try_parse_json("record"))
-    tables = {target: parsed.where(F.col("report") == report).select(
-        *[_raw_text(c).alias(c) for c in VIDEO_REPORT_COLUMNS[report]],
+    tables = {target: wanted.where(F.col("report") == report).select(
+        *[_raw_text(c, any_long).alias(c) for c in VIDEO_REPORT_COLUMNS[report]],
         F.col("run_ts").alias("s3_run_ts"), F.lit(loaded_at).alias("wh_loaded_at"))
         for report, target in vr.TARGETS.items()}
     wh.append(tables, loaded.select(

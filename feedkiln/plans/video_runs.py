@@ -259,7 +259,8 @@ def land_reports(spark: SparkSession, responses: DataFrame, seeds: DataFrame, ro
         typed = rows.select("run_ts", "video_id", *[
             pl.numeric_value(F.col(c), LANDED[c].dataType.simpleString()).alias(c)
             if c not in ("day", "deviceType") else F.col(c) for c in cols])
-        landing.write_run_partition(typed, root, source, report_name)
+        landing.write_run_partition(typed, root, source, report_name,
+                                    stamps=requested.where(F.col("report") == report_name).select("run_ts"))
     return read_landed(spark, root, source)
 
 
@@ -288,15 +289,15 @@ def write_run_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row per run folder with its files, rows and the columns its files hold."""
     root = new_work_dir(spark, "runs")
     responses = _responses(spark, tables_dir)
-    for report_name in TARGETS:
-        cols = [c for c in VIDEO_REPORT_COLUMNS[report_name] if c != "video_id"]
-        rows = pl.payload_rows(responses.where(F.col("report") == report_name), cols,
-                               ("run_ts", "video_id"))
-        landing.write_run_partition(rows, root, VIDEO_SOURCE, report_name)
     parts = []
     for report_name in TARGETS:
-        df = spark.read.parquet(landing.report_root(root, VIDEO_SOURCE, report_name))
-        business = sorted(c for c in df.columns if c != "run_ts")
+        business = sorted(VIDEO_REPORT_COLUMNS[report_name])
+        own = responses.where(F.col("report") == report_name)
+        rows = pl.payload_rows(own, [c for c in business if c != "video_id"], ("run_ts", "video_id"))
+        landing.write_run_partition(rows.select("run_ts", *business), root, VIDEO_SOURCE, report_name,
+                                    stamps=own.select("run_ts"))
+        df = read_or_empty(spark, landing.report_root(root, VIDEO_SOURCE, report_name),
+                           StructType([StructField(c, StringType()) for c in [*business, "run_ts"]]))
         parts.append(df.select(
             F.lit(VIDEO_SOURCE).alias("source"), F.lit(report_name).alias("report"),
             F.col("run_ts").cast("string").alias("run_stamp"),

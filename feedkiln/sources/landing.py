@@ -8,6 +8,7 @@ the next job replaces. Landed runs are immutable.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Sequence
@@ -15,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedkiln.functions.stamps import parse_run_key, stamp_to_ts
 from feedkiln.operators.lineage import tag_and_order_columns, union_reports
+from feedkiln.operators.payload import plain_decimal
 from feedkiln.registry import VIDEO_REPORTS, VIDEO_SOURCE
 from feedkiln.session import stored
 from feedkiln.sources.warehouse import read_or_empty
@@ -26,6 +28,8 @@ from feedkiln.sources.warehouse import read_or_empty
 RUN_OBJECT = (r"^raw/source=([^/]+)/report=([^/]+)/run_ts=([^/]*)/([^/]+)$")
 # Folder of the records of landed runs, hidden from readers of the run folders.
 RECORDS = "_landed"
+# Column of the records that holds the schema of a run's files.
+SCHEMA = "file_schema"
 # URI scheme and authority, e.g. "file:", "file://", "s3a://bucket".
 SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
@@ -46,20 +50,25 @@ def run_folder(root: str, source: str, report: str, stamp: str,
 
 
 def write_run_partition(df: DataFrame, root: str, source: str, report: str,
-                        stamp_col: str = "run_ts", version: str | None = None) -> None:
+                        stamp_col: str = "run_ts", version: str | None = None,
+                        stamps: DataFrame | None = None) -> None:
     """Write a report's rows as one partition per run stamp, columns ordered by name.
 
     Landed runs are left as they are, so a rerun of the landing job adds only new runs and
     those that an earlier job left half-written. A string ``version`` is appended to the
     source folder name (``source=<source>_<version>``); any other value is left out.
+    ``stamps`` lists the runs where that is cheaper than computing the rows for it; those
+    without rows are landed as well and stay empty.
     """
     target = report_root(root, source, report, version)
-    fresh = df.join(landed_runs(df.sparkSession, target, stamp_col), stamp_col, "left_anti")
-    stamps = stored(fresh.select(stamp_col).distinct(), "landed-stamps")
+    landed = landed_runs(df.sparkSession, target, stamp_col)
+    fresh = df.join(landed, stamp_col, "left_anti")
+    new = (df if stamps is None else stamps).select(stamp_col).distinct().join(landed, stamp_col, "left_anti")
+    records = stored(new.withColumn(SCHEMA, F.lit(df.drop(stamp_col).schema.json())), "landed-stamps")
     (tag_and_order_columns(fresh, stamp_col).sortWithinPartitions(stamp_col)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(stamp_col).parquet(target))
-    stamps.coalesce(1).write.mode("append").parquet(os.path.join(target, RECORDS))
+    records.coalesce(1).write.mode("append").parquet(os.path.join(target, RECORDS))
 
 
 def landed_runs(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
@@ -125,21 +134,41 @@ def list_runs(objects: DataFrame, source: str = VIDEO_SOURCE,
         .alias("total_bytes"))
 
 
+def run_schemas(spark: SparkSession, root: str, runs: DataFrame, source: str = VIDEO_SOURCE
+                ) -> dict[tuple[str, str], list[str]]:
+    """(report, schema of the files) -> stamps, for the landed ones among ``runs``.
+
+    Schemas come from the landing records, so no file is opened. What is gathered is a
+    manifest with one stamp per run.
+    """
+    found = {}
+    for report in [r["report"] for r in runs.select("report").distinct().collect()]:
+        records = read_or_empty(spark, os.path.join(report_root(root, source, report), RECORDS),
+                                f"run_ts string, {SCHEMA} string")
+        wanted = runs.where(F.col("report") == report).select("run_ts")
+        for row in (records.join(wanted, "run_ts", "left_semi").groupBy(SCHEMA)
+                    .agg(F.sort_array(F.collect_set("run_ts")).alias("stamps")).collect()):
+            found[report, row[SCHEMA]] = row["stamps"]
+    return found
+
+
 def scan_parquet_runs(spark: SparkSession, root: str, runs: DataFrame,
                       source: str = VIDEO_SOURCE) -> DataFrame:
-    """Read the landed files of ``runs`` (report, run_ts stamp), each run with its own
-    inferred schema, as text columns plus report and run_ts.
+    """Read the landed files of ``runs`` (report, run_ts stamp), each run with the schema it
+    was written with, as text columns plus report and run_ts.
 
-    Types are inferred per run, so a column can be integer in one run and floating point
-    in the next; casting each run to text before the union keeps both. ``runs`` is a
-    manifest of run folders (a handful per load), collected to the driver.
+    Types are inferred per run, so a column can be integer in one run and floating point in
+    the next; runs of equal schema are scanned together, so there are as many scans as
+    schemas. Floating-point numbers are written as by the run loader (``plain_decimal``).
     """
     parts = []
-    for r in runs.select("report", "run_ts").distinct().orderBy("report", "run_ts").collect():
-        df = spark.read.parquet(run_folder(root, source, r["report"], r["run_ts"]))
-        parts.append(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-                     .withColumn("report", F.lit(r["report"]))
-                     .withColumn("run_ts", F.lit(r["run_ts"])))
+    for (report, schema), stamps in sorted(run_schemas(spark, root, runs, source).items()):
+        columns = StructType.fromJson(json.loads(schema))
+        files = (spark.read.schema(StructType([*columns.fields, StructField("run_ts", StringType())]))
+                 .parquet(report_root(root, source, report)).where(F.col("run_ts").isin(stamps)))
+        parts.append(files.select(
+            *[(plain_decimal(F.col(f.name)) if f.dataType == DoubleType() else F.col(f.name).cast("string"))
+              .alias(f.name) for f in columns.fields], F.lit(report).alias("report"), "run_ts"))
     if not parts:
         return spark.createDataFrame([], "report string, run_ts string")
     return union_reports(parts)

@@ -11,14 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``file_glob``,
-    processed oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def table_stream(spark: SparkSession, source: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet table at ``source``, oldest files first.
+
+    The table may be a single file or a folder of part files, to which more may be added.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Streams take single files only by pattern; a name in braces matches just itself.
+    folder, name = os.path.split(source.rstrip("/"))
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def start(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None) -> StreamingQuery:

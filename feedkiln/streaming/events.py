@@ -20,7 +20,8 @@ from pyspark.sql.types import LongType, StructType
 from feedkiln.operators import rollup
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import child, file_stream, overwrite_partitions, start
+from feedkiln.streaming.common import child, overwrite_partitions, start, table_stream
+from feedkiln.tables import table_path
 
 DAILY_KEYS = ["video_id", "day"]
 VERSIONS = "day date, version bigint"
@@ -49,10 +50,10 @@ def read_report(spark: SparkSession, state_root: str, schema: StructType) -> Dat
     return report.join(current, ["day", "version"], "left_semi").select(*schema.names)
 
 
-def _report_query(spark: SparkSession, source_dir: str, state_root: str, kind: str,
-                  file_glob: str, max_files_per_trigger: int | None, every: str | None):
+def _report_query(spark: SparkSession, source: str, state_root: str, kind: str,
+                  max_files_per_trigger: int | None, every: str | None):
     code, report = KINDS[kind]
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    schema = spark.read.parquet(source).schema
     coded_schema = code(spark.createDataFrame([], schema)).schema
     report_schema = report(spark.createDataFrame([], coded_schema)).schema
     log, versions = child(state_root, "events"), child(state_root, "versions")
@@ -76,36 +77,35 @@ def _report_query(spark: SparkSession, source_dir: str, state_root: str, kind: s
         (spark.createDataFrame([(day,) for day in days], "day date").coalesce(1)
          .write.mode("overwrite").parquet(child(versions, f"version={batch_id}")))
 
-    events = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    events = table_stream(spark, source, schema, max_files_per_trigger)
     return start(events, apply, child(state_root, "checkpoint"), every), report_schema
 
 
-def start_report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
-                        every: str = "5 minutes", file_glob: str = "view_events.parquet",
+def start_report_stream(spark: SparkSession, source: str, state_root: str, kind: str,
+                        every: str = "5 minutes",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the ``kind`` report current, processing new files every ``every``.
+    """Keep the ``kind`` report current with the event table at ``source`` (a file, or a
+    folder to which files are added), processing new files every ``every``.
 
     ``read_report`` reads it at any time."""
-    query, _ = _report_query(spark, source_dir, state_root, kind, file_glob,
-                             max_files_per_trigger, every)
+    query, _ = _report_query(spark, source, state_root, kind, max_files_per_trigger, every)
     return query
 
 
-def report_stream(spark: SparkSession, source_dir: str, state_root: str, kind: str,
-                  file_glob: str = "view_events.parquet",
+def report_stream(spark: SparkSession, source: str, state_root: str, kind: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ``kind`` ('daily' or 'device') report stream until caught up; return the
     report table."""
-    query, schema = _report_query(spark, source_dir, state_root, kind, file_glob,
-                                  max_files_per_trigger, None)
+    query, schema = _report_query(spark, source, state_root, kind, max_files_per_trigger, None)
     query.awaitTermination()
     return read_report(spark, state_root, schema)
 
 
 def stream_report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_stream(spark, tables_dir, new_work_dir(spark, "stream-report-daily"), "daily")
+    return report_stream(spark, table_path(tables_dir, "view_events"),
+                         new_work_dir(spark, "stream-report-daily"), "daily")
 
 
 def stream_report_daily_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_stream(spark, tables_dir, new_work_dir(spark, "stream-report-device"),
-                         "device")
+    return report_stream(spark, table_path(tables_dir, "view_events"),
+                         new_work_dir(spark, "stream-report-device"), "device")

@@ -19,16 +19,15 @@ from feedkiln.functions.filenames import parse_report_filename
 from feedkiln.plans import sales_files as sf
 from feedkiln.session import new_work_dir
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import child, file_stream, start, utc_now
-from feedkiln.tables import read_table
+from feedkiln.streaming.common import child, start, table_stream, utc_now
+from feedkiln.tables import read_table, table_path
 
 REPORT = "Fee-Earnings"
 
 
-def _report_files_query(spark: SparkSession, source_dir: str, read_lines: Callable[[], DataFrame],
-                        state_root: str, file_glob: str, max_files_per_trigger: int | None,
-                        every: str | None):
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+def _report_files_query(spark: SparkSession, source: str, read_lines: Callable[[], DataFrame],
+                        state_root: str, max_files_per_trigger: int | None, every: str | None):
+    schema = spark.read.parquet(source).schema
     retry_path, warehouse = child(state_root, "retry"), child(state_root, "warehouse")
     retry_schema = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 
@@ -48,32 +47,31 @@ def _report_files_query(spark: SparkSession, source_dir: str, read_lines: Callab
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("long")).write
          .mode("overwrite").parquet(child(retry_path, f"batch_id={batch_id}")))
 
-    stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    stream = table_stream(spark, source, schema, max_files_per_trigger)
     return start(stream, apply, child(state_root, "checkpoint"), every), warehouse
 
 
-def start_report_files_stream(spark: SparkSession, source_dir: str,
+def start_report_files_stream(spark: SparkSession, source: str,
                               read_lines: Callable[[], DataFrame], state_root: str, every: str = "5 minutes",
-                              file_glob: str = "report_files.parquet",
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep loading commission files as they are listed, checking every ``every``.
+    """Keep loading commission files as they are added to the listing at ``source``, checking
+    every ``every``.
 
     ``read_lines`` returns the lines landed so far; every batch calls it anew."""
-    query, _ = _report_files_query(spark, source_dir, read_lines, state_root, file_glob,
-                                   max_files_per_trigger, every)
+    query, _ = _report_files_query(spark, source, read_lines, state_root, max_files_per_trigger, every)
     return query
 
 
-def report_files_stream(spark: SparkSession, source_dir: str, read_lines: Callable[[], DataFrame],
-                        state_root: str, file_glob: str = "report_files.parquet",
+def report_files_stream(spark: SparkSession, source: str, read_lines: Callable[[], DataFrame],
+                        state_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run until caught up; return the rows appended to the raw commissions table."""
-    query, warehouse = _report_files_query(spark, source_dir, read_lines, state_root, file_glob,
+    query, warehouse = _report_files_query(spark, source, read_lines, state_root,
                                            max_files_per_trigger, None)
     query.awaitTermination()
     return sf.read_raw_sales(spark, warehouse, "commissions")
 
 
 def stream_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_files_stream(spark, tables_dir, lambda: read_table(spark, tables_dir, "report_lines"),
-                               new_work_dir(spark, "stream-report-files"))
+    return report_files_stream(spark, table_path(tables_dir, "report_files"),
+                               lambda: read_table(spark, tables_dir, "report_lines"), new_work_dir(spark, "stream-report-files"))

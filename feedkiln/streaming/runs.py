@@ -23,8 +23,8 @@ from feedkiln.plans import video_runs as vr
 from feedkiln.session import new_work_dir
 from feedkiln.sources import landing
 from feedkiln.sources.warehouse import read_or_empty
-from feedkiln.streaming.common import child, file_stream, overwrite_partitions, start, utc_now
-from feedkiln.tables import read_table
+from feedkiln.streaming.common import child, overwrite_partitions, start, table_stream, utc_now
+from feedkiln.tables import read_table, table_path
 
 REPORT = "report-timebased"
 TARGET = "video_daily_raw"
@@ -40,10 +40,10 @@ def _complete_runs(buffer: DataFrame, newest_run: str, quiet_for: dt.timedelta,
                       (F.col("last_fetch") < newest_fetch - F.lit(quiet_for))).select("run_ts")
 
 
-def _landed_runs_query(spark: SparkSession, source_dir: str, base: DataFrame, state_root: str,
-                       file_glob: str, quiet_for: dt.timedelta,
+def _landed_runs_query(spark: SparkSession, source: str, base: DataFrame, state_root: str,
+                       quiet_for: dt.timedelta,
                        max_files_per_trigger: int | None, every: str | None):
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    schema = spark.read.parquet(source).schema
     buffer_path, warehouse = child(state_root, "responses"), child(state_root, "warehouse")
 
     def load_complete(exhausted: bool, arrived: tuple[str, ...] = ()) -> None:
@@ -73,35 +73,34 @@ def _landed_runs_query(spark: SparkSession, source_dir: str, base: DataFrame, st
         arrived = responses.select("run_ts").distinct().collect()
         load_complete(exhausted=False, arrived=tuple(r["run_ts"] for r in arrived))
 
-    stream = file_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    stream = table_stream(spark, source, schema, max_files_per_trigger)
     query = start(stream, apply, child(state_root, "checkpoint"), every)
     return query, load_complete, warehouse
 
 
-def start_landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame,
+def start_landed_runs_stream(spark: SparkSession, source: str, base: DataFrame,
                              state_root: str, every: str = "5 minutes",
-                             file_glob: str = "api_responses.parquet",
                              quiet_for: dt.timedelta = dt.timedelta(hours=1),
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep loading complete runs as responses arrive, checking every ``every``."""
-    query, _, _ = _landed_runs_query(spark, source_dir, base, state_root, file_glob,
-                                     quiet_for, max_files_per_trigger, every)
+    """Keep loading complete runs as files of responses are added to the table at ``source``,
+    checking every ``every``."""
+    query, _, _ = _landed_runs_query(spark, source, base, state_root, quiet_for,
+                                     max_files_per_trigger, every)
     return query
 
 
-def landed_runs_stream(spark: SparkSession, source_dir: str, base: DataFrame, state_root: str,
-                       file_glob: str = "api_responses.parquet",
+def landed_runs_stream(spark: SparkSession, source: str, base: DataFrame, state_root: str,
                        quiet_for: dt.timedelta = dt.timedelta(hours=1),
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run until caught up, flush the runs left open by the end of input, and return the
     rows appended to the raw table."""
     query, load_complete, warehouse = _landed_runs_query(
-        spark, source_dir, base, state_root, file_glob, quiet_for, max_files_per_trigger, None)
+        spark, source, base, state_root, quiet_for, max_files_per_trigger, None)
     query.awaitTermination()
     load_complete(exhausted=True)
     return vr.read_appended_runs(spark, warehouse, TARGET)
 
 
 def stream_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_runs_stream(spark, tables_dir, read_table(spark, tables_dir, TARGET),
-                              new_work_dir(spark, "stream-landed-runs"))
+    return landed_runs_stream(spark, table_path(tables_dir, "api_responses"),
+                              read_table(spark, tables_dir, TARGET), new_work_dir(spark, "stream-landed-runs"))

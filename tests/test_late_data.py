@@ -19,7 +19,7 @@ from feedkiln.sources.fetch import fetch_reports, report_requests
 from feedkiln.streaming import events as se
 from feedkiln.streaming import files as sfs
 from feedkiln.streaming import runs
-from feedkiln.tables import read_table
+from feedkiln.tables import read_table, table_path
 
 UTC = dt.UTC
 
@@ -37,7 +37,7 @@ def test_events_count_however_late_and_once(spark):
     day = dt.datetime(2024, 2, 20, 20, tzinfo=UTC)
     for event_id, late in ((1, 0), (2, 10), (1, 0), (3, 10)):
         _event(spark, source, event_id, day - dt.timedelta(late), day - dt.timedelta(late))
-        report = se.report_stream(spark, source, state, "daily", file_glob="*.parquet")
+        report = se.report_stream(spark, source, state, "daily")
     assert {(r.day.day, r.views, r.minutes_watched) for r in report.collect()} == {(20, 1, 1), (10, 2, 2)}
     # A stop after the new version of a day was written, but before its record: made up by
     # a version folder that no record names.
@@ -59,8 +59,7 @@ def test_file_stream_reads_lines_that_land_later(spark):
             files.where(part).coalesce(1).write.mode("append").parquet(source)
             if query is None:
                 query = sfs.start_report_files_stream(
-                    spark, source, lambda: spark.read.parquet(landed), state, every="1 second",
-                    file_glob="*.parquet")
+                    spark, source, lambda: spark.read.parquet(landed), state, every="1 second")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -156,8 +155,7 @@ def test_late_responses_replace_their_run(spark, tmp_path):
             [(run, "report-timebased", video, dt.datetime(2024, 4, 1), payload)],
             "run_ts string, report string, video_id string, fetched_at timestamp, payload string"
         ).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-        table = runs.landed_runs_stream(spark, str(tmp_path / "in"), base, str(tmp_path / "state"),
-                                        file_glob="*.parquet")
+        table = runs.landed_runs_stream(spark, str(tmp_path / "in"), base, str(tmp_path / "state"))
         return sorted((r["video_id"], r["views"]) for r in table.collect())
 
     assert load("20240401000000", "v1", 1) == [("v1", "1")]

@@ -5,6 +5,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedkiln.functions.filenames import parse_report_filename
 from feedkiln.operators.latest import latest_per_key
@@ -104,7 +105,6 @@ def python_plain(x):
                           st.integers(min_value=0, max_value=10**9).map(float)),
                 min_size=1, max_size=200))
 def test_plain_decimal_is_shortest_round_trip(spark, values):
-    from pyspark.sql import functions as F
     from feedkiln.operators.payload import plain_decimal
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
@@ -112,9 +112,24 @@ def test_plain_decimal_is_shortest_round_trip(spark, values):
 
 
 def test_plain_decimal_extremes(spark):
-    from pyspark.sql import functions as F
     from feedkiln.operators.payload import plain_decimal
     values = [1.5e-151, 2.5e30, 5.960464477539063e-08, -0.0, None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
     assert got == [python_plain(v) for v in values[:4]] + [None]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(
+    st.from_regex(r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]{1,18})?\Z"), st.from_regex(r"\A-?[0-9]\.[0-9]{1,17}[eE]-?[0-9]{1,2}\Z"),
+    st.sampled_from(["-0", "0.000", "12.50", "100", "-0.00001", "N/A", "", "5.9604644775390625E-8"])), min_size=40, max_size=80))
+def test_shortest_decimal_of_text_equals_that_of_its_value(spark, values):
+    from feedkiln.operators import payload as pl
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    value = F.when(F.col("v").rlike(pl.ANY_NUMBER), F.col("v").try_cast("double"))
+    long = pl.is_long_number(F.col("v"))
+    found = df.select("v", pl.plain_decimal(value), pl.shortest_decimal(F.col("v")),
+                      F.when(~long, pl.shortest_decimal(F.col("v"), any_long=False)), long).collect()
+    for text, want, got, native, is_long in found:
+        assert got == want, text
+        assert is_long or native == want, text

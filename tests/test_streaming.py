@@ -11,7 +11,7 @@ from feedkiln.plans import video_runs as vr
 from feedkiln.streaming import events as se
 from feedkiln.streaming import files as sfs
 from feedkiln.streaming import runs as sr
-from feedkiln.tables import read_table
+from feedkiln.tables import read_table, table_path
 
 
 def ddl(df):
@@ -56,11 +56,11 @@ def test_restart_counts_no_event_twice(spark):
         files += [os.path.join(p, f) for f in sorted(os.listdir(p)) if f.endswith(".parquet")]
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(source, f"events-{i}.parquet"))
-    se.report_stream(spark, source, state, "daily", file_glob="events-*.parquet",
+    se.report_stream(spark, source, state, "daily",
                      max_files_per_trigger=1)
     for i, f in enumerate(files[2:], start=2):
         os.link(f, os.path.join(source, f"events-{i}.parquet"))
-    resumed = se.report_stream(spark, source, state, "daily", file_glob="events-*.parquet",
+    resumed = se.report_stream(spark, source, state, "daily",
                                max_files_per_trigger=1)
     assert_matches_sql(resumed, reference_sql("report_daily"), folder)
 
@@ -83,10 +83,24 @@ def test_report_files_stream_equals_batch_loader(spark):
 def test_continuous_report_stream(spark):
     folder = tables_dir("sf0.001")
     state = tempfile.mkdtemp(prefix="state-")
-    query = se.start_report_stream(spark, folder, state, "device", every="1 second")
+    query = se.start_report_stream(spark, table_path(folder, "view_events"), state, "device", every="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     report = se.read_report(spark, state, ev.report_daily_device(spark, folder).schema)
     assert_matches_sql(report, reference_sql("report_daily_device"), folder)
+
+
+@pytest.mark.parametrize("stream, batch, table, drop", [
+    (se.stream_report_daily, ev.report_daily, "view_events", []),
+    (se.stream_report_daily_device, ev.report_daily_device, "view_events", []),
+    (sr.stream_landed_runs, vr.ingest_daily_runs, "api_responses", ["wh_loaded_at"]),
+    (sfs.stream_report_files, sf.ingest_commission_files, "report_files", ["wh_loaded_at"])])
+def test_streams_read_tables_of_several_part_files(spark, tmp_path, stream, batch, table, drop):
+    folder = tables_dir("sf0.001")
+    for name in os.listdir(folder):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(folder, name), tmp_path / name)
+    spark.read.parquet(f"{folder}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert spark_rows(stream(spark, str(tmp_path)).drop(*drop)) == spark_rows(batch(spark, folder).drop(*drop))
