@@ -6,9 +6,7 @@ file of year Y with refresh date R first deletes the year's rows with an older r
 or after R remains. Newer replaces; equal or older changes nothing; other years are
 untouched.
 
-The single-load functions mirror one scheduled load. ``apply_snapshot_loads`` applies
-one file to each of many (account, year) groups at once, which is how a replay of many
-accounts runs as a few Spark jobs instead of one job per file.
+These functions mirror one scheduled load.
 """
 
 from __future__ import annotations
@@ -79,40 +77,3 @@ def replace_year_snapshot(target: DataFrame, incoming: DataFrame, date_col: str,
         F.lit(source_path).alias("source_csv"),
         F.lit(refresh_date).alias("refresh_date"))
     return kept.unionByName(gated, allowMissingColumns=True)
-
-
-def apply_snapshot_loads(held: DataFrame, files: DataFrame, file_rows: DataFrame,
-                         keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply at most one file per group of ``keys`` (e.g. account and event year).
-
-    ``held``: current rows with ``keys`` and ``refresh_date``. ``files``: one row per group
-    with ``file_path``, ``refresh_date`` and ``n_rows``. ``file_rows``: the files' rows,
-    keyed by ``file_path``, in the table's columns. Returns the new rows and one decision
-    per file (inserted, replaced or ignored) with the rows the group holds afterwards.
-    The per-group statistics are computed from the held rows of touched groups only, and
-    the file table, one row per group, is the small side of every join.
-    """
-    incoming = files.select(*keys, F.col("refresh_date").alias("_new_refresh"))
-    touched = held.join(incoming, keys)
-    stats = touched.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_before"),
-        F.count_if(F.col("refresh_date") < F.col("_new_refresh")).alias("n_deleted"),
-        F.max(F.when(~F.coalesce(F.col("refresh_date") < F.col("_new_refresh"), F.lit(False)),
-                     F.col("refresh_date"))).alias("_remaining_latest"))
-    judged = files.join(stats, keys, "left").fillna(0, ["n_before", "n_deleted"])
-    insert = (F.col("_remaining_latest").isNull() |
-              (F.col("refresh_date") > F.col("_remaining_latest")))
-    judged = judged.withColumn("_insert", insert).withColumn(
-        "decision",
-        F.when(F.col("_insert") & (F.col("n_deleted") > 0), "replaced")
-         .when(F.col("_insert"), "inserted").otherwise("ignored")).withColumn(
-        "rows_after", (F.col("n_before") - F.col("n_deleted") +
-                       F.when(F.col("_insert"), F.col("n_rows")).otherwise(0)).cast("bigint"))
-    kept = (held.join(incoming, keys, "left")
-                .where(~F.coalesce(F.col("refresh_date") < F.col("_new_refresh"), F.lit(False)))
-                .drop("_new_refresh"))
-    inserted = file_rows.join(judged.where("_insert").select("file_path"), "file_path",
-                              "left_semi")
-    new_held = kept.unionByName(inserted.select(*held.columns))
-    decisions = judged.drop("_insert", "_remaining_latest")
-    return new_held, decisions

@@ -8,7 +8,6 @@ aggregation over the lines (see ``file_summary``); only winning files' lines are
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
                                StructType, TimestampType)
 
 from feedkiln.operators import report_files as rf
-from feedkiln.operators.snapshot import apply_snapshot_loads
 from feedkiln.registry import FILE_REPORTS, FileReport
 from feedkiln.session import new_work_dir, stored
 from feedkiln.sources.warehouse import LOAD_COLUMN, Warehouse, new_load_id
@@ -114,7 +112,8 @@ def backfill_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame,
                      .where(newer).drop("held_refresh"), "winners")
     rows = snapshot_rows(lines, winners, report, loaded_at)
     store.append({report.target_table: rows},
-                 winners.select(*[f.name for f in SNAPSHOT_LEDGER.fields]), new_load_id(loaded_at))
+                 winners.select(*[f.name for f in SNAPSHOT_LEDGER.fields]), new_load_id(loaded_at),
+                 partition_by=["event_year"])
     return read_snapshot(spark, path, report)
 
 
@@ -157,59 +156,52 @@ def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                .orderBy("event_year", "table_name"))
 
 
-def replay_loads(spark: SparkSession, listing: DataFrame, lines: DataFrame, report: FileReport,
-                 work_dir: str, loaded_at: dt.datetime = ETL_LOADED_AT
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Apply eligible files one at a time per (account, year) in arrival order.
+def decide_loads(files: DataFrame) -> DataFrame:
+    """What scheduled loads do with ``files`` (see ``eligible_files``), one at a time in order
+    of arrival: one row per file with ``decision`` (inserted, replaced or ignored),
+    ``rows_after`` (what its account and year hold then) and ``held`` (whether its rows are
+    there in the end).
 
-    Loads of different accounts or years do not interact, so the k-th arriving file of
-    every (account, year) is applied in the same step ("wave"); the table is written
-    after each wave, which also cuts the plan's lineage. Returns the final table and one
-    decision per applied file.
+    A file with a newer refresh than its year holds replaces it; a year without rows takes
+    any file. The rule needs a file's number of rows, not the rows themselves: the files of
+    one account and year, a few values each, are gathered in one row.
     """
-    files = eligible_files(listing, lines, report)
-    arrival = [F.col("modified_at").asc(), F.col("file_path").asc()]
-    files = (files.withColumn("arrival_rank", F.row_number().over(
-                 Window.partitionBy("folder").orderBy(*arrival)).cast("int"))
-                  .withColumn("wave", F.row_number().over(
-                      Window.partitionBy(*GROUP).orderBy(*arrival))))
-    files_path = os.path.join(work_dir, "files")
-    files.write.parquet(files_path)
-    files = spark.read.parquet(files_path)
-    n_waves = files.agg(F.max("wave")).first()[0] or 0
-    columns = snapshot_columns(report)
-    held = spark.createDataFrame([], snapshot_rows(lines, files, report,
-                                                   loaded_at).schema).select(*columns)
-    decisions = []
-    for k in range(1, n_waves + 1):
-        wave = files.where(F.col("wave") == k)
-        rows = snapshot_rows(lines, wave, report, loaded_at).withColumn(
-            "file_path", F.col("source_csv"))
-        new_held, decided = apply_snapshot_loads(held, wave, rows, GROUP)
-        table_path = os.path.join(work_dir, f"table/v={k}")
-        new_held.select(*columns).write.partitionBy("event_year").parquet(table_path)
-        decided.select("folder", "file_path", "arrival_rank", "event_year", "refresh_date",
-                       "decision", "rows_after").write.parquet(
-            os.path.join(work_dir, f"decisions/wave={k}"))
-        held = spark.read.parquet(table_path).select(*columns)
-    decisions_df = (spark.read.parquet(os.path.join(work_dir, "decisions"))
-                    .drop("wave") if n_waves else None)
-    return held, decisions_df
+    arrival = Window.partitionBy("folder").orderBy("modified_at", "file_path")
+    fields = ("modified_at", "file_path", "refresh_date", "n_rows", "arrival_rank")
+    years = (files.withColumn("arrival_rank", F.row_number().over(arrival).cast("int"))
+             .groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("files")))
+    log = "array<struct<decision: string, rows_after: bigint>>"
+    state = f"struct<path: string, refresh: date, n: bigint, log: {log}>"
+    step = "cast(struct({0}, concat(held.log, cast(array(struct({1}, {2})) as " + log + "))) as " + state + ")"
+    replayed = years.withColumn("end", F.expr(f"""aggregate(files,
+        cast(struct(null, null, 0, array()) as {state}),
+        (held, file) -> if(held.n > 0 and held.refresh >= file.refresh_date,
+            {step.format("held.path, held.refresh, held.n", "'ignored'", "held.n")},
+            {step.format("file.file_path, file.refresh_date, file.n_rows",
+                         "if(held.n > 0, 'replaced', 'inserted')", "file.n_rows")}))"""))
+    each = replayed.select(*GROUP, "end", F.posexplode("files").alias("at", "file"))
+    own = F.col("end.log")[F.col("at")]
+    return each.select("folder", "file.file_path", "file.arrival_rank", "event_year", "file.refresh_date",
+                       own["decision"].alias("decision"), own["rows_after"].alias("rows_after"),
+                       ((F.col("end.path") == F.col("file.file_path")) & (F.col("end.n") > 0)).alias("held"))
+
+
+def _commission_loads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    listing, lines = _inputs(spark, tables_dir)
+    return decide_loads(eligible_files(listing, lines, FILE_REPORTS["Fee-Earnings"])), lines
 
 
 def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listing, lines = _inputs(spark, tables_dir)
-    held, _ = replay_loads(spark, listing, lines, FILE_REPORTS["Fee-Earnings"],
-                           new_work_dir(spark, "replay-commissions"))
-    return held
+    """The commissions table after all scheduled loads; only lines that it holds are bound."""
+    decided, lines = _commission_loads(spark, tables_dir)
+    held = stored(decided.where("held"), "held-files")
+    return snapshot_rows(lines, held, FILE_REPORTS["Fee-Earnings"], ETL_LOADED_AT).select(
+        *snapshot_columns(FILE_REPORTS["Fee-Earnings"]))
 
 
 def snapshot_load_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listing, lines = _inputs(spark, tables_dir)
-    _, decisions = replay_loads(spark, listing, lines, FILE_REPORTS["Fee-Earnings"],
-                                new_work_dir(spark, "replay-commissions"))
-    return decisions.select("folder", "file_path", "arrival_rank", "event_year",
-                            "refresh_date", "decision", "rows_after")
+    """What each scheduled load of a commission file did, and the rows its year held then."""
+    return _commission_loads(spark, tables_dir)[0].drop("held")
 
 
 def load_mode_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

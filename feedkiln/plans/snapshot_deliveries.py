@@ -75,7 +75,8 @@ def load_delivery(spark: SparkSession, files: DataFrame, lines: DataFrame, repor
             *GROUP, F.col("held.source_csv").alias("file_path"), "held.refresh_date")
         records = new.select("file_path", *GROUP).join(after, GROUP).select(
             *GROUP, "file_path", F.lit(number).alias("delivery"), "held")
-        store.append({report.target_table: snapshot_rows(lines, winners, report, loaded_at)}, records, load_id)
+        store.append({report.target_table: snapshot_rows(lines, winners, report, loaded_at)}, records, load_id,
+                     partition_by=["event_year"])
     return read_delivered(spark, path, report)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,15 @@ class Warehouse:
         rows = data.join(committed, LOAD_COLUMN, "left_semi")
         return rows if keep_load else rows.drop(LOAD_COLUMN)
 
-    def append(self, rows: dict[str, DataFrame], records: DataFrame, load_id: str) -> None:
-        """Write each table's rows, then the load's records: the records are the commit."""
+    def append(self, rows: dict[str, DataFrame], records: DataFrame, load_id: str,
+               partition_by: Sequence[str] = ()) -> None:
+        """Write each table's rows, then the load's records: the records are the commit.
+
+        Each load may be partitioned further, so that readers open only the folders they need.
+        """
         for table, df in rows.items():
             (df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("append")
-               .partitionBy(LOAD_COLUMN).parquet(self.table_path(table)))
+               .partitionBy(LOAD_COLUMN, *partition_by).parquet(self.table_path(table)))
         # One small file per load, so the commit record lands as a single object.
         (records.coalesce(1).withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("append")
                 .parquet(os.path.join(self.root, COMMITS)))
