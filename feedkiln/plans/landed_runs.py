@@ -63,7 +63,7 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, bases: dict[str, DataF
         F.bool_and(fits).alias("fits"), F.count("*").alias("n_rows"),
         F.bool_or(F.exists(F.map_values("fields"), pl.is_long_number)).alias("long_numbers")).withColumn(
         "target_table", _by_report({r: F.lit(t) for r, t in vr.TARGETS.items()}))
-    held = vr.loaded_stamps(bases, wh.ledger()).select(
+    held = vr.held_stamps(spark, warehouse_root, bases, wh.ledger()).select(
         "target_table", F.col("s3_run_ts").alias("run_ts"), F.lit(True).alias("held"))
     status = F.when(F.col("held"), "skipped").when(F.col("fits"), "loaded").otherwise("rejected")
     path = os.path.join(warehouse_root, "_reports", f"load_id={load_id}")

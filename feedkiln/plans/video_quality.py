@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkiln.functions.casts import is_bad_date, is_bad_int, is_bad_money
@@ -16,6 +16,11 @@ from feedkiln.tables import read_table
 DAILY, DEVICE = "video_daily_raw", "video_device_raw"
 # Columns the source declares not null, per raw table.
 NOT_NULL = {DAILY: ["day", "video_id"], DEVICE: ["day", "video_id", "deviceType"]}
+# Checks for text that the strict staging casts would reject, per raw table and column.
+MALFORMED = {
+    DAILY: {**dict.fromkeys(DAILY_COUNT_COLUMNS, is_bad_int), "estimatedRevenue": is_bad_money, "day": is_bad_date},
+    DEVICE: {**dict.fromkeys(DEVICE_COUNT_COLUMNS, is_bad_int), "day": is_bad_date},
+}
 # Freshness thresholds of the raw video tables: warn after 3 days, error after 7.
 WARN_AFTER_S = 3 * 86400
 ERROR_AFTER_S = 7 * 86400
@@ -106,18 +111,23 @@ def _bad_values(df: DataFrame, table: str, checks: dict) -> DataFrame:
               .select(F.lit(table).alias("table_name"), "cell.column_name", "cell.value"))
 
 
+def row_tests(table: str) -> dict[str, Column]:
+    """Test name -> whether a row of a raw video table fails it: the tests that a single row
+    can fail, which a load can therefore count while it writes."""
+    tests = {f"not_null {c}": F.col(c).isNull() for c in NOT_NULL[table]}
+    tests |= {f"well_formed {c}": bad(F.col(c)) for c, bad in MALFORMED[table].items()}
+    if table == DEVICE:
+        tests["accepted_values deviceType"] = ~F.col("deviceType").isin(*ACCEPTED_DEVICES)
+    return tests
+
+
 def malformed_raw_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text that the strict staging casts would reject, per table, column and value.
 
     One scan per table; only bad cells are exploded, then counted with map-side combining.
     """
-    daily_checks = {c: is_bad_int for c in DAILY_COUNT_COLUMNS}
-    daily_checks["estimatedRevenue"] = is_bad_money
-    daily_checks["day"] = is_bad_date
-    device_checks = {c: is_bad_int for c in DEVICE_COUNT_COLUMNS}
-    device_checks["day"] = is_bad_date
-    bad = _bad_values(_raw(spark, tables_dir, DAILY), DAILY, daily_checks).unionByName(
-        _bad_values(_raw(spark, tables_dir, DEVICE), DEVICE, device_checks))
+    daily, device = (_bad_values(_raw(spark, tables_dir, t), t, MALFORMED[t]) for t in (DAILY, DEVICE))
+    bad = daily.unionByName(device)
     return bad.groupBy("table_name", "column_name", "value").agg(
         F.count(F.lit(1)).alias("n_rows"))
 

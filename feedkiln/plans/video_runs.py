@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +91,20 @@ def loaded_stamps(bases: dict[str, DataFrame], ledger: DataFrame | None = None)
     return out.distinct()
 
 
+def held_stamps(spark: SparkSession, warehouse_root: str, bases: dict[str, DataFrame],
+                ledger: DataFrame) -> DataFrame:
+    """``loaded_stamps`` of the existing rows and the ledger, without reading the rows again:
+    the first load writes down which runs the existing tables hold."""
+    held = []
+    for table, rows in bases.items():
+        path = os.path.join(warehouse_root, "_existing", table)
+        known = read_or_empty(spark, path, "target_table string, s3_run_ts timestamp")
+        if known.isEmpty():
+            loaded_stamps({table: rows}).coalesce(1).write.mode("overwrite").parquet(path)
+        held.append(read_or_empty(spark, path, known.schema))
+    return reduce(DataFrame.union, held, ledger.select("target_table", "s3_run_ts")).distinct()
+
+
 def _fetched_runs(responses: DataFrame) -> DataFrame:
     target = F.element_at(F.create_map(*[x for r, t in TARGETS.items()
                                          for x in (F.lit(r), F.lit(t))]), F.col("report"))
@@ -140,14 +156,16 @@ def plan_run_loads(responses: DataFrame, held: DataFrame) -> DataFrame:
 
 def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, DataFrame],
                 warehouse_root: str, loaded_at: dt.datetime,
-                reports: list[str] | None = None, reload: list[str] | None = None) -> DataFrame:
+                reports: list[str] | None = None, reload: list[str] | None = None,
+                watch: Callable[[str, DataFrame], DataFrame] = lambda table, rows: rows) -> DataFrame:
     """Append every fetched run whose stamp the raw tables do not hold; return the report.
 
     Runs whose stamps are in ``reload`` are loaded although the warehouse holds them: the
     new load replaces the old one, by nothing if the run is rejected.
 
     ``bases`` maps each raw table name to its existing rows; appended runs live in the
-    warehouse at ``warehouse_root`` and count as held from then on. The plan is persisted
+    warehouse at ``warehouse_root`` and count as held from then on. ``watch(table, rows)`` may
+    attach observed metrics to the rows of each table before they are written. The plan is persisted
     before writing, every loaded run's rows are written as text (numbers written
     consistently per run, see ``to_raw_text``), and the ledger records commit the load.
     """
@@ -159,7 +177,7 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
     again = F.col("run_ts").isin(reload or [])
     reloaded = responses.where(again).select(stamp_to_ts("run_ts").alias("s3_run_ts")).distinct()
     settled = wh.ledger().join(reloaded, "s3_run_ts", "left_anti") if reload else wh.ledger()
-    plan = plan_run_loads(responses, loaded_stamps(bases, settled))
+    plan = plan_run_loads(responses, held_stamps(spark, warehouse_root, bases, settled))
     plan.withColumn("load_id", F.lit(load_id)).write.parquet(report_path)
     report = read_or_empty(spark, report_path, RUN_REPORT)
     loaded = report.where(F.col("status") == "loaded").select(
@@ -178,8 +196,8 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, bases: dict[str, Data
         decoded = spark.read.parquet(staged)
         numbers = [c for c in payload_cols if c not in ("day", "deviceType")]
         text = pl.to_raw_text(decoded, numbers, ("report", "run_ts"))
-        rows[target] = stamp_run_lineage(text, loaded_at).select(
-            *cols, "s3_run_ts", "wh_loaded_at")
+        rows[target] = watch(target, stamp_run_lineage(text, loaded_at).select(
+            *cols, "s3_run_ts", "wh_loaded_at"))
     replaced = F.col("run_stamp").isin(reload or []) & (F.col("status") == "rejected")
     records = report.where((F.col("status") == "loaded") | replaced).select(
         "target_table", "report", F.col("run_ts").alias("s3_run_ts"),
