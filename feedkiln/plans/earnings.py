@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from feedkiln.functions.casts import leading_date, strict_int
 from feedkiln.functions.days import report_day
-from feedkiln.operators.casting import ColumnSpec, column_sql
+from feedkiln.operators.casting import ColumnSpec, cast_and_rename, column_sql
 from feedkiln.plans import sales_files as sf
 from feedkiln.plans.video_staging import stg_daily_video
 from feedkiln.session import stored
-from feedkiln.sources.warehouse import COMMITS
+from feedkiln.sources.warehouse import COMMITS, Warehouse
 from feedkiln.tables import read_table
 
 COMMISSION_SPEC = [
@@ -39,6 +39,7 @@ def publish_commissions(spark: SparkSession, warehouse_root: str) -> DataFrame:
     It holds the newest loaded refresh of each account and data year, cast strictly, with
     empty text as NULL. Every query of the view sees what is loaded by then.
     """
+    Warehouse(spark, warehouse_root, sf.FILE_LEDGER).declare("commissions", sf.raw_schema("commissions"))
     raw = [f"nullif(`{c.source}`, '') AS `{c.source}`" for c in COMMISSION_SPEC
            if c.source not in ("date_shipped", "refresh_date")]
     table, ledger = (os.path.join(warehouse_root, t).replace("`", "``") for t in ("commissions", COMMITS))
@@ -119,11 +120,83 @@ def channel_income_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return videos.join(sales, "month", "full").withColumn("total_usd", total.cast(money))
 
 
+def earnings_year_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's earnings of the running year next to the same part of earlier years.
+
+    An account's running year ends the day before its newest refresh that holds sales of the
+    refresh's own year.
+    """
+    sales = stg_commissions(spark, tables_dir).where("shipped_date is not null")
+    running = sales.where(F.year("shipped_date") == F.year("refresh_date")).groupBy("folder").agg(
+        F.max("refresh_date").alias("until"))
+    in_part = (F.col("shipped_date") < F.col("until")) & (
+        F.date_format("shipped_date", "MM-dd") < F.date_format("until", "MM-dd"))
+    years = (sales.join(running, "folder").where(in_part)
+             .groupBy("folder", F.year("shipped_date").alias("year")).agg(*_sales()))
+    before = Window.partitionBy("folder").orderBy("year")
+    is_next = F.lag("year").over(before) == F.col("year") - 1
+    return years.withColumn("previous_commission_usd", F.when(is_next, F.lag("commission_usd").over(before)))
+
+
+def commission_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each refresh of an account's year changed in the earnings that were booked before.
+
+    A refresh's sums count once as its own and once, as those before, for the refresh that
+    follows it, so one aggregation compares them all.
+    """
+    root = sf.first_load(spark, tables_dir, ["commissions"])[0]
+    year = ["folder", "data_year"]
+    files = Warehouse(spark, root, sf.FILE_LEDGER).ledger().groupBy(*year, "refresh_date").agg(
+        F.min("file_name").alias("source_csv"))
+    order = Window.partitionBy(*year).orderBy("refresh_date")
+    files = stored(files.withColumns({"previous": F.lag("refresh_date").over(order),
+                                      "next": F.lead("refresh_date").over(order)}), "refreshes")
+    rows = sf.read_raw_sales(spark, root, "commissions").drop("refresh_date").join(files, ["folder", "source_csv"])
+    used = {c.source: c for c in COMMISSION_SPEC if c.name in ("shipped_date", "product_asin", "revenue_usd", "commission_usd")}
+    texts = {c: F.nullif(F.left(c, F.lit(10)) if c == "date_shipped" else F.col(c), F.lit("")) for c in used}
+    keep = [*year, "refresh_date", "previous", "next"]
+    typed = cast_and_rename(rows.withColumns(texts), [*[ColumnSpec(c, c, "keep") for c in keep], *used.values()])
+    item = ["shipped_date", "product_asin"]
+    money = ("revenue_usd", "commission_usd")
+    sums = typed.groupBy(*keep, *item).agg(*[_total(F.col(c), "decimal(20,2)").alias(c) for c in money])
+    none = F.lit(0).cast("decimal(20,2)")
+    names = [f"{c[:-4]}_{side}_usd" for c in money for side in ("before", "after")]
+    sides = [sums.where(f"{other} is not null").select(
+        *year, F.col(at).alias("refresh_date"), F.col(previous).alias("previous_refresh_date"), *item,
+        *[(F.col(c) if side == own else none).alias(f"{c[:-4]}_{side}_usd") for c in money for side in ("before", "after")])
+        for own, at, previous, other in (("after", "refresh_date", "previous", "previous"),
+                                         ("before", "next", "refresh_date", "next"))]
+    both = sides[0].unionByName(sides[1]).groupBy(*year, "refresh_date", "previous_refresh_date", *item).agg(
+        *[F.sum(c).cast("decimal(20,2)").alias(c) for c in names])
+    return both.where("revenue_before_usd <> revenue_after_usd or commission_before_usd <> commission_after_usd")
+
+
+def published_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(youtube_id, published_day) of the videos in the seed list with a time of publication."""
+    return (read_table(spark, tables_dir, "channel_videos").groupBy("youtube_id")
+            .agg(F.min("published_at").alias("published")).where("published is not null")
+            .select("youtube_id", report_day("published").alias("published_day")))
+
+
+def video_sales_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affiliate clicks and commission in the week from each video's publication and before it."""
+    daily = sales_funnel_by_day(spark, tables_dir).groupBy("day").agg(
+        F.sum("clicks").alias("clicks"), F.sum("commission_usd").alias("commission"))
+    videos = published_days(spark, tables_dir)
+    # Each video asks for the totals of 14 days.
+    days = videos.select("*", F.explode(F.sequence(F.lit(-7), F.lit(6))).alias("offset")).withColumn(
+        "day", F.date_add("published_day", F.col("offset")))
+    found = days.join(daily, "day", "left")
+    sides = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
+    return found.groupBy("youtube_id", "published_day").agg(
+        *[F.count_if(s & F.col("clicks").isNotNull()).alias(f"days_{n}") for n, s in sides.items()],
+        *[_total(F.when(s, F.col("clicks")), "bigint").alias(f"clicks_{n}") for n, s in sides.items()],
+        *[_total(F.when(s, F.col("commission")), "decimal(20,2)").alias(f"commission_{n}_usd") for n, s in sides.items()])
+
+
 def video_launch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each video reached in its first 28 days; videos without reports are kept."""
-    seeds = (read_table(spark, tables_dir, "channel_videos").groupBy("youtube_id")
-             .agg(F.min("published_at").alias("published")).where("published is not null")
-             .select("youtube_id", report_day("published").alias("published_day")))
+    seeds = published_days(spark, tables_dir)
     days = stg_daily_video(spark, tables_dir)
     age = F.datediff("activity_date", "published_day")
     launched = seeds.join(days, (F.col("video_id") == F.col("youtube_id"))

@@ -50,6 +50,11 @@ class Warehouse:
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Give a table its columns, so that queries by path also work before it has rows."""
+        (self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore")
+         .parquet(os.path.join(self.table_path(table), f"{LOAD_COLUMN}=none")))
+
     def ledger(self) -> DataFrame:
         """Committed load records, one row per loaded unit (file or run)."""
         return read_or_empty(self.spark, os.path.join(self.root, COMMITS), self.ledger_schema)
