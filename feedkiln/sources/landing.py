@@ -76,17 +76,21 @@ def landed_runs(spark: SparkSession, folder: str, stamp_col: str = "run_ts") ->
     return read_or_empty(spark, os.path.join(folder, RECORDS), f"{stamp_col} string").distinct()
 
 
-def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
-    """Stamps of the run folders under ``folder``, from the file listing (no data is read)."""
+def _files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """path, length and modificationTime of every file; a missing folder has none."""
     try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(folder).select("path"))
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(folder).select("path", "length", "modificationTime"))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], StructType([StructField(stamp_col, StringType())]))
+            return spark.createDataFrame([], "path string, length long, modificationTime timestamp")
         raise
+
+
+def landed_stamps(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
+    """Stamps of the run folders under ``folder``, from the file listing (no data is read)."""
     stamp = F.regexp_extract("path", f"/{stamp_col}=([^/]+)/", 1)
-    return files.select(stamp.alias(stamp_col)).where(F.col(stamp_col) != "").distinct()
+    return _files_under(spark, folder).select(stamp.alias(stamp_col)).where(F.col(stamp_col) != "").distinct()
 
 
 def read_runs(spark: SparkSession, root: str, source: str, report: str,
@@ -101,8 +105,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every file under ``root`` as (object_key, size_bytes, last_modified),
     keys relative to ``root`` and prefixed ``raw/``. File contents are not read."""
     base = re.sub(SCHEME, "", root).rstrip("/") + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length", "modificationTime"))
+    files = _files_under(spark, root)
     key = F.regexp_replace(F.url_decode(F.col("path")), SCHEME, "")
     relative = F.substring(key, len(base) + 1, 1 << 20)
     return files.select(
