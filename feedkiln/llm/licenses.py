@@ -47,6 +47,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DRIFT = 3
 #: Share of a notice's word pairs that must be found in order.
 LEAST_COVERAGE = 0.6
+#: Notices of up to so many pairs say too little when one is missing.
+SHORT_NOTICE = 4
 
 
 def template_pairs(spark: SparkSession, phrases: dict[str, str],
@@ -113,8 +115,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
               .withColumn("votes", F.when(F.size("hits") >= LEAST_COVERAGE * F.col("pairs"), F.expr(IN_ORDER))
                           .otherwise(0))
               .withColumn("coverage", F.col("votes") / F.col("pairs")))
-    found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
-        F.col("coverage") >= LEAST_COVERAGE)
+    whole = F.col("exact") | (F.col("pairs") <= SHORT_NOTICE)
+    found = F.when(whole, F.col("votes") == F.col("pairs")).otherwise(F.col("coverage") >= LEAST_COVERAGE)
     found &= F.col("label").isNotNull()
     span = F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), "coverage")
     return (places.groupBy(*document)

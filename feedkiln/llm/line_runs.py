@@ -24,17 +24,19 @@ def _shortest_runs(docs: DataFrame, least_words: int) -> DataFrame:
     # A null element after the last line marks the end of the text.
     lines = F.expr(r"""posexplode(concat(
         transform(split(text, '\n'), l -> struct(
-            xxhash64(trim(l)) as id,
-            length(l) - length(replace(l, ' ', '')) + 1 as words)),
+            xxhash64(trim(l)) as id, size(array_remove(split(trim(l), ' '), '')) as words)),
         array(cast(null as struct<id: bigint, words: int>))))""")
     rows = (docs.where("text is not null")
             .select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("line", "value"))
             .select("doc_id", "text_hash", "line", "value.*")
+            # Blank lines belong to no run of their own, but go with one that they stand in.
+            .where("words > 0 or id is null")
             .repartition("doc_id", "text_hash")
             .dropDuplicates(["doc_id", "text_hash", "line"]))
     document = Window.partitionBy("doc_id", "text_hash")
     order = document.orderBy("line")
-    doubled = rows.withColumn("words_before", F.coalesce(
+    doubled = rows.withColumns({
+        "place": F.row_number().over(order), "stop": F.lag("line").over(order) + 1}).withColumn("words_before", F.coalesce(
         F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # Each line has a word or more, so a shortest run has no more lines than it needs words.
     lengths = [1 << k for k in range(least_words.bit_length())]
@@ -52,14 +54,15 @@ def _shortest_runs(docs: DataFrame, least_words: int) -> DataFrame:
               .rangeBetween(Window.unboundedPreceding, -least_words))
     ahead = document.orderBy("words_before").rangeBetween(Window.unboundedPreceding, -least_words)
     doubled = (doubled
-               .withColumn("begin", F.last(F.struct("line", "words_before", *[f"name{n}" for n in lengths])).over(ahead))
-               .withColumn("end", F.last(F.struct("line", *[f"past{n}" for n in lengths])).over(behind)))
+               .withColumn("begin", F.last(F.struct("line", "place", "words_before", *[f"name{n}" for n in lengths])).over(ahead))
+               .withColumn("end", F.last(F.struct("place", "stop", *[f"past{n}" for n in lengths])).over(behind)))
 
     def run(begin: str, end: str) -> Column:
-        reach = F.col(f"{end}line") - F.col(f"{begin}line")
+        reach = F.col(f"{end}place") - F.col(f"{begin}place")
         name = F.coalesce(*[F.when(reach >= n, F.xxhash64(reach, f"{begin}name{n}", f"{end}past{n}"))
                             for n in reversed(lengths)])
-        return F.struct(F.col(f"{begin}line").alias("line"), reach.alias("reach"), name.alias("name"))
+        return F.struct(F.col(f"{begin}line").alias("line"),
+                        (F.col(f"{end}stop") - F.col(f"{begin}line")).alias("reach"), name.alias("name"))
 
     # A run up to here that is also the shortest from its first line on is named there.
     longer = F.col("words_before") - F.col("last_words") - F.col("begin.words_before") >= least_words
@@ -88,8 +91,9 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS,
     """``docs`` without the later copies of line runs of ``least_words`` words or more.
 
     All columns stay, and so do all rows unless ``drop_emptied`` removes those of which
-    nothing is left. ``text`` loses the repeated lines. Runs repeat within a document too. Lines compare without spaces at their ends, and words are
-    counted by spaces. Null texts stay null. Rows that share doc_id and text count as one
+    nothing is left. ``text`` loses the repeated lines. Runs repeat within a document too. Lines
+    compare without spaces at their ends, and words are what spaces part. Blank lines count
+    for nothing: they only go where a repeated run goes on behind them. Null texts stay null. Rows that share doc_id and text count as one
     document and come out alike.
     """
     cuts = repeated_runs(docs, least_words)

@@ -95,7 +95,7 @@ def _tile_links(threshold: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, exact: bool = False) -> DataFrame:
     """Links and components of vectors whose cosine is ``threshold`` or more.
 
     ``vectors`` has ``vec_id`` and ``embedding``, an array of numbers. Columns of the
@@ -103,7 +103,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     ``component_id`` (smallest vec_id reachable) and ``kept`` (whether it is this one). One
     row comes out per row. Vectors that are null, empty, zero or hold null, NaN or infinite
     components are linked with nothing, as are those without vec_id. Only vectors of equal
-    length can be linked.
+    length can be linked. With ``exact`` all tiles are compared, which takes time with the
+    square of the number of vectors; otherwise a pair just at the threshold is missed with a
+    chance of ``MISS``.
     """
     spark = vectors.sparkSession
     stash = Stash(spark, "near-vectors")
@@ -114,7 +116,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     # Copies of a vector are compared once and counted as often as they occur.
     distinct = stash.keep(rows.where("id is not null").groupBy("id", "vector")
                           .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least")))
-    tables, planes = _tables(distinct.count(), threshold)
+    tables, planes = (1, 0) if exact else _tables(distinct.count(), threshold)
     placed = stash.keep(distinct.select("id", "copies", "vector").mapInArrow(
         _buckets(tables, planes), "id long, copies long, vector array<double>, buckets array<long>"))
     cells = (placed.select("id", "copies", "vector", "buckets", F.size("vector").alias("length"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,15 +84,19 @@ def trusted_labels(values: DataFrame) -> DataFrame:
     """The labels behind which identifiers stand.
 
     ``values`` has distinct (label, value, seed) rows. A label's confidence is the mean of
-    its values', and a value's that of its best label; seeds have 1.
+    its values'. Seeds have 1, and other values what the best of their other labels has, so
+    that no label is trusted for what only it says.
     """
     scored = values.withColumn("trust", F.col("seed").cast("double"))
+    by_value = Window.partitionBy("value").orderBy(F.desc("confidence"), "label")
+    all_labels = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for _ in range(ROUNDS):
         labels = scored.groupBy("label").agg(F.avg("trust").alias("confidence"), F.count("*").alias("n"))
-        best = (values.join(labels.where(F.col("n") >= LEAST_VALUES), "label")
-                .groupBy("value").agg(F.max("confidence").alias("best")))
-        scored = values.join(best, "value", "left").withColumn(
-            "trust", F.greatest(F.col("seed").cast("double"), F.coalesce("best", F.lit(0.0))))
+        said = values.join(labels.where(F.col("n") >= LEAST_VALUES).drop("n"), "label", "left")
+        others = F.when(F.row_number().over(by_value) == 1, F.nth_value("confidence", 2).over(all_labels)).otherwise(
+            F.first("confidence").over(all_labels))
+        scored = said.withColumn("trust", F.greatest(F.col("seed").cast("double"), F.coalesce(others, F.lit(0.0)))).drop(
+            "confidence")
     return labels.where((F.col("n") >= LEAST_VALUES) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("label")
 
 
@@ -135,4 +139,4 @@ def summarise_personal_data(found: DataFrame) -> DataFrame:
     return found.selectExpr(
         "doc_id", *[f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint) as n_{k}" for k in KINDS[:-1]],
         f"sha2({text.format('''filter(spans, s -> s.kind <> 'secret')''')}, 256) as base_sha256",
-        f"{text.format('spans')} as spans")
+        f"{text.format('spans')} as spans", "cast(size(filter(spans, s -> s.kind = 'secret')) as bigint) as n_secret")

@@ -21,10 +21,8 @@ HALF_CHUNK = 64
 #: Texts are read in pieces of this many half chunks, so long ones need no more memory.
 PIECE = 512
 
-#: About this many labelled texts of each label are learnt from, in training by up to
-#: this many bytes each, taken from evenly spaced parts. Scores always use whole texts.
-SAMPLE_PER_LABEL = 1500
-TRAINING_BYTES = 6144
+#: About this many labelled texts of each label are learnt from, as a whole.
+SAMPLE_PER_LABEL = 1000
 EPOCHS = 8
 
 
@@ -101,22 +99,14 @@ def train(texts: list[bytes], labels: list[int], seed: int = 7) -> ByteNetwork:
     return network
 
 
-def _spread(text: bytes, size: int = TRAINING_BYTES, parts: int = 6) -> bytes:
-    if len(text) <= size:
-        return text
-    step = (len(text) - size // parts) // (parts - 1)
-    return b"".join(text[i * step:i * step + size // parts] for i in range(parts))
-
-
 def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                   per_label: int = SAMPLE_PER_LABEL) -> ByteNetwork:
     """Learn from about ``per_label`` texts of each label (``labels.quality``, 0 or 1)."""
     rows = labels if learn_from is None else labels.where(learn_from)
     sample = labelled_sample(rows.where("quality in (0, 1)"), "quality", per_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    table = add_text_columns(texts, "text", ["label"], lambda: lambda texts: [list(map(_spread, texts))],
-                             [T.StructField("part", T.BinaryType())]).toPandas()
-    return train([bytes(t) for t in table.part], [int(y) for y in table.label])
+    table = texts.select("label", F.coalesce("text", F.lit("")).cast("binary").alias("text")).toPandas()
+    return train([bytes(t) for t in table.text], [int(y) for y in table.label])
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:

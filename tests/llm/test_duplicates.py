@@ -71,19 +71,32 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert near_vectors.near_duplicate_vectors(rows.where("false")).count() == 0
 
 
+def test_exact_search_equals_brute_force_beyond_one_bucket(spark):
+    chance = np.random.default_rng(12)
+    centres = chance.normal(size=(300, 16))
+    vectors = np.concatenate([centres + chance.normal(0, spread, centres.shape) for spread in np.linspace(0, 0.35, 6)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    links = {exact: {r["vec_id"]: r["n_links"] for r in near_vectors.near_duplicate_vectors(rows, exact=exact).collect()}
+             for exact in (True, False)}
+    assert links[True] == {i: linked[i].sum() - 1 for i in range(len(vectors))}
+    assert sum(links[False].values()) >= 0.995 * sum(links[True].values())
+
+
 def cut_by_hand(texts, least):
     seen, out = set(), {}
     for i in sorted(texts):
         lines = texts[i].split("\n")
-        gone = set()
-        for start in range(len(lines)):
+        gone, full = set(), [n for n, line in enumerate(lines) if line.strip(" ")]
+        for start in range(len(full)):
             words = 0
-            for end in range(start, len(lines)):
-                words += lines[end].count(" ") + 1
+            for end in range(start, len(full)):
+                words += len([w for w in lines[full[end]].split(" ") if w])
                 if words >= least:
-                    run = tuple(lines[start:end + 1])
+                    run = tuple(lines[n].strip(" ") for n in full[start:end + 1])
                     if run in seen:
-                        gone.update(range(start, end + 1))
+                        gone.update(range(full[start], full[end] + 1))
                     seen.add(run)
         out[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return out
@@ -92,6 +105,7 @@ def cut_by_hand(texts, least):
 def test_repeated_line_runs_match_brute_force(spark):
     chance = random.Random(9)
     lines = [" ".join(f"w{n}" for _ in range(chance.randrange(1, 9))) for n in range(12)]
+    lines += ["", "  ", f"  {lines[0]} ", f"    {lines[3]}", "w3  w3"]
     texts = {i: "\n".join(chance.choices(lines, k=chance.randrange(1, 40))) for i in range(40)}
     passage = "\n".join("a passage that many documents share word for word".split() * 6)
     texts |= {i: f"own {i}\n{passage}\nend {i}" for i in range(100, 104)}
@@ -102,6 +116,15 @@ def test_repeated_line_runs_match_brute_force(spark):
     assert left[100] == texts[100] and left[103] == "own 103\nend 103"
 
 
+def test_indented_copies_go_and_blank_lines_stay(spark):
+    lines = [f"line {n} of a passage" for n in range(12)]
+    texts = {1: "\n".join(lines), 2: "\n".join(f"    {line}" for line in lines), 3: "a" + "\n" * 60 + "b",
+             4: "new\n\n" + "\n\n".join(lines) + "\n\nend"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert left == {1: texts[1], 2: "", 3: texts[3], 4: "new\n\n\nend"}
+
+
 def test_short_lines_after_a_long_one_go_with_their_run(spark):
     passage = "\n".join(" ".join(f"{n}w{i}" for i in range(n)) for n in (10, 22, 93, 2))
     docs = spark.createDataFrame([(1, passage), (2, passage), (3, f"new\n{passage}\nend")], "doc_id long, text string")

@@ -30,9 +30,10 @@ def test_license_phrases_and_notices(spark):
 
 def test_notices_need_their_words_in_order(spark):
     notice = "Licensed under the Apache License, Version 2.0"
-    docs = docs_of(spark, "2.0, 2.0, 2.0, 2.0", f"2.0 2.0 {notice}", "version 2 license version apache license the apache")
+    docs = docs_of(spark, "2.0, 2.0, 2.0, 2.0", f"2.0 2.0 {notice}", "version 2 license version apache license the apache",
+                   "it was released under the old regime, the MIT team said", "Released under the MIT license.")
     found = {r["doc_id"]: r for r in licenses.summarise_licenses(licenses.scan_licenses(docs)).collect()}
-    assert [found[i]["labels"] for i in range(3)] == ["", "apache-2.0", ""]
+    assert [found[i]["labels"] for i in range(5)] == ["", "apache-2.0", "", "", "mit"]
     assert found[1]["score"] == 1
 
 
@@ -81,6 +82,13 @@ def test_long_labelled_values_are_found_to_their_end(spark):
     assert [tuple(s) for s in found[3]] == [("secret", 6, 6 + len(keys[3]))]
 
 
+def test_labels_do_not_trust_themselves(spark):
+    docs = docs_of(spark, "server: 10.0.0.1", "server: apache2x", "server: nginx12",
+                   *[f"token={n}deadbeef{n}cafe{n}00" for n in range(10, 13)], "token=Unseen-1 key=Unseen-1")
+    found = personal_data.summarise_personal_data(personal_data.find_personal_data(docs)).collect()
+    assert {r["doc_id"]: r["n_secret"] for r in found} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 1, 6: 1}
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
     assert personal_data.summarise_personal_data(personal_data.find_personal_data(odd_docs)).count() == odd_docs.count()
     assert personal_data.find_personal_data(no_docs).count() == 0
