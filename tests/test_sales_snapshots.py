@@ -138,3 +138,14 @@ def test_load_mode_reconciliation_matches_both_tables(spark, scale):
     for r in rec.values():
         assert r["agree"] == ((r["snapshot_rows"] == r["appended_rows"]) and
                               r["snapshot_refresh"] == r["appended_refresh"])
+
+
+def test_snapshots_are_read_year_by_year(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    listing, lines = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("report_files", "report_lines"))
+    report = ss.FILE_REPORTS["Fee-Earnings"]
+    table = ss.backfill_snapshot(spark, listing, lines, report, str(tmp_path))
+    years = {r["event_year"] for r in table.select("event_year").distinct().collect()}
+    assert years == {int(p.name.split("=")[1]) for p in tmp_path.glob(f"{report.target_table}/load_id=*/event_year=*")}
+    plan = table.where(F.col("event_year") == min(years))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_year" in plan
