@@ -6,60 +6,71 @@ an incoming row replaces the stored row of its key only if it wins under the sta
 order (NULL stamp highest, then newer stamp, then later load); new keys are inserted.
 The order is total, so merging load by load gives exactly the full recomputation.
 
-Every merge writes a new version of the stored table (cutting the plan's lineage) and
-then records the merged load in a ledger; the ledger is the commit. A restart resumes
-after the last recorded load, and merging a recorded load again changes nothing.
+The stored table is bucketed by its key, so a merge shuffles the incoming rows only.
+Every merge writes a new version of it (cutting the plan's lineage) and then records the
+merged load in a ledger; the ledger is the commit. A restart resumes after the last recorded
+load, and merging a recorded load again changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from feedkiln.operators.casting import ColumnSpec, cast_and_rename
 from feedkiln.operators.latest import latest_per_key
 from feedkiln.plans import video_staging as vs
 from feedkiln.session import new_work_dir
+from feedkiln.sources.bucketed import read_bucketed, write_bucketed
 from feedkiln.sources.warehouse import read_or_empty
 from feedkiln.tables import read_table
 
 LOAD = "wh_loaded_at"
-MERGED = StructType([StructField(LOAD, TimestampType()),
-                     StructField("version", IntegerType())])
+MERGED = f"{LOAD} timestamp, version int, folder string, buckets int"
+
+
+def merge_load(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], tiebreak: Sequence[str],
+               buckets: int) -> DataFrame:
+    """The winning row of every key; a ``stored`` side in as many buckets stays where it is."""
+    return latest_per_key(stored.unionByName(incoming.repartition(buckets, *keys)), keys, vs.VERSION, tiebreak)
 
 
 def merge_loads(spark: SparkSession, raw: DataFrame, root: str, keys: Sequence[str],
-                tiebreak: Sequence[str]) -> DataFrame:
+                tiebreak: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Merge every load of ``raw`` not yet in the ledger at ``root``; return the stored rows.
 
     Loads are identified by their ``wh_loaded_at``; the list of pending loads is a small
-    manifest collected to the driver, one Spark job merging each.
+    manifest collected to the driver, one Spark job merging each. A new table gets
+    ``buckets`` parts, by default as many as the session's shuffles, and keeps that number:
+    choose it for the size that the table will reach.
     """
     ledger_path = os.path.join(root, "_merged")
     merged = read_or_empty(spark, ledger_path, MERGED)
-    pending = (raw.select(LOAD).distinct().join(merged.select(LOAD), LOAD, "left_anti")
+    done = merged.select(F.col(LOAD).alias("done"))
+    pending = (raw.select(LOAD).distinct().join(done, F.col(LOAD).eqNullSafe(F.col("done")), "left_anti")
                .orderBy(LOAD).collect())
-    last = merged.agg(F.max("version")).first()[0]
-    version = last or 0
-    if last:
-        stored = spark.read.parquet(os.path.join(root, f"v={last}"))
-    else:
-        stored = spark.createDataFrame([], raw.schema)
+    last = merged.orderBy(F.desc("version")).first()
+    version, folder = (last["version"], last["folder"]) if last else (0, None)
+    buckets = last["buckets"] if last else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stored() -> DataFrame:
+        if folder is None:
+            return spark.createDataFrame([], raw.schema)
+        return read_bucketed(spark, os.path.join(root, folder), raw.schema, keys, buckets)
+
     for row in pending:
-        incoming = raw.where(F.col(LOAD) == F.lit(row[LOAD]))
-        candidates = stored.unionByName(incoming)
-        merged_rows = latest_per_key(candidates, keys, vs.VERSION, tiebreak)
+        rows = merge_load(stored(), raw.where(F.col(LOAD).eqNullSafe(F.lit(row[LOAD]))), keys, tiebreak, buckets)
         version += 1
-        path = os.path.join(root, f"v={version}")
-        merged_rows.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(row[LOAD], version)], MERGED).coalesce(1).write.mode(
+        # A merge that broke off leaves a folder that no record names.
+        folder = f"v{version}-{uuid.uuid4().hex[:8]}"
+        write_bucketed(rows, os.path.join(root, folder), keys, buckets)
+        spark.createDataFrame([(row[LOAD], version, folder, buckets)], MERGED).coalesce(1).write.mode(
             "append").parquet(ledger_path)
-        stored = spark.read.parquet(path)
-    return stored
+    return stored()
 
 
 def upsert_staging(spark: SparkSession, raw: DataFrame, root: str, keys: Sequence[str],

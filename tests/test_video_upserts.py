@@ -38,6 +38,17 @@ def test_restart_resumes_and_rerun_changes_nothing(spark):
     assert full.exceptAll(resumed).count() == 0 and resumed.exceptAll(full).count() == 0
 
 
+def test_merge_shuffles_incoming_rows_only(spark):
+    raw = read_table(spark, tables_dir("sf0.001"), "video_daily_raw")
+    root, tiebreak = tempfile.mkdtemp(prefix="upsert-"), vs._tiebreak(vs.DAILY_SPEC)
+    stored = vu.merge_loads(spark, raw, root, vs.DAILY_KEYS, tiebreak, buckets=5)
+    plan = vu.merge_load(stored, raw, vs.DAILY_KEYS, tiebreak, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    from_stored, incoming = plan.split("Exchange hashpartitioning")
+    assert "Bucketed: true" in from_stored and "Bucketed: true" not in incoming
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
+
+
 def test_upsert_casts_strictly_like_the_staging_model(spark):
     # Kept rows of the odd tables hold counts written as floats ("173.0").
     with pytest.raises(Exception, match="32-bit"):
