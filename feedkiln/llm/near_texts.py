@@ -10,6 +10,8 @@ decide which of them are linked.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,26 +21,40 @@ from pyspark.sql import types as T
 from feedkiln.llm.storage import Stash, connected_components
 from feedkiln.llm.texts import Words, add_text_columns, mix, shingles
 
-#: With 20 bands of 5 coordinates, a pair at similarity 0.8 is missed with probability
-#: 0.0004, one at 0.85 with 0.00001.
-BANDS, ROWS = 20, 5
-COORDINATES = BANDS * ROWS
+#: A pair at the threshold is missed with this probability.
+MISSED = 0.0001
+#: The least probability that a pair at the threshold agrees in one band. Lower values make
+#: longer bands, which keep texts that are only half alike apart, and more of them.
+BAND_SHARE = 1 / 6
+MOST_ROWS = 12
 
 #: Texts are compared in blocks of about this many shingles, which bounds a task's memory.
 BLOCK_SHINGLES = 400_000
+#: Small groups share a task up to about this many shingles.
+PACK_SHINGLES = 50_000
 #: Members of a large group that are compared with all others first.
 PIVOTS = 16
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """(bands, coordinates in each) that find pairs of this similarity or more.
+
+    At 85 % these are 51 bands of 11: texts that are half alike meet with a chance of 2 %.
+    """
+    alike = min(percent, 99) / 100
+    rows = min(MOST_ROWS, max(1, math.floor(math.log(BAND_SHARE) / math.log(alike))))
+    return math.ceil(math.log(MISSED) / math.log1p(-alike ** rows)), rows
+
+
+def sketch(elements: np.ndarray, coordinates: int) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit hashes."""
-    filled = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    filled = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
     done = 0
-    while done < COORDINATES:
-        rounds = np.arange(done, min(COORDINATES, done + 1 + 6 * COORDINATES // len(elements)),
+    while done < coordinates:
+        rounds = np.arange(done, min(coordinates, done + 1 + 6 * coordinates // len(elements)),
                            dtype=np.uint64)[:, None]
         thrown = mix(elements + (rounds + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03))
-        at = (thrown >> np.uint64(32)) % np.uint64(COORDINATES)
+        at = (thrown >> np.uint64(32)) % np.uint64(coordinates)
         values = (thrown & np.uint64(0xFFFFFFFF)) | rounds << np.uint64(32)
         np.minimum.at(filled, at.ravel().astype(np.int64), values.ravel())
         if filled.max() != np.iinfo(np.uint64).max:
@@ -50,11 +66,12 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return filled
 
 
-def _band_keys(coordinates: np.ndarray) -> np.ndarray:
-    bands = coordinates.reshape(BANDS, ROWS)
-    total = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(ROWS):
-        total = mix(total + bands[:, row])
+def band_keys(elements: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band of the sketch of a non-empty set."""
+    coordinates = sketch(elements, bands * rows).reshape(bands, rows)
+    total = np.arange(1, bands + 1, dtype=np.uint64)
+    for row in range(rows):
+        total = mix(total + coordinates[:, row])
     return total.view(np.int64)
 
 
@@ -75,11 +92,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 LONGS = T.ArrayType(T.LongType())
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, bands) of every row; empty texts have no bands."""
+    shape = band_shape(percent)
+
     def compute(texts: list[bytes]) -> list:
         sets = [_shingle_set(t, size) for t in texts]
-        bands = [_band_keys(sketch(s)) if len(s) else s.view(np.int64) for s in sets]
+        bands = [band_keys(s, *shape) if len(s) else s.view(np.int64) for s in sets]
         return [[len(s) for s in sets], [_set_id(s) for s in sets], _lists(bands)]
 
     return add_text_columns(docs, "text", ["doc_id"], lambda: compute,
@@ -176,7 +195,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     gives one row; rows that repeat a doc_id are kept or dropped together.
     """
     stash = Stash(docs.sparkSession, "near-texts")
-    sketches = stash.keep(_sketches(docs, shingle_size))
+    sketches = stash.keep(_sketches(docs, shingle_size, percent))
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("text"))
     buckets = sets.select("set_id", F.explode("text.bands").alias("band"))
@@ -186,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     members = (sets.join(groups, sets.set_id == groups.id)
                .select("set_id", "text.doc_id", "text.n_shingles", F.col("component").alias("group_id")))
     texts = stash.keep(_with_shingles(docs, members, shingle_size))
-    components = connected_components(_group_links(texts, percent, stash), stash)
+    components = connected_components(_group_links(texts, buckets, percent, stash), stash)
     whole = (named.join(components, named.set_id == components.id, "left")
              .select("doc_id", F.coalesce("component", "set_id").alias("component")))
     least = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -196,12 +215,13 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _group_links(texts: DataFrame, percent: int, stash: Stash) -> DataFrame:
+def _group_links(texts: DataFrame, buckets: DataFrame, percent: int, stash: Stash) -> DataFrame:
     """Links that connect what is similar within each group of candidates.
 
-    In groups beyond one block, some pivots are compared with all members first. Whoever
-    then stands outside the largest component is compared with the whole group, so no link
-    between components is lost while most pairs within one need no comparison.
+    In groups beyond one block, some pivots are compared with all members first, which
+    joins most copies. What is left are buckets whose texts lie in several components.
+    There, whoever stands outside the bucket's largest component is compared with the whole
+    bucket, so no link between components is lost while most pairs need no comparison.
     """
     sizes = texts.groupBy("group_id").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("members"))
     sized = texts.join(sizes, "group_id")
@@ -214,18 +234,25 @@ def _group_links(texts: DataFrame, percent: int, stash: Stash) -> DataFrame:
     pivots = large.where(F.pmod(F.xxhash64("set_id", F.lit(1)), "members") < PIVOTS)
     first = stash.keep(_links(pivots, large, percent))
     parts = connected_components(first, stash)
-    placed = large.join(parts, large.set_id == parts.id, "left").withColumn(
-        "part", F.coalesce("component", "set_id"))
-    main = (placed.groupBy("group_id", "part").count()
-            .groupBy("group_id").agg(F.max_by("part", F.struct("count", "part")).alias("main")))
-    rest = placed.join(main, "group_id").where("part <> main").select(large.columns)
-    return links.union(first).union(_links(rest, large, percent))
+    placed = large.join(parts, large.set_id == parts.id, "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("part"))
+    met = placed.join(buckets, "set_id")
+    shares = met.groupBy("band", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("texts"))
+    mixed = (shares.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"),
+                                        F.sum("n").alias("n"), F.bit_xor("texts").alias("texts"))
+             .where("parts > 1")
+             # Of buckets that hold the same texts, one will do.
+             .groupBy("n", "texts").agg(F.min(F.struct("band", "main")).alias("bucket")).select("bucket.*"))
+    inside = stash.keep(met.join(mixed, "band").select(F.col("band").alias("group_id"), "set_id",
+                                                       (F.col("part") != F.col("main")).alias("apart")))
+    near = large.drop("group_id").join(inside, "set_id")
+    return links.union(first).union(_links(near.where("apart"), near, percent))
 
 
 def _packs(texts: DataFrame) -> Column:
     """Over how many cells the small groups are dealt."""
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
-    return F.lit(max(1, -(-total // BLOCK_SHINGLES)))
+    return F.lit(max(1, -(-total // PACK_SHINGLES)))
 
 
 def _compare_all(percent: int):

@@ -23,9 +23,10 @@ def components(ids, linked):
     return least
 
 
-@pytest.mark.parametrize("block", [400_000, 900])
-def test_text_components_match_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "pivots"), [(400_000, 16), (900, 16), (900, 1)])
+def test_text_components_match_brute_force(spark, monkeypatch, block, pivots):
     monkeypatch.setattr(near_texts, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_texts, "PIVOTS", pivots)
     chance = random.Random(5)
     base = [[chance.choice("abcdefghijklmnop") + str(chance.randrange(60)) for _ in range(80)] for _ in range(4)]
     texts = {}
@@ -42,6 +43,25 @@ def test_text_components_match_brute_force(spark, monkeypatch, block):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (expected[i] == i) for i, r in found.items())
 
 
+def test_bands_join_copies_and_part_half_similar_templates():
+    chance = np.random.default_rng(3)
+
+    def texts(similarity, number=150, size=400):
+        """Sets that share a template, so that any two have this similarity."""
+        common = round(size * 2 * similarity / (1 + similarity))
+        template = chance.integers(0, 1 << 63, common, np.uint64)
+        return [np.r_[template, chance.integers(0, 1 << 63, size - common, np.uint64)] for _ in range(number)]
+
+    for percent in (80, 85):
+        shape = near_texts.band_shape(percent)
+        met = {}
+        for similarity in (0.5, percent / 100):
+            keys = np.stack([near_texts.band_keys(s, *shape) for s in texts(similarity)])
+            pairs = (keys[:, None] == keys[None]).any(2)[np.triu_indices(len(keys), 1)]
+            met[similarity] = pairs.mean()
+        assert met[0.5] < 0.3 and met[percent / 100] > 0.998
+
+
 def test_odd_texts(odd_docs, no_docs):
     rows = near_texts.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
