@@ -5,6 +5,9 @@ shorter item. Seeds in a row form
 matches, found by their rolling hashes; the longest match becomes a tile and its words are
 used up in both texts, again and again. Tiles may stand in any order, so reordered passages
 count as well. An item is contaminated by documents whose tiles cover most of its words.
+
+A common phrase may stand in many items and many documents. Documents are therefore sought by
+each item's rarest seeds first, so many that tiles over most of the item must use one of them.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkiln.llm.storage import Stash
 from feedkiln.llm.texts import ALPHANUMERIC, Words, add_text_columns, shingles
 
 SEED_WORDS = 5
@@ -87,6 +91,21 @@ def tile_coverage(at: np.ndarray, position: np.ndarray, n_words: int) -> float:
     return len(used_item) / n_words
 
 
+def _rare_seeds(seeds: DataFrame, hits: DataFrame, least_coverage: float) -> DataFrame:
+    """The rarest seeds of every item: whatever covers enough of it holds at least one.
+
+    Tiles have five words or more, so they use at least one seed for five covered words. Of an
+    item's seeds, one less than that number may be left out.
+    """
+    item = Window.partitionBy("item_id", "n_words")
+    used = F.greatest(F.lit(1), F.ceil(F.col("n_words") * least_coverage / SEED_WORDS - 1e-9))
+    return (seeds.join(hits.groupBy("seed").agg(F.count("*").alias("places")), "seed", "left")
+            .withColumn("rank", F.row_number().over(item.orderBy(F.coalesce("places", F.lit(0)), "seed", "at")))
+            .withColumn("all", F.count("*").over(item))
+            .where(F.col("rank") <= F.col("all") - used + 1)
+            .select("seed", "item_id", "n_words").distinct())
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame,
                            least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage) for each benchmark item that a document gives away.
@@ -116,7 +135,12 @@ def contaminated_documents(docs: DataFrame, items: DataFrame,
                              [T.StructField("positions", LONGS), T.StructField("runs", LONGS)])
             .select("doc_id", "text_hash", F.explode(F.arrays_zip("positions", "runs")).alias("hit"))
             .select("doc_id", "text_hash", F.col("hit.positions").alias("position"), F.col("hit.runs").alias("seed")))
-    pairs = (hits.join(seeds, "seed").groupBy("doc_id", "text_hash", "item_id", "n_words")
+    stash = Stash(docs.sparkSession, "benchmark-leaks")
+    hits, seeds = stash.keep(hits), stash.keep(seeds)
+    met = (hits.join(_rare_seeds(seeds, hits, least_coverage), "seed")
+           .select("doc_id", "text_hash", "item_id", "n_words").distinct())
+    pairs = (met.join(seeds, ["item_id", "n_words"]).join(hits, ["doc_id", "text_hash", "seed"])
+             .groupBy("doc_id", "text_hash", "item_id", "n_words")
              .agg(F.collect_set(F.struct("at", "position")).alias("seeds"))
              .where(F.size("seeds") * SEED_WORDS >= F.col("n_words") * least_coverage)
              .select("doc_id", "item_id", "n_words", F.col("seeds.at").alias("at"),

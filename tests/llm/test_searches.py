@@ -3,6 +3,7 @@
 All names, numbers and keys here are made up for the tests.
 """
 
+import random
 import re
 
 import numpy as np
@@ -106,6 +107,44 @@ def test_leaks_are_found_whole_reordered_and_left_alone_in_part(spark):
     assert found == {(0, 1): 1.0, (1, 1): 1.0}
 
 
+def tiled_by_hand(item, text):
+    """The share of an item's words that the longest free common runs cover, one after another."""
+    free_item, free_text, size = [True] * len(item), [True] * len(text), min(5, len(item))
+    while True:
+        best = (size - 1, 0, 0)
+        for a in range(len(item)):
+            for p in range(len(text)):
+                n = 0
+                while (a + n < len(item) and p + n < len(text) and item[a + n] == text[p + n]
+                       and free_item[a + n] and free_text[p + n]):
+                    n += 1
+                best = max(best, (n, -a, -p))
+        n, a, p = best[0], -best[1], -best[2]
+        if n < size:
+            return free_item.count(False) / len(item)
+        free_item[a:a + n] = free_text[p:p + n] = [False] * n
+
+
+def test_leaks_match_tiling_by_hand(spark):
+    chance = random.Random(6)
+    common = "which of the following is true about".split()
+    items = [[*common, *(f"i{n}w{chance.randrange(30)}" for _ in range(chance.randrange(1, 25)))] for n in range(12)]
+    texts = []
+    for n in range(60):
+        item = items[n % 12]
+        cuts = sorted(chance.choices(range(len(item)), k=chance.randrange(3)))
+        parts = [item[a:b] for a, b in zip([0, *cuts], [*cuts, len(item)], strict=True)]
+        chance.shuffle(parts)
+        texts.append([w for part in parts for w in [*part, *["x"] * chance.randrange(2)]] + common)
+    expected = {(d, i): tiled_by_hand(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for least in (0.5, 0.8):
+        found = {(r["doc_id"], r["item_id"]): r["coverage"] for r in contamination.contaminated_documents(
+            docs_of(spark, *map(" ".join, texts)), table, least).collect()}
+        assert found == {pair: share for pair, share in expected.items() if share >= least}
+    assert 20 < len(found) < 600
+
+
 def test_short_items_are_found_inside_longer_documents(spark):
     items = spark.createDataFrame([(1, "Ulan Bator"), (2, "a blue whale calf"), (3, "whale")], "item_id long, text string")
     docs = docs_of(spark, "The capital is Ulan Bator, they say.", "It was a blue whale calf", "a blue whale",
