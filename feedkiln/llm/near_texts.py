@@ -26,7 +26,8 @@ MISSED = 0.0001
 #: The least probability that a pair at the threshold agrees in one band. Lower values make
 #: longer bands, which keep texts that are only half alike apart, and more of them.
 BAND_SHARE = 1 / 6
-MOST_ROWS = 12
+#: Longer bands would need more coordinates than they save comparisons.
+MOST_ROWS = 8
 
 #: Texts are compared in blocks of about this many shingles, which bounds a task's memory.
 BLOCK_SHINGLES = 400_000
@@ -39,7 +40,7 @@ PIVOTS = 16
 def band_shape(percent: int) -> tuple[int, int]:
     """(bands, coordinates in each) that find pairs of this similarity or more.
 
-    At 85 % these are 51 bands of 11: texts that are half alike meet with a chance of 2 %.
+    At 85 % these are 29 bands of 8: texts that are half alike meet with a chance of 11 %.
     """
     alike = min(percent, 99) / 100
     rows = min(MOST_ROWS, max(1, math.floor(math.log(BAND_SHARE) / math.log(alike))))
@@ -50,9 +51,10 @@ def sketch(elements: np.ndarray, coordinates: int) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit hashes."""
     filled = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
     done = 0
+    # So many throws reach every coordinate in most cases.
+    enough = math.ceil((math.log(coordinates) + 2) * coordinates / len(elements))
     while done < coordinates:
-        rounds = np.arange(done, min(coordinates, done + 1 + 6 * coordinates // len(elements)),
-                           dtype=np.uint64)[:, None]
+        rounds = np.arange(done, min(coordinates, done + enough), dtype=np.uint64)[:, None]
         thrown = mix(elements + (rounds + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03))
         at = (thrown >> np.uint64(32)) % np.uint64(coordinates)
         values = (thrown & np.uint64(0xFFFFFFFF)) | rounds << np.uint64(32)
