@@ -1,11 +1,14 @@
+import datetime as dt
 import tempfile
 
 import pytest
 from sqlcheck import assert_matches_sql, reference_sql, tables_dir
 from pyspark.sql import functions as F
 
+from feedkiln.operators.latest import latest_per_key
 from feedkiln.plans import video_staging as vs
 from feedkiln.plans import video_upserts as vu
+from feedkiln.plans.video_runs import raw_video_schema
 from feedkiln.tables import read_table
 
 
@@ -33,11 +36,32 @@ def test_restart_resumes_and_rerun_changes_nothing(spark):
     assert spark.read.parquet(f"{root}/_merged").count() == len(loads)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(
         map(tuple, resumed.collect()), key=repr)
-    from feedkiln.operators.latest import latest_per_key
     full = latest_per_key(raw, vs.DAILY_KEYS, vs.VERSION, vs._tiebreak(vs.DAILY_SPEC))
     assert full.exceptAll(resumed).count() == 0 and resumed.exceptAll(full).count() == 0
 
 
+def check_many_small_loads(spark, schema, row, keys, spec):
+    """Sixty loads of four rows each must not write the table sixty times."""
+    root, start = tempfile.mkdtemp(prefix="upsert-"), dt.datetime(2024, 1, 1)
+    # Made up for this test: each load restates two days of the load before; every tenth run is late.
+    rows = [row(f"2024-01-{(i + day) % 28 + 1:02d}", str(i)) | {
+        "s3_run_ts": start + dt.timedelta(hours=i - 15 * (i % 10 == 0)), "wh_loaded_at": start + dt.timedelta(hours=i)}
+        for i in range(60) for day in range(4)]
+    raw = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    merged = vu.merge_loads(spark, raw, root, keys, vs._tiebreak(spec), buckets=2)
+    ledger = spark.read.parquet(f"{root}/_merged")
+    assert ledger.count() == ledger.select("wh_loaded_at").distinct().count() == 60
+    assert ledger.select("version").distinct().count() <= 7
+    full = latest_per_key(raw, keys, vs.VERSION, vs._tiebreak(spec))
+    assert full.exceptAll(merged).count() == 0 and merged.exceptAll(full).count() == 0
+
+
+def test_many_small_device_loads_share_merges(spark):
+    check_many_small_loads(
+        spark, raw_video_schema("video_device_raw"),
+        lambda day, views: {"video_id": "v", "day": day, "deviceType": "TV", "views": views}, vs.DEVICE_KEYS, vs.DEVICE_SPEC)
+
+
 def test_merge_shuffles_incoming_rows_only(spark):
     raw = read_table(spark, tables_dir("sf0.001"), "video_daily_raw")
     root, tiebreak = tempfile.mkdtemp(prefix="upsert-"), vs._tiebreak(vs.DAILY_SPEC)
