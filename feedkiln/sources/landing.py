@@ -9,12 +9,13 @@ the next job replaces. Landed runs are immutable.
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -28,6 +29,8 @@ from feedkiln.sources.warehouse import read_or_empty
 RUN_OBJECT = (r"^raw/source=([^/]+)/report=([^/]+)/run_ts=([^/]*)/([^/]+)$")
 # Folder of the records of landed runs, hidden from readers of the run folders.
 RECORDS = "_landed"
+# Rows that one task sorts and writes: about 150 MB of report rows in memory.
+PART_ROWS = 500_000
 # Column of the records that holds the schema of a run's files.
 SCHEMA = "file_schema"
 # URI scheme and authority, e.g. "file:", "file://", "s3a://bucket".
@@ -57,20 +60,38 @@ def write_run_partition(df: DataFrame, root: str, source: str, report: str,
     Landed runs are left as they are, so a rerun of the landing job adds only new runs and
     those that an earlier job left half-written. A string ``version`` is appended to the
     source folder name (``source=<source>_<version>``); any other value is left out.
-    ``stamps`` lists the runs where that is cheaper than computing the rows for it; those
-    without rows are landed as well and stay empty.
+    ``stamps`` lists the runs if some may have no rows; those are landed as well and stay empty.
+    The rows are computed once and large runs are written by several tasks (``in_even_parts``).
     """
     target = report_root(root, source, report, version)
-    landed = landed_runs(df.sparkSession, target, stamp_col)
-    fresh = df.join(landed, stamp_col, "left_anti")
-    new = (df if stamps is None else stamps).select(stamp_col).distinct().join(landed, stamp_col, "left_anti")
-    records = stored(new.withColumn(SCHEMA, F.lit(df.drop(stamp_col).schema.json())), "landed-stamps")
-    (tag_and_order_columns(fresh, stamp_col).sortWithinPartitions(stamp_col)
+    landed = F.broadcast(landed_runs(df.sparkSession, target, stamp_col))
+    fresh = stored(df.join(landed, stamp_col, "left_anti"), "landing-rows")
+    new = fresh if stamps is None else stamps.join(landed, stamp_col, "left_anti")
+    records = stored(new.select(stamp_col).distinct()
+                     .withColumn(SCHEMA, F.lit(df.drop(stamp_col).schema.json())), "landed-stamps")
+    (tag_and_order_columns(in_even_parts(fresh, stamp_col), stamp_col).sortWithinPartitions(stamp_col)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(stamp_col).parquet(target))
     records.coalesce(1).write.mode("append").parquet(os.path.join(target, RECORDS))
 
 
+def in_even_parts(rows: DataFrame, stamp_col: str) -> DataFrame:
+    """Deal ``rows`` to tasks of about ``PART_ROWS`` each, so that sorting them by run takes the
+    same memory however large a run is. Small runs share a task and stay in one file or two.
+
+    The rows are read twice; the counts gathered here are one per run.
+    """
+    runs = rows.groupBy(stamp_col).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(stamp_col).rowsBetween(Window.unboundedPreceding, -1)
+    runs = stored(runs.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0))), "run-sizes")
+    total = runs.agg(F.sum("_size")).first()[0] or 0
+    place = F.col("_before") + F.rand(0) * F.col("_size")
+    sizes = F.broadcast(runs.withColumnRenamed(stamp_col, "_run"))
+    placed = (rows.join(sizes, F.col(stamp_col).eqNullSafe(F.col("_run")))
+              .withColumn("_part", F.floor(place / PART_ROWS).cast("int")))
+    return placed.repartitionById(max(1, math.ceil(total / PART_ROWS)), "_part").select(rows.columns)
+
+
 def landed_runs(spark: SparkSession, folder: str, stamp_col: str = "run_ts") -> DataFrame:
     """Stamps of the completely landed runs of a report, from their records."""
     return read_or_empty(spark, os.path.join(folder, RECORDS), f"{stamp_col} string").distinct()

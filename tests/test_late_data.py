@@ -97,6 +97,19 @@ def test_half_written_run_is_landed_again(spark):
         assert read() == 2
 
 
+def test_large_run_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(landing, "PART_ROWS", 500)
+    root, small, large = tempfile.mkdtemp(prefix="landing-"), "20240101000000", "20240201000000"
+    rows = spark.range(2_100).selectExpr(f"if(id < 100, '{small}', '{large}') AS run_ts", "CAST(id AS string) AS video_id")
+    landing.write_run_partition(rows, root, "s", "r")
+    read = landing.read_runs(spark, root, "s", "r", rows.drop("run_ts").schema)
+    assert read.exceptAll(rows.select(read.columns)).isEmpty() and read.count() == 2_100
+    files = {(r["run_ts"], r["file"]): r["count"] for r in spark.read.parquet(landing.report_root(root, "s", "r")).groupBy(
+        F.lpad(F.col("run_ts").cast("string"), 14, "0").alias("run_ts"), F.col("_metadata.file_path").alias("file")).count().collect()}
+    assert max(files.values()) < 650
+    assert [run for run, _ in files].count(small) == 1
+
+
 def test_landed_runs_load_whole_and_once(spark):
     def row(stamp, record, report="report-timebased"):
         key = f"raw/source=youtube_analytics/report={report}/run_ts={stamp}/part-0.parquet"
