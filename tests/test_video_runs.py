@@ -1,10 +1,13 @@
 import datetime as dt
+import json
 import tempfile
 
 import pytest
 from sqlcheck import assert_matches_sql, reference_sql, tables_dir
+from pyspark.sql import functions as F
 
 from feedkiln.plans import video_runs as vr
+from feedkiln.sources import landing
 from feedkiln.tables import read_table
 
 QUERIES = {
@@ -92,8 +95,19 @@ def test_write_run_partition_layout(spark):
         assert r["columns"] == sorted(r["columns"])
 
 
+def test_large_runs_are_written_in_several_files(spark, monkeypatch, tmp_path):
+    # Made-up responses: one run of 40 videos with 50 days each.
+    payload = json.dumps({"columnHeaders": [{"name": "day"}, {"name": "views"}],
+                          "rows": [[f"day {i}", i] for i in range(50)]})
+    (spark.range(40).select(F.lit("20240401060004").alias("run_ts"), F.lit("report-timebased").alias("report"),
+                            F.col("id").cast("string").alias("video_id"), F.lit(payload).alias("payload"))
+     .write.parquet(f"{tmp_path}/api_responses.parquet"))
+    monkeypatch.setattr(landing, "PART_ROWS", 500)
+    [run] = vr.write_run_partition(spark, str(tmp_path)).collect()
+    assert (run["n_files"], run["n_rows"]) == (4, 2_000)
+
+
 def test_source_folder_versions():
-    from feedkiln.sources import landing
     assert landing.run_folder("/r", "api", "report-x", "20240101000000", "v2") == \
         "/r/source=api_v2/report=report-x/run_ts=20240101000000"
     assert landing.run_folder("/r", "api", "report-x", "20240101000000", 2) == \
