@@ -62,6 +62,12 @@ def test_many_small_device_loads_share_merges(spark):
         lambda day, views: {"video_id": "v", "day": day, "deviceType": "TV", "views": views}, vs.DEVICE_KEYS, vs.DEVICE_SPEC)
 
 
+def test_many_small_daily_loads_share_merges(spark):
+    check_many_small_loads(
+        spark, raw_video_schema("video_daily_raw"),
+        lambda day, views: {"video_id": "v", "day": day, "views": views}, vs.DAILY_KEYS, vs.DAILY_SPEC)
+
+
 def test_merge_shuffles_incoming_rows_only(spark):
     raw = read_table(spark, tables_dir("sf0.001"), "video_daily_raw")
     root, tiebreak = tempfile.mkdtemp(prefix="upsert-"), vs._tiebreak(vs.DAILY_SPEC)
